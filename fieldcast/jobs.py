@@ -52,17 +52,25 @@ def dimension(spark: SparkSession, folder: str) -> DataFrame:
     return territory_ops.retailer_dimension(src.retailers, src.reps)
 
 
-def features(spark: SparkSession, folder: str) -> DataFrame:
-    """The feature table of ``folder``, built once per session and kept in memory and disk."""
+def stored_features(spark: SparkSession, folder: str) -> tuple[str, str]:
+    """Build the feature table once per session and folder, stored by week with the dimension."""
 
     def build():
         src = sources(spark, folder)
         built = build_features(
             src.inventory, src.pos, src.retailers, src.reps, src.visits, src.growers, weeks=weeks(spark, folder)
         )
-        return built.persist(StorageLevel.MEMORY_AND_DISK)
+        return store_features(built, dimension(spark, folder), fresh_folder(spark, "feature_store"))
+
+    return _shared(spark, folder, "stored_features", build)
+
 
-    return _shared(spark, folder, "features", build)
+def features(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored feature table of ``folder``, read back and kept in memory and disk."""
+    return _shared(
+        spark, folder, "features",
+        lambda: read_features(spark, stored_features(spark, folder)[0]).persist(StorageLevel.MEMORY_AND_DISK),
+    )
 
 
 def skus(spark: SparkSession, folder: str) -> list[str]:
@@ -127,12 +135,7 @@ def territory_tehsils(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_table(spark: SparkSession, folder: str) -> DataFrame:
     """Build the feature table, store it by week with the dimension beside it, and read it back."""
-    src = sources(spark, folder)
-    built = build_features(
-        src.inventory, src.pos, src.retailers, src.reps, src.visits, src.growers, weeks=weeks(spark, folder)
-    )
-    features_path, _ = store_features(built, dimension(spark, folder), fresh_folder(spark, "feature_store"))
-    return read_features(spark, features_path)
+    return read_features(spark, stored_features(spark, folder)[0])
 
 
 # ---- alerts --------------------------------------------------------------------------------
@@ -492,3 +495,14 @@ def coverage_efficiency(spark: SparkSession, folder: str) -> DataFrame:
     return report_plans.coverage_efficiency(
         scores, dimension(spark, folder), visit_ops.weekly_visits(sources(spark, folder).visits)
     )
+
+
+def batch_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The weekly batch into this folder's batch output (replaced on every run)."""
+    import hashlib
+
+    from fieldcast.plans.batch import batch_refresh as run_batch
+    from fieldcast.sources.tables import storage_root
+
+    out = f"{storage_root(spark)}/weekly_batch/{hashlib.sha1(folder.rstrip('/').encode()).hexdigest()[:16]}"
+    return run_batch(spark, Sources(spark, folder), out)

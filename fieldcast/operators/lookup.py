@@ -18,15 +18,17 @@ def lookup_join(
     lookup: DataFrame,
     on: list[str] | str,
     how: str = "left",
-    max_rows: int = DEFAULTS.broadcast_max_rows,
+    max_rows: int | None = None,
 ) -> DataFrame:
-    """Join ``facts`` to a lookup table, broadcasting the lookup only when it is small.
+    """Join ``facts`` to a lookup table (one row per key) without forcing a strategy.
 
-    The lookup is persisted and counted first; up to ``max_rows`` rows it is broadcast, so the
-    fact side is never shuffled. A larger lookup falls back to a shuffled join.
+    By default Spark chooses: the lookup is broadcast when its estimated size is under
+    ``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution turns a planned sort-merge
+    join into a broadcast join once the lookup's real size is known; a large lookup stays a
+    shuffled join. With ``max_rows`` the lookup is counted first and broadcast only up to that
+    many rows, for lookups whose size Spark cannot estimate.
     """
-    lookup = lookup.persist()
-    if lookup.count() <= max_rows:
+    if max_rows is not None and lookup.count() <= max_rows:
         return facts.join(F.broadcast(lookup), on, how)
     return facts.join(lookup, on, how)
 

@@ -34,12 +34,12 @@ def build_features(
     weeks = snapshot_weeks(inventory) if weeks is None else weeks
     panel = stock_panel(inventory, sales_velocity(weekly_sales(pos), settings), settings)
     dimension = retailer_dimension(retailers, reps).drop("territory_name")
-    with_geo = lookup_join(panel, dimension, "retailer_id", max_rows=settings.broadcast_max_rows)
+    with_geo = lookup_join(panel, dimension, "retailer_id")
     with_visits = lookup_join(
-        with_geo, weekly_visits(visits), ["tehsil", "week_end_date"], max_rows=settings.broadcast_max_rows
+        with_geo, weekly_visits(visits), ["tehsil", "week_end_date"]
     )
     with_crops = lookup_join(
-        with_visits, crop_stage_mix(growers, weeks), ["tehsil", "week_end_date"], max_rows=settings.broadcast_max_rows
+        with_visits, crop_stage_mix(growers, weeks), ["tehsil", "week_end_date"]
     )
     filled = with_crops.fillna(
         {

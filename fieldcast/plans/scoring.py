@@ -64,8 +64,7 @@ def retailer_week_signals(
         lookup_join(
             features,
             catalogue.select("sku_id", F.col("sku_name").alias("_catalogue_name"), "crops"),
-            "sku_id",
-            max_rows=settings.broadcast_max_rows,
+            "sku_id"
         )
         .withColumn("_inventory", inventory_signal(settings))
         .withColumn("_trend", trend_signal(settings))
