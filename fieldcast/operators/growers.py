@@ -73,3 +73,81 @@ def crop_stage_mix(growers: DataFrame, weeks: list) -> DataFrame:
         (F.col("_tillering") / n).alias("pct_tillering"),
         "dominant_crop",
     )
+
+
+# Reference SQL (DuckDB) stating what the functions above return.
+
+_ISO_DATE_SQL = "CASE WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN CAST(try_strptime({x}, '%Y-%m-%d') AS DATE) END"
+
+GROWER_STAGES_SQL = f"""
+WITH g AS (
+  SELECT grower_id, tehsil, grower_crop_calendar AS c,
+         CASE WHEN json_valid(grower_crop_calendar) THEN json_type(grower_crop_calendar) = 'OBJECT' ELSE false END AS has_cal
+  FROM growers
+),
+cal AS (
+  SELECT grower_id, tehsil, has_cal,
+         CASE WHEN has_cal THEN c ->> '$.crop' END AS crop,
+         CASE WHEN has_cal THEN {_ISO_DATE_SQL.format(x="(c ->> '$.sowing.start')")} END AS sowing_start,
+         CASE WHEN has_cal THEN {_ISO_DATE_SQL.format(x="(c ->> '$.sowing.end')")} END AS sowing_end,
+         CASE WHEN has_cal THEN {_ISO_DATE_SQL.format(x="(c ->> '$.harvest.start')")} END AS harvest_start,
+         CASE WHEN has_cal THEN {_ISO_DATE_SQL.format(x="(c ->> '$.harvest.end')")} END AS harvest_end,
+         CASE WHEN has_cal AND json_type(c, '$.stages') = 'ARRAY' THEN CAST(json_array_length(c, '$.stages') AS BIGINT) ELSE 0 END AS n_stages,
+         c
+  FROM g
+),
+ms AS (
+  SELECT grower_id, idx,
+         c ->> ('$.stages[' || idx || '].stage') AS stage,
+         {_ISO_DATE_SQL.format(x="(c ->> ('$.stages[' || idx || '].approx'))")} AS approx
+  FROM (SELECT grower_id, c, unnest(range(n_stages)) AS idx FROM cal WHERE n_stages > 0)
+),
+gw AS (SELECT cal.*, w.week_end_date FROM cal CROSS JOIN (SELECT DISTINCT week_end_date FROM inventory) w),
+latest AS (
+  SELECT gw.grower_id, gw.week_end_date, first(ms.stage ORDER BY ms.approx DESC, ms.idx) AS stage
+  FROM gw JOIN ms ON ms.grower_id = gw.grower_id AND ms.approx <= gw.week_end_date
+  GROUP BY 1, 2
+),
+first_dated AS (
+  SELECT grower_id, first(stage ORDER BY idx) AS stage, true AS found FROM ms WHERE approx IS NOT NULL GROUP BY 1
+)
+SELECT gw.grower_id, gw.tehsil, gw.week_end_date, gw.crop,
+       CASE WHEN NOT gw.has_cal THEN 'unknown'
+            WHEN gw.week_end_date < gw.sowing_start THEN 'pre_sowing'
+            WHEN gw.week_end_date <= gw.sowing_end THEN 'sowing'
+            WHEN gw.week_end_date > gw.harvest_end THEN 'post_harvest'
+            WHEN gw.week_end_date >= gw.harvest_start THEN 'harvest'
+            WHEN l.grower_id IS NOT NULL THEN l.stage
+            WHEN f.found THEN f.stage
+            ELSE 'vegetative' END AS stage
+FROM gw
+LEFT JOIN latest l ON l.grower_id = gw.grower_id AND l.week_end_date = gw.week_end_date
+LEFT JOIN first_dated f ON f.grower_id = gw.grower_id
+"""
+
+STAGE_TENTHS_SQL = """CASE {s} WHEN 'pre_sowing' THEN 2 WHEN 'sowing' THEN 6 WHEN 'tillering' THEN 8
+    WHEN 'vegetative' THEN 7 WHEN 'flowering' THEN 10 WHEN 'grain_filling' THEN 7 WHEN 'harvest' THEN 2
+    WHEN 'post_harvest' THEN 0 ELSE 3 END"""
+
+CROP_STAGES_SQL = f"""
+SELECT grower_id, week_end_date, crop, stage, {STAGE_TENTHS_SQL.format(s="stage")} / 10.0 AS stage_urgency
+FROM ({GROWER_STAGES_SQL})
+"""
+
+CROP_STAGE_MIX_SQL = f"""
+WITH s AS ({GROWER_STAGES_SQL}),
+counted AS (
+  SELECT tehsil, crop, count(*) AS n FROM s
+  WHERE tehsil IS NOT NULL AND crop IS NOT NULL AND week_end_date = (SELECT min(week_end_date) FROM s)
+  GROUP BY 1, 2
+),
+dominant AS (SELECT tehsil, first(crop ORDER BY n DESC, crop) AS dominant_crop FROM counted GROUP BY 1),
+mix AS (
+  SELECT tehsil, week_end_date, count(*) AS grower_count,
+         sum({STAGE_TENTHS_SQL.format(s="stage")}) / (count(*) * 10.0) AS stage_urgency_mean,
+         count(*) FILTER (WHERE stage = 'flowering') / count(*) AS pct_flowering,
+         count(*) FILTER (WHERE stage = 'tillering') / count(*) AS pct_tillering
+  FROM s WHERE tehsil IS NOT NULL GROUP BY 1, 2
+)
+SELECT mix.*, dominant.dominant_crop FROM mix LEFT JOIN dominant USING (tehsil)
+"""

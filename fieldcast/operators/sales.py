@@ -113,3 +113,62 @@ def stock_cover(inventory: DataFrame, pos: DataFrame, settings: Settings = DEFAU
     """Stock snapshots with their week's sales, cover, flags, trend and previous week's units."""
     panel = stock_panel(inventory, sales_velocity(weekly_sales(pos), settings), settings)
     return panel.select(*STOCK_COVER_COLUMNS)
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the jobs above return.
+
+WEEK_ENDING_SQL = "CAST({d} + CAST((7 - isodow({d})) % 7 AS INTEGER) AS DATE)"
+
+WEEKLY_SALES_SQL = f"""
+SELECT retailer_id, sku_id, {WEEK_ENDING_SQL.format(d="transaction_date")} AS week_end_date,
+       CAST(sum(sku_qty) AS BIGINT) AS units_sold,
+       coalesce(sum(sku_qty * sku_price), 0.0) AS revenue,
+       count(transaction_id) AS txn_count
+FROM pos
+GROUP BY 1, 2, 3
+"""
+
+SALES_VELOCITY_SQL = f"""
+SELECT retailer_id, sku_id, week_end_date, units_sold,
+       avg(units_sold) OVER (PARTITION BY retailer_id, sku_id ORDER BY week_end_date
+                             ROWS BETWEEN 3 PRECEDING AND CURRENT ROW) AS velocity_4w
+FROM ({WEEKLY_SALES_SQL})
+"""
+
+STOCK_PANEL_SQL = f"""
+WITH w AS ({WEEKLY_SALES_SQL}),
+v AS (
+  SELECT *, avg(units_sold) OVER (PARTITION BY retailer_id, sku_id ORDER BY week_end_date
+                                  ROWS BETWEEN 3 PRECEDING AND CURRENT ROW) AS velocity_4w
+  FROM w
+),
+p AS (
+  SELECT i.retailer_id, i.sku_id, i.sku_name, i.sku_qty, i.week_end_date,
+         CAST(coalesce(v.units_sold, 0) AS BIGINT) AS units_sold,
+         coalesce(v.revenue, 0.0) AS revenue,
+         coalesce(v.velocity_4w, 0.0) AS velocity_4w
+  FROM inventory i
+  LEFT JOIN v ON i.retailer_id = v.retailer_id AND i.sku_id = v.sku_id AND i.week_end_date = v.week_end_date
+),
+lagged AS (
+  SELECT retailer_id, sku_id, week_end_date,
+         lag(units_sold) OVER (PARTITION BY retailer_id, sku_id ORDER BY week_end_date) AS units_sold_lag1
+  FROM (SELECT DISTINCT retailer_id, sku_id, week_end_date, units_sold FROM p)
+),
+c AS (
+  SELECT p.*, CASE WHEN velocity_4w > 0 THEN sku_qty / velocity_4w ELSE 99.0 END AS weeks_of_stock
+  FROM p
+)
+SELECT c.*,
+       CAST(CASE WHEN sku_qty = 0 THEN 1 ELSE 0 END AS INTEGER) AS is_stockout,
+       CAST(CASE WHEN weeks_of_stock < 2 THEN 1 ELSE 0 END AS INTEGER) AS low_stock_flag,
+       units_sold - velocity_4w AS velocity_trend,
+       lagged.units_sold_lag1
+FROM c JOIN lagged USING (retailer_id, sku_id, week_end_date)
+"""
+
+STOCK_COVER_SQL = f"""
+SELECT retailer_id, sku_id, week_end_date, sku_qty, units_sold, revenue, velocity_4w, weeks_of_stock,
+       is_stockout, low_stock_flag, velocity_trend, units_sold_lag1
+FROM ({STOCK_PANEL_SQL})
+"""

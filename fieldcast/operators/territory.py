@@ -34,3 +34,27 @@ def territory_tehsils(reps: DataFrame) -> DataFrame:
         .where(F.col("tehsil").isNotNull())
         .distinct()
     )
+
+
+# Reference SQL (DuckDB) stating what the functions above return.
+
+RETAILER_DIMENSION_SQL = """
+WITH owner AS (
+  SELECT territory_id, min(rep_id) AS rep_id, arg_min(territory_name, rep_id) AS territory_name
+  FROM reps GROUP BY territory_id
+)
+SELECT r.retailer_id, r.territory_id, r.state, r.district, r.tehsil, o.rep_id, o.territory_name
+FROM retailers r LEFT JOIN owner o ON r.territory_id = o.territory_id
+"""
+
+TERRITORY_TEHSILS_SQL = """
+SELECT DISTINCT rep_id, territory_id, tehsil
+FROM (
+  SELECT rep_id, territory_id, unnest(from_json(tehsil_list, '["VARCHAR"]')) AS tehsil
+  FROM (
+    SELECT * FROM reps
+    WHERE CASE WHEN json_valid(tehsil_list) THEN json_type(tehsil_list) = 'ARRAY' ELSE false END
+  )
+)
+WHERE tehsil IS NOT NULL
+"""

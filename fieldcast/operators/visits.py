@@ -65,3 +65,37 @@ def days_since_visit(visits: DataFrame, tehsils: DataFrame, weeks: list, setting
             ),
         )
     )
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+
+WEEKLY_VISITS_SQL = """
+SELECT tehsil, week_end_date, visits_this_week, retailer_meetings, grower_meetings, campaigns,
+       CAST(date_diff('day', last_visit, week_end_date) AS INTEGER) AS days_since_last_visit
+FROM (
+  SELECT visit_tehsil AS tehsil,
+         CAST(visit_date + CAST((7 - isodow(visit_date)) % 7 AS INTEGER) AS DATE) AS week_end_date,
+         count(*) AS visits_this_week,
+         count(*) FILTER (WHERE visit_type = 'retailer meeting') AS retailer_meetings,
+         count(*) FILTER (WHERE visit_type = 'grower meeting') AS grower_meetings,
+         count(*) FILTER (WHERE visit_type = 'campaign_conducted') AS campaigns,
+         max(visit_date) AS last_visit
+  FROM visits
+  WHERE visit_tehsil IS NOT NULL AND visit_date IS NOT NULL
+  GROUP BY 1, 2
+)
+"""
+
+DAYS_SINCE_VISIT_SQL = """
+WITH t AS (SELECT DISTINCT tehsil FROM retailers WHERE tehsil IS NOT NULL),
+w AS (SELECT DISTINCT week_end_date FROM inventory),
+g AS (
+  SELECT t.tehsil, w.week_end_date,
+         (SELECT max(v.visit_date) FROM visits v
+          WHERE v.visit_tehsil = t.tehsil AND v.visit_date <= w.week_end_date) AS last_visit_date
+  FROM t CROSS JOIN w
+)
+SELECT tehsil, week_end_date, last_visit_date,
+       CAST(coalesce(date_diff('day', last_visit_date, week_end_date), 999) AS INTEGER) AS days_since_last_visit
+FROM g
+"""

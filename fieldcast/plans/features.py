@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldcast.config import DEFAULTS, Settings
-from fieldcast.operators.growers import crop_stage_mix
+from fieldcast.operators.growers import CROP_STAGE_MIX_SQL, crop_stage_mix
 from fieldcast.operators.lookup import lookup_join, snapshot_weeks
-from fieldcast.operators.sales import sales_velocity, stock_panel, weekly_sales
-from fieldcast.operators.territory import retailer_dimension
-from fieldcast.operators.visits import weekly_visits
+from fieldcast.operators.sales import STOCK_PANEL_SQL, sales_velocity, stock_panel, weekly_sales
+from fieldcast.operators.territory import RETAILER_DIMENSION_SQL, retailer_dimension
+from fieldcast.operators.visits import WEEKLY_VISITS_SQL, weekly_visits
 from fieldcast.sources.schemas import FEATURE_COLUMNS, FEATURES, RETAILER_DIMENSION
 
 
@@ -94,3 +94,25 @@ def read_features(spark, path: str) -> DataFrame:
 
 def read_dimension(spark, path: str) -> DataFrame:
     return spark.read.schema(RETAILER_DIMENSION).parquet(path)
+
+
+# Reference SQL (DuckDB) stating what ``build_features`` returns.
+
+FEATURE_TABLE_SQL = f"""
+WITH panel AS ({STOCK_PANEL_SQL}),
+dim AS ({RETAILER_DIMENSION_SQL}),
+wv AS ({WEEKLY_VISITS_SQL}),
+mix AS ({CROP_STAGE_MIX_SQL})
+SELECT p.retailer_id, p.sku_id, p.sku_name, p.sku_qty, p.week_end_date, p.units_sold, p.revenue, p.velocity_4w,
+       p.weeks_of_stock, p.is_stockout, p.low_stock_flag, d.territory_id, d.state, d.district, d.tehsil, d.rep_id,
+       coalesce(wv.visits_this_week, 0) AS visits_this_week, coalesce(wv.retailer_meetings, 0) AS retailer_meetings,
+       coalesce(wv.grower_meetings, 0) AS grower_meetings, coalesce(wv.campaigns, 0) AS campaigns,
+       CAST(coalesce(wv.days_since_last_visit, 999) AS INTEGER) AS days_since_last_visit,
+       coalesce(mix.grower_count, 0) AS grower_count, coalesce(mix.stage_urgency_mean, 0.3) AS stage_urgency_mean,
+       coalesce(mix.pct_flowering, 0.0) AS pct_flowering, coalesce(mix.pct_tillering, 0.0) AS pct_tillering,
+       mix.dominant_crop, p.units_sold_lag1, p.velocity_trend
+FROM panel p
+LEFT JOIN dim d ON p.retailer_id = d.retailer_id
+LEFT JOIN wv ON d.tehsil = wv.tehsil AND p.week_end_date = wv.week_end_date
+LEFT JOIN mix ON d.tehsil = mix.tehsil AND p.week_end_date = mix.week_end_date
+"""
