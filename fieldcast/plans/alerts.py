@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from fieldcast.config import DEFAULTS, Settings
 from fieldcast.functions.text import fixed
 from fieldcast.operators.lookup import lookup_join
+from fieldcast.operators.territory import RETAILER_DIMENSION_SQL
+from fieldcast.plans.features import FEATURE_TABLE_SQL
 from fieldcast.sources.schemas import ALERTS
 
 GROUP = ["district", "sku_id", "sku_name"]
@@ -313,3 +315,146 @@ def alert_response_time(alerts: DataFrame, visits: DataFrame, reps: DataFrame) -
         .where(F.col("_alert"))
         .select(*keys, "first_visit_date", F.datediff("first_visit_date", "week_end_date").alias("response_days"))
     )
+
+
+# Reference SQL (DuckDB) stating what the functions above return.
+
+DISTRICT_SKU_SALES_SQL = f"""
+SELECT district, sku_id, sku_name, week_end_date, CAST(sum(units_sold) AS BIGINT) AS units_sold, sum(revenue) AS revenue
+FROM ({FEATURE_TABLE_SQL})
+WHERE district IS NOT NULL
+GROUP BY 1, 2, 3, 4
+"""
+
+DEMAND_ZSCORE_SQL = f"""
+SELECT district, sku_id, sku_name, week_end_date, units_sold, baseline_n, baseline_mean, baseline_std,
+       CASE WHEN baseline_std <> 0 THEN (units_sold - baseline_mean) / baseline_std END AS z_score
+FROM (
+  SELECT *, CAST(count(units_sold) OVER w AS INTEGER) AS baseline_n,
+         CASE WHEN count(units_sold) OVER w >= 4 THEN avg(units_sold) OVER w END AS baseline_mean,
+         CASE WHEN count(units_sold) OVER w >= 4 THEN stddev_samp(units_sold) OVER w END AS baseline_std
+  FROM ({DISTRICT_SKU_SALES_SQL})
+  WINDOW w AS (PARTITION BY district, sku_id, sku_name ORDER BY week_end_date ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING)
+)
+"""
+
+DEMAND_ALERTS_SQL = f"""
+WITH f AS ({FEATURE_TABLE_SQL}),
+z AS ({DEMAND_ZSCORE_SQL}),
+flagged AS (
+  SELECT week_end_date, district, sku_id, sku_name,
+         CASE WHEN z_score > 0 THEN 'demand_spike' ELSE 'demand_drop' END AS kind,
+         least(abs(z_score) / 5.0, 1.0) AS severity, z_score,
+         CAST(units_sold AS DOUBLE) AS current_value, baseline_mean AS baseline_value,
+         CASE WHEN baseline_mean > 0 THEN abs(units_sold - baseline_mean) / baseline_mean * 100.0 ELSE 0.0 END AS pct_change
+  FROM z WHERE z_score IS NOT NULL AND abs(z_score) > 2.5
+),
+sellers AS (
+  SELECT DISTINCT district, sku_id, sku_name, week_end_date, retailer_id, units_sold
+  FROM f WHERE units_sold > 0 AND district IS NOT NULL
+),
+ranked AS (
+  SELECT s.*, row_number() OVER (PARTITION BY s.district, s.sku_id, s.sku_name, s.week_end_date
+                                 ORDER BY s.units_sold DESC, s.retailer_id) AS rnk
+  FROM sellers s SEMI JOIN flagged a
+    ON s.district = a.district AND s.sku_id = a.sku_id AND s.sku_name = a.sku_name AND s.week_end_date = a.week_end_date
+),
+top5 AS (SELECT * FROM ranked WHERE rnk <= 5),
+lists AS (
+  SELECT district, sku_id, sku_name, week_end_date, list(retailer_id ORDER BY rnk) AS affected_retailers
+  FROM top5 GROUP BY 1, 2, 3, 4
+),
+reps AS (
+  SELECT t.district, t.sku_id, t.sku_name, t.week_end_date, list(DISTINCT d.rep_id ORDER BY d.rep_id) AS affected_reps
+  FROM top5 t JOIN ({RETAILER_DIMENSION_SQL}) d ON t.retailer_id = d.retailer_id
+  WHERE d.rep_id IS NOT NULL GROUP BY 1, 2, 3, 4
+)
+SELECT a.week_end_date, a.district, a.sku_id, a.sku_name, a.kind, a.severity, a.z_score, a.current_value,
+       a.baseline_value, a.pct_change,
+       coalesce(l.affected_retailers, []::VARCHAR[]) AS affected_retailers,
+       coalesce(r.affected_reps, []::VARCHAR[]) AS affected_reps
+FROM flagged a
+LEFT JOIN lists l USING (district, sku_id, sku_name, week_end_date)
+LEFT JOIN reps r USING (district, sku_id, sku_name, week_end_date)
+"""
+
+STOCKOUT_ALERTS_SQL = f"""
+WITH f AS ({FEATURE_TABLE_SQL}),
+risk AS (
+  SELECT DISTINCT district, sku_id, sku_name, retailer_id, week_end_date FROM f
+  WHERE week_end_date = (SELECT max(week_end_date) FROM f)
+    AND weeks_of_stock > 0 AND weeks_of_stock < 2 AND velocity_4w > 0 AND district IS NOT NULL
+),
+groups AS (
+  SELECT district, sku_id, sku_name, any_value(week_end_date) AS week_end_date, count(*) AS retailer_count,
+         list(retailer_id ORDER BY retailer_id)[1:5] AS affected_retailers
+  FROM risk GROUP BY 1, 2, 3 HAVING count(*) >= 2
+),
+reps AS (
+  SELECT r.district, r.sku_id, r.sku_name, list(DISTINCT d.rep_id ORDER BY d.rep_id) AS affected_reps
+  FROM risk r JOIN ({RETAILER_DIMENSION_SQL}) d ON r.retailer_id = d.retailer_id
+  WHERE d.rep_id IS NOT NULL GROUP BY 1, 2, 3
+)
+SELECT g.week_end_date, g.district, g.sku_id, g.sku_name, 'stockout_risk' AS kind,
+       least(g.retailer_count / 10.0, 1.0) AS severity, CAST(NULL AS DOUBLE) AS z_score,
+       CAST(g.retailer_count AS DOUBLE) AS current_value, 0.0 AS baseline_value, g.retailer_count,
+       g.affected_retailers, coalesce(r.affected_reps, []::VARCHAR[]) AS affected_reps
+FROM groups g LEFT JOIN reps r USING (district, sku_id, sku_name)
+"""
+
+ALL_ALERTS_SQL = f"""
+SELECT week_end_date, district, sku_id, sku_name, kind, severity, z_score, current_value, baseline_value,
+       affected_retailers, affected_reps
+FROM ({DEMAND_ALERTS_SQL})
+UNION ALL
+SELECT week_end_date, district, sku_id, sku_name, kind, severity, z_score, current_value, baseline_value,
+       affected_retailers, affected_reps
+FROM ({STOCKOUT_ALERTS_SQL})
+"""
+
+_FEED_ORDER_SQL = """week_end_date DESC, severity DESC, CASE WHEN kind = 'stockout_risk' THEN 1 ELSE 0 END,
+       district, sku_id, sku_name"""
+
+ALERT_FEED_SQL = f"""
+SELECT rep_id, position, week_end_date, district, sku_id, sku_name, kind, severity FROM (
+  SELECT n.rep_id, a.week_end_date, a.district, a.sku_id, a.sku_name, a.kind, a.severity,
+         CAST(row_number() OVER (PARTITION BY n.rep_id ORDER BY {_FEED_ORDER_SQL}) AS INTEGER) AS position
+  FROM ({ALL_ALERTS_SQL}) a, unnest(a.affected_reps) AS n(rep_id)
+  WHERE n.rep_id IN (SELECT rep_id FROM reps)
+)
+WHERE position <= 20
+"""
+
+WORST_ALERTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY severity DESC, week_end_date DESC,
+           CASE WHEN kind = 'stockout_risk' THEN 1 ELSE 0 END, district, sku_id, sku_name) AS INTEGER) AS position,
+       week_end_date, district, sku_id, sku_name, kind, severity
+FROM ({ALL_ALERTS_SQL})
+QUALIFY position <= 5
+"""
+
+DISTRICT_PROFILE_SQL = f"""
+SELECT district, week_end_date, CAST(sum(units_sold) AS BIGINT) AS total_units, sum(revenue) AS total_revenue,
+       coalesce(avg(weeks_of_stock), 0.0) AS mean_weeks_stock, coalesce(avg(velocity_trend), 0.0) AS mean_velocity_trend,
+       coalesce(avg(pct_flowering), 0.0) AS pct_flowering, coalesce(avg(is_stockout), 0.0) AS stockout_rate
+FROM ({FEATURE_TABLE_SQL})
+WHERE district IS NOT NULL
+GROUP BY 1, 2
+"""
+
+ALERT_RESPONSE_TIME_SQL = f"""
+WITH a AS ({ALL_ALERTS_SQL}),
+vd AS (
+  SELECT DISTINCT t.district, v.visit_date
+  FROM visits v JOIN (SELECT DISTINCT territory_id, district FROM reps WHERE district IS NOT NULL) t
+    ON v.territory_id = t.territory_id
+  WHERE v.visit_date IS NOT NULL
+)
+SELECT *, CAST(date_diff('day', week_end_date, first_visit_date) AS INTEGER) AS response_days
+FROM (
+  SELECT a.week_end_date, a.district, a.sku_id, a.sku_name, a.kind,
+         (SELECT min(vd.visit_date) FROM vd
+          WHERE vd.district = a.district AND vd.visit_date > a.week_end_date) AS first_visit_date
+  FROM a
+)
+"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fieldcast.config import DEFAULTS, Settings, checked_weights
 from fieldcast.functions.text import fixed, rounded
 from fieldcast.operators.lookup import lookup_join
+from fieldcast.plans.features import FEATURE_TABLE_SQL
 
 KEY = ["retailer_id", "week_end_date"]
 
@@ -299,3 +300,130 @@ def triage_bands(scored: DataFrame) -> DataFrame:
         "low_stock_skus",
         "critical_skus",
     )
+
+
+# Reference SQL (DuckDB) stating what the functions above return, with default weights and no model.
+
+SIGNALS_SQL = f"""
+WITH f AS ({FEATURE_TABLE_SQL}),
+r AS (
+  SELECT f.*, c.sku_name AS catalogue_name,
+         CASE WHEN f.velocity_4w <= 0 THEN 0.0
+              WHEN f.weeks_of_stock IS NOT NULL THEN least(greatest(1.0 - f.weeks_of_stock / 8.0, 0.0), 1.0) END AS inv,
+         CASE WHEN f.velocity_4w <= 0 THEN 0.5
+              ELSE least(greatest((f.velocity_trend / greatest(f.velocity_4w, 1.0) + 1.0) / 2.0, 0.0), 1.0) END AS tr,
+         CASE WHEN coalesce(list_contains(c.crops, coalesce(f.dominant_crop, 'wheat')), false) THEN 1.0 ELSE 0.3 END
+           * (0.5 + coalesce(CASE WHEN f.velocity_4w <= 0 THEN 0.0
+                                  WHEN f.weeks_of_stock IS NOT NULL
+                                  THEN least(greatest(1.0 - f.weeks_of_stock / 8.0, 0.0), 1.0) END, 0.0)) AS pick
+  FROM f LEFT JOIN catalogue c ON f.sku_id = c.sku_id
+),
+g AS (
+  SELECT retailer_id, week_end_date,
+         coalesce(max(inv), 0.0) AS inventory_urgency,
+         max(stage_urgency_mean) AS stage_urgency,
+         coalesce(max(tr), 0.5) AS trend_signal,
+         max(days_since_last_visit) AS days_since_last_visit,
+         max(pct_flowering) AS pct_flowering, max(pct_tillering) AS pct_tillering,
+         max(dominant_crop) AS dominant_crop, max(rep_id) AS rep_id, max(tehsil) AS tehsil, max(district) AS district,
+         min(sku_id) FILTER (WHERE weeks_of_stock < 2) AS low_sku,
+         first(sku_id ORDER BY velocity_trend DESC, sku_id, sku_name) AS rising_sku,
+         first(sku_id ORDER BY pick DESC, sku_id, coalesce(catalogue_name, sku_name)) AS recommended_sku_id,
+         first(coalesce(catalogue_name, sku_name) ORDER BY pick DESC, sku_id, coalesce(catalogue_name, sku_name)) AS recommended_sku,
+         max(pick) AS pick_score,
+         count(*) FILTER (WHERE low_stock_flag = 1) AS low_stock_skus,
+         count(*) FILTER (WHERE weeks_of_stock < 1.05) AS critical_skus
+  FROM r GROUP BY 1, 2
+),
+s AS (
+  SELECT g.*,
+         CASE WHEN days_since_last_visit >= 999 THEN 0.8
+              ELSE least(greatest(days_since_last_visit / 30.0, 0.0), 1.0) END AS recency_signal,
+         0.5 AS conversion_probability
+  FROM g
+)
+SELECT s.*,
+       0.3 * inventory_urgency + 0.25 * stage_urgency + 0.15 * trend_signal + 0.15 * recency_signal
+         + 0.15 * conversion_probability AS score
+FROM s
+"""
+
+SCORE_COMPONENTS_SQL = f"""
+SELECT retailer_id, week_end_date, inventory_urgency, stage_urgency, trend_signal, recency_signal,
+       conversion_probability
+FROM ({SIGNALS_SQL})
+"""
+
+PRIORITY_SCORE_SQL = f"""
+SELECT retailer_id, week_end_date, score, CAST(printf('%.4f', score) AS DOUBLE) AS score_4
+FROM ({SIGNALS_SQL})
+"""
+
+RECOMMEND_SKU_SQL = f"""
+SELECT retailer_id, week_end_date, recommended_sku_id, recommended_sku, pick_score FROM ({SIGNALS_SQL})
+"""
+
+SCORE_REASONS_SQL = f"""
+WITH f AS ({FEATURE_TABLE_SQL}),
+s AS ({SIGNALS_SQL}),
+low AS (
+  SELECT retailer_id, week_end_date, min(weeks_of_stock) AS cover, sku_id
+  FROM f JOIN s USING (retailer_id, week_end_date)
+  WHERE f.sku_id = s.low_sku AND f.weeks_of_stock < 2
+  GROUP BY retailer_id, week_end_date, sku_id
+),
+fired AS (
+  SELECT s.retailer_id, s.week_end_date, 1 AS rule_order, 'low_stock' AS rule, 'positive' AS direction,
+         low.sku_id, low.cover AS shown, 0.3 * s.inventory_urgency AS contribution
+  FROM s JOIN low USING (retailer_id, week_end_date)
+  UNION ALL
+  SELECT retailer_id, week_end_date, 2, 'crop_stage', 'positive', NULL,
+         CASE WHEN pct_flowering > 0.1 THEN pct_flowering ELSE pct_tillering END, 0.25 * stage_urgency
+  FROM s WHERE pct_flowering > 0.1 OR pct_tillering > 0.2
+  UNION ALL
+  SELECT retailer_id, week_end_date, 3, 'visit_gap', 'positive', NULL, days_since_last_visit, 0.15 * recency_signal
+  FROM s WHERE days_since_last_visit >= 30
+  UNION ALL
+  SELECT retailer_id, week_end_date, 4, 'recently_visited', 'negative', NULL, days_since_last_visit,
+         -0.15 * (1.0 - recency_signal)
+  FROM s WHERE days_since_last_visit < 30 AND days_since_last_visit <= 7
+  UNION ALL
+  SELECT retailer_id, week_end_date, 5, 'demand_rising', 'positive', rising_sku, NULL, 0.15 * trend_signal
+  FROM s WHERE trend_signal > 0.65
+)
+SELECT retailer_id, week_end_date,
+       CAST(row_number() OVER (PARTITION BY retailer_id, week_end_date ORDER BY abs(contribution) DESC, rule_order)
+            AS INTEGER) AS position,
+       rule, direction, sku_id, CAST(shown AS DOUBLE) AS shown, contribution
+FROM fired
+"""
+
+NEXT_ACTION_SQL = f"""
+WITH r AS ({SCORE_REASONS_SQL}),
+s AS ({SIGNALS_SQL})
+SELECT s.retailer_id, s.week_end_date, r.rule AS top_rule,
+       CASE r.rule WHEN 'low_stock' THEN 'restock' WHEN 'crop_stage' THEN 'advisory' ELSE 'positioning' END AS action_kind,
+       s.recommended_sku_id, s.recommended_sku, coalesce(s.dominant_crop, 'wheat') AS crop
+FROM s LEFT JOIN r ON r.retailer_id = s.retailer_id AND r.week_end_date = s.week_end_date AND r.position = 1
+"""
+
+RANK_RETAILERS_SQL = f"""
+SELECT rep_id, week_end_date, rank, retailer_id, score FROM (
+  SELECT rep_id, week_end_date, retailer_id, score,
+         CAST(row_number() OVER (PARTITION BY rep_id, week_end_date
+                                 ORDER BY CAST(printf('%.4f', score) AS DOUBLE) DESC, retailer_id) AS INTEGER) AS rank
+  FROM ({SIGNALS_SQL}) WHERE rep_id IS NOT NULL
+)
+WHERE rank <= 8
+"""
+
+TRIAGE_BANDS_SQL = f"""
+SELECT retailer_id, week_end_date,
+       CASE WHEN score > 0.8 THEN 'urgent' WHEN score > 0.6 THEN 'high' ELSE 'normal' END AS priority_band,
+       CASE WHEN days_since_last_visit > 30 THEN 'overdue' WHEN days_since_last_visit > 14 THEN 'due'
+            ELSE 'recent' END AS visit_band,
+       pct_flowering + pct_tillering AS actionable_share,
+       greatest(0.0, 1.0 - (pct_flowering + pct_tillering)) AS other_share,
+       low_stock_skus, critical_skus
+FROM ({SIGNALS_SQL})
+"""
