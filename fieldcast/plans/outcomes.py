@@ -209,3 +209,84 @@ def acceptance_rate(log: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("outcomes"), F.count_if(F.col("outcome") == "order_placed").alias("orders"))
         .withColumn("acceptance_rate", F.col("orders") / F.col("outcomes"))
     )
+
+
+# Reference SQL (DuckDB) stating what the functions above return.
+
+UPGRADE_OUTCOMES_SQL = """
+SELECT rep_id, retailer_id,
+       CASE WHEN visit_date IS NULL OR visit_date = '' THEN date ELSE visit_date END AS visit_date,
+       CASE WHEN outcome = 'needs_followup' THEN 'follow_up' ELSE outcome END AS outcome,
+       CASE WHEN sku_discussed IS NULL OR sku_discussed = '' THEN recommended_sku ELSE sku_discussed END AS sku_discussed,
+       notes, offline_queued_at, timezone('UTC', received_at) AS received_at
+FROM outcome_events
+"""
+
+VALIDATED_OUTCOMES_SQL = f"""
+WITH u AS ({UPGRADE_OUTCOMES_SQL}),
+r AS (
+  SELECT u.*,
+         CASE WHEN regexp_full_match(visit_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+              THEN CAST(try_strptime(visit_date, '%Y-%m-%d') AS DATE) END AS day,
+         CASE WHEN rep_id IS NULL THEN 'missing_rep'
+              WHEN retailer_id IS NULL THEN 'missing_retailer'
+              WHEN visit_date IS NULL OR visit_date = '' THEN 'missing_date'
+              WHEN outcome IS NULL OR outcome NOT IN ('order_placed', 'discussed_only', 'no_interest', 'follow_up')
+                THEN 'bad_outcome'
+              WHEN regexp_full_match(visit_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') IS NOT TRUE
+                OR try_strptime(visit_date, '%Y-%m-%d') IS NULL THEN 'bad_date'
+         END AS reject_reason
+  FROM u
+)
+SELECT r.*, reject_reason IS NULL AS accepted, CASE WHEN reject_reason IS NULL THEN day END AS visit_day FROM r
+"""
+
+VALIDATE_OUTCOMES_SQL = f"""
+SELECT rep_id, retailer_id, visit_date, outcome, received_at, accepted, reject_reason, visit_day
+FROM ({VALIDATED_OUTCOMES_SQL})
+"""
+
+OUTCOME_LOG_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY received_at NULLS FIRST, rep_id NULLS FIRST, retailer_id NULLS FIRST,
+                               visit_day NULLS FIRST, outcome NULLS FIRST, sku_discussed NULLS FIRST,
+                               notes NULLS FIRST) AS BIGINT) AS id,
+       rep_id, retailer_id, visit_day AS visit_date, outcome, sku_discussed, notes,
+       timezone('UTC', try_cast(CASE WHEN regexp_matches(offline_queued_at, '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$')
+                                     THEN offline_queued_at ELSE offline_queued_at || 'Z' END AS TIMESTAMPTZ))
+         AS offline_queued_at,
+       received_at AS synced_at
+FROM ({VALIDATED_OUTCOMES_SQL})
+WHERE accepted
+"""
+
+RETAILER_BELIEFS_SQL = f"""
+SELECT retailer_id, (100 + a) / 100.0 AS alpha, (100 + b) / 100.0 AS beta,
+       ((100 + a) / 100.0) / (((100 + a) / 100.0) + ((100 + b) / 100.0)) AS posterior_mean,
+       CAST((a + b) // 100 AS BIGINT) AS samples
+FROM (
+  SELECT retailer_id,
+         sum(CASE outcome WHEN 'order_placed' THEN 100 WHEN 'discussed_only' THEN 25 WHEN 'follow_up' THEN 10 ELSE 0 END) AS a,
+         sum(CASE outcome WHEN 'discussed_only' THEN 25 WHEN 'no_interest' THEN 100 ELSE 0 END) AS b
+  FROM ({OUTCOME_LOG_SQL}) GROUP BY retailer_id
+)
+"""
+
+TOP_BELIEFS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY posterior_mean DESC, retailer_id) AS INTEGER) AS position,
+       retailer_id, posterior_mean, samples
+FROM ({RETAILER_BELIEFS_SQL})
+QUALIFY position <= 10
+"""
+
+RECENT_OUTCOMES_SQL = f"""
+SELECT rep_id, position, id, retailer_id, visit_date, outcome FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY rep_id ORDER BY id DESC) AS INTEGER) AS position
+  FROM ({OUTCOME_LOG_SQL})
+) WHERE position <= 100
+"""
+
+ACCEPTANCE_RATE_SQL = f"""
+SELECT rep_id, count(*) AS outcomes, count(*) FILTER (WHERE outcome = 'order_placed') AS orders,
+       count(*) FILTER (WHERE outcome = 'order_placed') / count(*) AS acceptance_rate
+FROM ({OUTCOME_LOG_SQL}) GROUP BY rep_id
+"""
