@@ -20,6 +20,7 @@ from fieldcast.config import DEFAULTS, Settings
 from fieldcast.functions.dates import week_ending
 from fieldcast.operators.lookup import lookup_join
 from fieldcast.operators.ordering import with_positions
+from fieldcast.plans.features import FEATURE_TABLE_SQL
 
 TEHSIL_FEATURES = [
     "stage_urgency", "pct_flowering", "pct_tillering", "avg_weeks_of_stock", "avg_velocity", "days_since_last_visit",
@@ -285,3 +286,77 @@ def same_predictions(a: PipelineModel, b: PipelineModel, encoded: DataFrame) ->
     differing = pa.join(pb, "_id").where(~F.col("pa").eqNullSafe(F.col("pb"))).count()
     rows.unpersist()
     return differing == 0
+
+
+# Reference SQL (DuckDB) stating what the functions above return.
+
+RESOLVE_PRODUCTS_SQL = """
+SELECT v.rep_id, v.visit_date, v.territory_id, v.visit_tehsil, v.visit_type, c.sku_id,
+       CAST(v.visit_date + CAST((7 - isodow(v.visit_date)) % 7 AS INTEGER) AS DATE) AS week_end_date
+FROM visits v JOIN catalogue c ON v.product_recommended = c.sku_name
+"""
+
+LIFT_WINDOWS_SQL = f"""
+SELECT tehsil, sku_id, week_end_date, units_sold,
+       CAST(sum(units_sold) OVER (PARTITION BY tehsil, sku_id ORDER BY week_end_date
+                                  ROWS BETWEEN 2 PRECEDING AND 1 PRECEDING) AS BIGINT) AS prior_2w,
+       CAST(sum(units_sold) OVER (PARTITION BY tehsil, sku_id ORDER BY week_end_date
+                                  ROWS BETWEEN 1 FOLLOWING AND 2 FOLLOWING) AS BIGINT) AS next_2w
+FROM (
+  SELECT tehsil, sku_id, week_end_date, CAST(sum(units_sold) AS BIGINT) AS units_sold
+  FROM ({FEATURE_TABLE_SQL}) WHERE tehsil IS NOT NULL GROUP BY 1, 2, 3
+)
+"""
+
+TEHSIL_FEATURES_SQL = f"""
+SELECT tehsil, week_end_date, avg(stage_urgency_mean) AS stage_urgency, avg(pct_flowering) AS pct_flowering,
+       avg(pct_tillering) AS pct_tillering, avg(weeks_of_stock) AS avg_weeks_of_stock,
+       avg(velocity_4w) AS avg_velocity, avg(days_since_last_visit) AS days_since_last_visit
+FROM ({FEATURE_TABLE_SQL}) WHERE tehsil IS NOT NULL GROUP BY 1, 2
+"""
+
+TEHSIL_SKU_FEATURES_SQL = f"""
+SELECT tehsil, sku_id, week_end_date, avg(weeks_of_stock) AS sku_weeks_of_stock, avg(velocity_4w) AS sku_velocity,
+       avg(velocity_trend) AS sku_velocity_trend, max(low_stock_flag) AS sku_low_stock
+FROM ({FEATURE_TABLE_SQL}) WHERE tehsil IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+TRAINING_SET_SQL = f"""
+WITH w AS ({LIFT_WINDOWS_SQL}),
+v AS ({RESOLVE_PRODUCTS_SQL}),
+tf AS ({TEHSIL_FEATURES_SQL}),
+tsf AS ({TEHSIL_SKU_FEATURES_SQL})
+SELECT v.rep_id, v.visit_date, v.visit_tehsil, v.sku_id, v.week_end_date, w.prior_2w, w.next_2w,
+       CAST(CASE WHEN w.next_2w > 0 AND (w.next_2w > w.prior_2w * 1.10 OR w.prior_2w = 0) THEN 1 ELSE 0 END AS INTEGER)
+         AS label,
+       tf.stage_urgency, tf.pct_flowering, tf.pct_tillering, tf.avg_weeks_of_stock, tf.avg_velocity,
+       tf.days_since_last_visit, tsf.sku_weeks_of_stock, tsf.sku_velocity, tsf.sku_velocity_trend, tsf.sku_low_stock,
+       CAST(least(greatest(floor(date_diff('day', DATE '2025-10-01', v.week_end_date) / 30), 0), 6) AS INTEGER)
+         AS month_of_season
+FROM v
+JOIN w ON w.tehsil = v.visit_tehsil AND w.sku_id = v.sku_id AND w.week_end_date = v.week_end_date
+LEFT JOIN tf ON tf.tehsil = v.visit_tehsil AND tf.week_end_date = v.week_end_date
+LEFT JOIN tsf ON tsf.tehsil = v.visit_tehsil AND tsf.sku_id = v.sku_id AND tsf.week_end_date = v.week_end_date
+WHERE w.prior_2w IS NOT NULL AND w.next_2w IS NOT NULL
+"""
+
+TIME_SPLIT_SQL = f"""
+SELECT rep_id, visit_date, visit_tehsil, sku_id, week_end_date, label,
+       CASE WHEN row_number() OVER (ORDER BY week_end_date NULLS FIRST, visit_date NULLS FIRST, rep_id NULLS FIRST,
+                                    visit_tehsil NULLS FIRST, sku_id NULLS FIRST)
+                 <= floor(0.8 * count(*) OVER ()) THEN 'train' ELSE 'test' END AS split
+FROM ({TRAINING_SET_SQL})
+"""
+
+ENCODE_FEATURES_SQL = f"""
+SELECT rep_id, visit_date, visit_tehsil, sku_id, week_end_date, label,
+       [coalesce(CAST(stage_urgency AS DOUBLE), 0.0), coalesce(CAST(pct_flowering AS DOUBLE), 0.0),
+        coalesce(CAST(pct_tillering AS DOUBLE), 0.0), coalesce(CAST(avg_weeks_of_stock AS DOUBLE), 0.0),
+        coalesce(CAST(avg_velocity AS DOUBLE), 0.0), coalesce(CAST(days_since_last_visit AS DOUBLE), 0.0),
+        coalesce(CAST(sku_weeks_of_stock AS DOUBLE), 0.0), coalesce(CAST(sku_velocity AS DOUBLE), 0.0),
+        coalesce(CAST(sku_velocity_trend AS DOUBLE), 0.0), coalesce(CAST(sku_low_stock AS DOUBLE), 0.0),
+        coalesce(CAST(month_of_season AS DOUBLE), 0.0)]
+       || list_transform((SELECT list(sku_id ORDER BY sku_id) FROM catalogue),
+                         lambda s: CASE WHEN s = t.sku_id THEN 1.0 ELSE 0.0 END) AS features
+FROM ({TRAINING_SET_SQL}) t
+"""

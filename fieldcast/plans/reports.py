@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 
 from fieldcast.functions.crops import is_json_object
 from fieldcast.operators.lookup import lookup_join
+from fieldcast.operators.territory import RETAILER_DIMENSION_SQL
+from fieldcast.plans.alerts import ALL_ALERTS_SQL
+from fieldcast.plans.conversion import TRAINING_SET_SQL
+from fieldcast.plans.features import FEATURE_TABLE_SQL
+from fieldcast.plans.scoring import SIGNALS_SQL
 
 
 def ingest_report(tables: dict[str, DataFrame]) -> DataFrame:
@@ -132,3 +137,85 @@ def coverage_efficiency(scores: DataFrame, dimension: DataFrame, weekly_visit_co
         .agg(F.count(F.lit(1)).alias("high_priority"), F.count_if(F.col("_visited")).alias("covered"))
         .withColumn("coverage", F.col("covered") / F.col("high_priority"))
     )
+
+
+# Reference SQL (DuckDB) stating what the functions above return.
+
+INGEST_SOURCES_SQL = """
+SELECT 'reps' AS source, count(*) AS rows,
+       count(*) FILTER (WHERE NOT coalesce(CASE WHEN json_valid(tehsil_list) THEN json_type(tehsil_list) = 'ARRAY' END, false))
+         AS bad_tehsil_lists,
+       CAST(0 AS BIGINT) AS bad_calendars FROM reps
+UNION ALL SELECT 'retailers', count(*), 0, 0 FROM retailers
+UNION ALL SELECT 'visits', count(*), 0, 0 FROM visits
+UNION ALL SELECT 'inventory', count(*), 0, 0 FROM inventory
+UNION ALL SELECT 'pos', count(*), 0, 0 FROM pos
+UNION ALL SELECT 'growers', count(*), 0,
+       count(*) FILTER (WHERE NOT coalesce(CASE WHEN json_valid(grower_crop_calendar)
+                                                THEN json_type(grower_crop_calendar) = 'OBJECT' END, false))
+  FROM growers
+UNION ALL SELECT 'funnel', count(*), 0, 0 FROM funnel
+UNION ALL SELECT 'messages', count(*), 0, 0 FROM messages
+"""
+
+REP_SUMMARY_SQL = f"""
+SELECT r.rep_id, r.territory_id, r.territory_name, r.state, r.district, coalesce(o.n, 0) AS retailer_count
+FROM reps r
+LEFT JOIN (SELECT rep_id, count(*) AS n FROM ({RETAILER_DIMENSION_SQL}) WHERE rep_id IS NOT NULL GROUP BY 1) o
+  ON o.rep_id = r.rep_id
+"""
+
+PAGE_REPS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY rep_id) AS INTEGER) AS position, rep_id, territory_id, retailer_count
+FROM ({REP_SUMMARY_SQL})
+QUALIFY position <= 50
+"""
+
+RETAILER_HISTORY_SQL = f"""
+SELECT retailer_id, week_end_date, CAST(sum(units_sold) AS BIGINT) AS units_sold, sum(revenue) AS revenue
+FROM ({FEATURE_TABLE_SQL}) GROUP BY 1, 2
+"""
+
+AVAILABLE_WEEKS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY week_end_date) AS INTEGER) AS position, week_end_date
+FROM (SELECT DISTINCT week_end_date FROM inventory WHERE week_end_date IS NOT NULL)
+"""
+
+REVENUE_PER_FIELD_DAY_SQL = """
+WITH days AS (
+  SELECT visit_tehsil AS tehsil, visit_date, count(DISTINCT rep_id) AS reps
+  FROM visits WHERE visit_tehsil IS NOT NULL AND visit_date IS NOT NULL GROUP BY 1, 2
+),
+sales AS (
+  SELECT r.tehsil, p.transaction_date AS visit_date, sum(p.sku_qty * p.sku_price) AS revenue
+  FROM pos p JOIN retailers r ON p.retailer_id = r.retailer_id
+  WHERE r.tehsil IS NOT NULL GROUP BY 1, 2
+)
+SELECT d.tehsil, d.visit_date, d.reps, coalesce(s.revenue, 0.0) AS revenue, coalesce(s.revenue, 0.0) / d.reps AS revenue_per_rep
+FROM days d LEFT JOIN sales s USING (tehsil, visit_date)
+"""
+
+COVERAGE_EFFICIENCY_SQL = f"""
+WITH high AS (SELECT retailer_id, week_end_date FROM ({SIGNALS_SQL}) WHERE score > 0.6),
+dim AS ({RETAILER_DIMENSION_SQL})
+SELECT h.week_end_date, count(*) AS high_priority,
+       count(*) FILTER (WHERE EXISTS (
+         SELECT 1 FROM visits v WHERE v.visit_tehsil = d.tehsil
+           AND v.visit_date > h.week_end_date AND v.visit_date <= h.week_end_date + 7)) AS covered,
+       covered / high_priority AS coverage
+FROM high h LEFT JOIN dim d USING (retailer_id)
+GROUP BY 1
+"""
+
+DATASET_SUMMARY_SQL = f"""
+WITH f AS ({FEATURE_TABLE_SQL})
+SELECT (SELECT count(*) FROM f) AS feature_rows,
+       (SELECT count(DISTINCT retailer_id) FROM f) AS retailers,
+       (SELECT min(week_end_date) FROM f) AS first_week,
+       (SELECT max(week_end_date) FROM f) AS last_week,
+       (SELECT avg(is_stockout) FROM f) AS stockout_rate,
+       (SELECT avg(low_stock_flag) FROM f) AS low_stock_rate,
+       (SELECT count(*) FROM ({ALL_ALERTS_SQL})) AS alerts,
+       (SELECT count(*) FROM ({TRAINING_SET_SQL})) AS training_rows,
+       (SELECT avg(label) FROM ({TRAINING_SET_SQL})) AS positive_rate
+"""
