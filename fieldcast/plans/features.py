@@ -31,8 +31,24 @@ def build_features(
     weeks: list | None = None,
 ) -> DataFrame:
     """The 28-column feature table; its row count is the inventory row count."""
+    return features_from_weekly_sales(
+        inventory, weekly_sales(pos), retailers, reps, visits, growers, settings, weeks
+    )
+
+
+def features_from_weekly_sales(
+    inventory: DataFrame,
+    weekly: DataFrame,
+    retailers: DataFrame,
+    reps: DataFrame,
+    visits: DataFrame,
+    growers: DataFrame,
+    settings: Settings = DEFAULTS,
+    weeks: list | None = None,
+) -> DataFrame:
+    """The feature table from stock snapshots and sales already rolled up by retailer, SKU and week."""
     weeks = snapshot_weeks(inventory) if weeks is None else weeks
-    panel = stock_panel(inventory, sales_velocity(weekly_sales(pos), settings), settings)
+    panel = stock_panel(inventory, sales_velocity(weekly, settings), settings)
     dimension = retailer_dimension(retailers, reps).drop("territory_name")
     with_geo = lookup_join(panel, dimension, "retailer_id")
     with_visits = lookup_join(

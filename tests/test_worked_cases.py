@@ -335,3 +335,32 @@ def test_candidate_cut_before_visited_removal(spark):
     assert len(plan) == 47
     assert sorted(r["rank"] for r in plan) == list(range(1, 48))
     assert not {r["retailer_id"] for r in plan} & set(top3)
+
+
+def test_feature_store_rewrites_only_changed_weeks(spark, tmp_path):
+    from fieldcast.plans.refresh import FeatureStore
+
+    retailers = spark.createDataFrame([("R1", "T", "X", "D", "H"), ("R2", "T", "X", "D", "H")],
+                                      "retailer_id string, territory_id string, state string, district string, tehsil string")
+    reps = spark.createDataFrame([("P", "T", "N", "X", "D", "[]")],
+                                 "rep_id string, territory_id string, territory_name string, state string, district string, tehsil_list string")
+    visits = spark.createDataFrame([], "rep_id string, visit_date date, territory_id string, visit_tehsil string, visit_type string, product_recommended string")
+    growers = spark.createDataFrame([], "grower_id string, tehsil string, grower_crop_calendar string")
+    inventory = spark.createDataFrame(
+        [("R1", "A", "A", 10, SUNDAYS[i]) for i in range(6)] + [("R2", "B", "B", 10, SUNDAYS[8])], INVENTORY
+    )
+    pos = pos_rows(spark, [("R1", "A", SUNDAYS[i], 5) for i in range(6)] + [("R2", "B", SUNDAYS[8], 3)])
+    store = FeatureStore(spark, str(tmp_path / "store"))
+    store.create(inventory, pos, retailers, reps, visits, growers)
+    late = pos_rows(spark, [("R1", "A", SUNDAYS[1], 20)])  # a late sale in week 2
+    none = spark.createDataFrame([], INVENTORY)
+    changed = store.merge(none, late, retailers, reps, visits, growers, batch_id=1)
+    # Week 2's units and the velocity of up to three later sale weeks and the next lag change.
+    assert changed == SUNDAYS[1:5]
+    assert store.merge(none, late, retailers, reps, visits, growers, batch_id=1) == []
+    got = {r["week_end_date"]: r for r in store.read().where("sku_id = 'A'").collect()}
+    assert got[SUNDAYS[1]]["units_sold"] == 25 and got[SUNDAYS[2]]["units_sold_lag1"] == 25
+    # Week folders written without a commit stay invisible.
+    version = store.version()
+    store._write_weeks(store.read().withColumn("sku_qty", F.lit(0).cast("long")), version + 1)
+    assert store.read().where("sku_qty = 0").count() == 0
