@@ -8,7 +8,6 @@ features once for every report.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,11 +65,9 @@ def stored_features(spark: SparkSession, folder: str) -> tuple[str, str]:
 
 
 def features(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored feature table of ``folder``, read back and kept in memory and disk."""
-    return _shared(
-        spark, folder, "features",
-        lambda: read_features(spark, stored_features(spark, folder)[0]).persist(StorageLevel.MEMORY_AND_DISK),
-    )
+    """The stored feature table of ``folder``: a week-partitioned Parquet read, so week filters
+    and joins on the week prune partitions and only the columns a job uses are read."""
+    return read_features(spark, stored_features(spark, folder)[0])
 
 
 def skus(spark: SparkSession, folder: str) -> list[str]:
@@ -263,14 +260,20 @@ def drop_visited(spark: SparkSession, folder: str) -> DataFrame:
 
 def _plan(spark: SparkSession, folder: str) -> DataFrame:
     src = sources(spark, folder)
-    return plan_plans.visit_plan(signals(spark, folder), src.plan_requests, _log(spark, folder), weeks(spark, folder))
+    return plan_plans.visit_plan(
+        features(spark, folder), src.catalogue, src.plan_requests, _log(spark, folder), weeks(spark, folder)
+    )
 
 
 def visit_plan(spark: SparkSession, folder: str) -> DataFrame:
-    """Plans for every request, stored by request date with reasons and actions, read back."""
-    path = f"{fresh_folder(spark, 'visit_plans')}/plans"
-    plan_plans.store_plan(_plan(spark, folder), path)
-    return spark.read.parquet(path).select(*plan_plans.PLAN_COLUMNS)
+    """Plans for every request, stored by request date with reasons and actions, read back.
+
+    Requests that get no plan are stored beside them with the reason.
+    """
+    where = fresh_folder(spark, "visit_plans")
+    plan_plans.store_plan(_plan(spark, folder), f"{where}/plans")
+    plan_status(spark, folder).where(F.col("status").isNotNull()).write.mode("overwrite").parquet(f"{where}/skipped")
+    return spark.read.parquet(f"{where}/plans").select(*plan_plans.PLAN_COLUMNS)
 
 
 def plan_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -302,7 +305,11 @@ def upgrade_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted and rejected records; rejects are also written to a quarantine table."""
     validated = outcome_plans.validate_outcomes(outcome_plans.upgrade_outcomes(sources(spark, folder).outcome_events))
+    outcome_plans.rejected(validated).write.mode("overwrite").parquet(
+        f"{fresh_folder(spark, 'outcome_quarantine')}/quarantine"
+    )
     return validated.select(
         "rep_id", "retailer_id", "visit_date", "outcome", "received_at", "accepted", "reject_reason", "visit_day"
     )
@@ -412,8 +419,29 @@ def time_split(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _trained(spark: SparkSession, folder: str) -> tuple[PipelineModel, str]:
+    """The conversion model, trained once per session and saved with its feature order and metrics;
+    returns the model and the folder it was saved to."""
+
+    def train():
+        split = _split(spark, folder)
+        model = model_plans.train_conversion(split)
+        test = model_plans.predict(model, split.where(F.col("split") == "test"))
+        metrics_row = model_plans.evaluate_conversion(test).first()
+        counts = {r["split"]: r["count"] for r in split.groupBy("split").count().collect()}
+        metrics = {
+            "n_train": counts.get("train", 0), "n_test": counts.get("test", 0),
+            "auc": metrics_row["auc"] if metrics_row else None, "brier": metrics_row["brier"] if metrics_row else None,
+        }
+        where = fresh_folder(spark, "conversion_model")
+        model_plans.save_model(model, where, model_plans.feature_names(skus(spark, folder)), metrics)
+        return model, where
+
+    return _shared(spark, folder, "model", train)
+
+
 def _model(spark: SparkSession, folder: str) -> PipelineModel:
-    return _shared(spark, folder, "model", lambda: model_plans.train_conversion(_split(spark, folder)))
+    return _trained(spark, folder)[0]
 
 
 def _test_predictions(spark: SparkSession, folder: str) -> DataFrame:
@@ -441,20 +469,10 @@ def predict_conversion(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_store(spark: SparkSession, folder: str) -> DataFrame:
-    """Save the model with feature order and metrics, reload it and check it scores identically."""
-    split = _split(spark, folder)
-    counts = split.groupBy("split").count().collect()
-    n = {r["split"]: r["count"] for r in counts}
-    metrics_row = model_plans.evaluate_conversion(_test_predictions(spark, folder)).first()
-    names = model_plans.feature_names(skus(spark, folder))
-    metrics = {
-        "n_train": n.get("train", 0), "n_test": n.get("test", 0), "auc": metrics_row["auc"],
-        "brier": metrics_row["brier"],
-    }
-    where = fresh_folder(spark, "conversion_model")
-    model_plans.save_model(_model(spark, folder), where, names, metrics)
+    """The saved model's description, after checking that the reloaded model scores identically."""
+    model, where = _trained(spark, folder)
     loaded, meta = model_plans.load_model(where)
-    if not model_plans.same_predictions(_model(spark, folder), loaded, split):
+    if not model_plans.same_predictions(model, loaded, _split(spark, folder)):
         raise RuntimeError("the reloaded conversion model scores differently")
     return spark.createDataFrame(
         [(meta["n_train"], meta["n_test"], meta["auc"], meta["brier"], meta["feature_order"])],

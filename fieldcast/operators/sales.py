@@ -66,11 +66,12 @@ def stock_panel(inventory: DataFrame, velocity: DataFrame, settings: Settings =
         F.col("revenue").alias("_revenue"),
         F.col("velocity_4w").alias("_velocity"),
     )
-    day = F.unix_date("week_end_date")
-    same_week = Window.partitionBy(*SERIES).orderBy(day).rangeBetween(0, 0)
-    earlier_weeks = Window.partitionBy(*SERIES).orderBy(day).rangeBetween(Window.unboundedPreceding, -1)
+    # One ordering column shared by every window, so the four windows need a single sort.
+    same_week = Window.partitionBy(*SERIES).orderBy("_day").rangeBetween(0, 0)
+    earlier_weeks = Window.partitionBy(*SERIES).orderBy("_day").rangeBetween(Window.unboundedPreceding, -1)
     panel = (
         snaps.unionByName(sales)
+        .withColumn("_day", F.unix_date("week_end_date"))
         .withColumn("units_sold", F.coalesce(F.max("_units").over(same_week), F.lit(0)))
         .withColumn("revenue", F.coalesce(F.max("_revenue").over(same_week), F.lit(0.0)))
         .withColumn("velocity_4w", F.coalesce(F.max("_velocity").over(same_week), F.lit(0.0)))
@@ -79,7 +80,7 @@ def stock_panel(inventory: DataFrame, velocity: DataFrame, settings: Settings =
             F.last(F.when(F.col("_snapshot"), F.col("units_sold")), ignorenulls=True).over(earlier_weeks),
         )
         .where(F.col("_snapshot"))
-        .drop("_snapshot", "_units", "_revenue", "_velocity")
+        .drop("_snapshot", "_units", "_revenue", "_velocity", "_day")
     )
     return with_cover(panel, settings)
 

@@ -26,11 +26,15 @@ def retailer_dimension(retailers: DataFrame, reps: DataFrame) -> DataFrame:
     )
 
 
+def tehsil_list(text: str):
+    """A JSON list of tehsil names as an array of strings; null when it is not a JSON array."""
+    return F.when(F.json_array_length(text).isNotNull(), F.from_json(text, "array<string>"))
+
+
 def territory_tehsils(reps: DataFrame) -> DataFrame:
     """One row per rep and distinct tehsil of its JSON tehsil list; undecodable lists give no rows."""
-    decoded = F.when(F.json_array_length("tehsil_list").isNotNull(), F.from_json("tehsil_list", "array<string>"))
     return (
-        reps.select("rep_id", "territory_id", F.explode(decoded).alias("tehsil"))
+        reps.select("rep_id", "territory_id", F.explode(tehsil_list("tehsil_list")).alias("tehsil"))
         .where(F.col("tehsil").isNotNull())
         .distinct()
     )

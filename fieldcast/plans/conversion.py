@@ -159,9 +159,21 @@ def with_vector(encoded: DataFrame) -> DataFrame:
     return encoded.withColumn("vector", array_to_vector("features"))
 
 
+ROWS_PER_TRAINING_TASK = 4096
+
+
 def train_conversion(split: DataFrame, settings: Settings = DEFAULTS) -> PipelineModel:
-    """Fit the boosted trees on the ``train`` rows (inputs materialised once)."""
-    train = with_vector(split.where(F.col("split") == "train").select("label", "features")).persist()
+    """Fit the boosted trees on the ``train`` rows.
+
+    Every boosting round runs over the training rows, so they are cached once, spread over
+    about one task per 4,096 rows (at most the cluster's default parallelism): enough tasks to
+    use the cores, without paying scheduling cost for tasks with nothing to do.
+    """
+    rows = split.where(F.col("split") == "train").select("label", "features")
+    n = rows.count()
+    cores = split.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(cores, -(-n // ROWS_PER_TRAINING_TASK)))
+    train = with_vector(rows.repartition(tasks)).persist()
     model = Pipeline(stages=[gbt(settings)]).fit(train)
     train.unpersist()
     return model

@@ -73,18 +73,14 @@ def features_from_weekly_sales(
     return filled.select(*[F.col(c).cast(FEATURES[c].dataType) for c in FEATURE_COLUMNS])
 
 
-def week_files(df: DataFrame, files_per_week: int | None = None) -> DataFrame:
-    """Lay rows out for a write partitioned by week: each week split over ``files_per_week`` tasks.
+def week_files(df: DataFrame) -> DataFrame:
+    """Lay rows out for a write partitioned by week without another shuffle.
 
-    Hashing retailers into a few buckets per week keeps one large week from landing in a single
-    task while bounding the file count at weeks x buckets. The default spreads the session's
-    shuffle partitions over the weeks.
+    Each task sorts its rows by week and writes one file per week it holds; tasks come out of
+    the last exchange (sized by adaptive execution), so every file holds a task's share of a
+    week and the file count stays at tasks x weeks.
     """
-    if files_per_week is None:
-        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        files_per_week = max(1, partitions // 26)
-    bucket = F.pmod(F.xxhash64("retailer_id"), F.lit(files_per_week))
-    return df.repartition("week_end_date", bucket).sortWithinPartitions("week_end_date")
+    return df.sortWithinPartitions("week_end_date")
 
 
 def store_features(features: DataFrame, dimension: DataFrame, folder: str) -> tuple[str, str]:

@@ -5,30 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldcast.functions.crops import is_json_object
+from fieldcast.functions.crops import decode_calendar
 from fieldcast.operators.lookup import lookup_join
-from fieldcast.operators.territory import RETAILER_DIMENSION_SQL
+from fieldcast.operators.territory import RETAILER_DIMENSION_SQL, tehsil_list
 from fieldcast.plans.alerts import ALL_ALERTS_SQL
 from fieldcast.plans.conversion import TRAINING_SET_SQL
 from fieldcast.plans.features import FEATURE_TABLE_SQL
 from fieldcast.plans.scoring import SIGNALS_SQL
 
 
+def decoded_sources(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The raw sources with their JSON cells decoded: reps gain ``tehsils`` (array of strings,
+    null when the list is null or not a JSON array) and growers gain ``calendar`` (a struct,
+    null when the text is not a JSON object). Nothing is dropped or repaired."""
+    decoded = dict(tables)
+    if "reps" in decoded:
+        decoded["reps"] = decoded["reps"].withColumn("tehsils", tehsil_list("tehsil_list"))
+    if "growers" in decoded:
+        decoded["growers"] = decoded["growers"].withColumn("calendar", decode_calendar(F.col("grower_crop_calendar")))
+    return decoded
+
+
 def ingest_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows read per source, with undecodable tehsil lists (reps) and calendars (growers).
 
-    Nothing is dropped or repaired; each source is one aggregation, and the rows are unioned.
+    Each source is one aggregation over its decoded form, and the rows are unioned.
     """
     parts = []
-    for name, df in tables.items():
-        if name == "reps":
-            bad_lists = F.count_if(F.json_array_length("tehsil_list").isNull())
-        else:
-            bad_lists = F.lit(0).cast("long")
-        if name == "growers":
-            bad_calendars = F.count_if(~is_json_object(F.col("grower_crop_calendar")))
-        else:
-            bad_calendars = F.lit(0).cast("long")
+    for name, df in decoded_sources(tables).items():
+        bad_lists = F.count_if(F.col("tehsils").isNull()) if name == "reps" else F.lit(0).cast("long")
+        bad_calendars = F.count_if(F.col("calendar").isNull()) if name == "growers" else F.lit(0).cast("long")
         parts.append(
             df.agg(
                 F.lit(name).alias("source"),

@@ -331,7 +331,7 @@ def test_candidate_cut_before_visited_removal(spark):
         [("Q", "P", SUNDAYS[0], 100, False, "English")],
         "request_id string, rep_id string, as_of_date date, top_n int, use_ml boolean, lang string",
     )
-    plan = visit_plan.visit_plan(signals, requests, log, [SUNDAYS[0]]).collect()
+    plan = visit_plan.visit_plan(features, catalogue, requests, log, [SUNDAYS[0]]).collect()
     assert len(plan) == 47
     assert sorted(r["rank"] for r in plan) == list(range(1, 48))
     assert not {r["retailer_id"] for r in plan} & set(top3)
