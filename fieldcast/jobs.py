@@ -189,18 +189,22 @@ def alert_response_time(spark: SparkSession, folder: str) -> DataFrame:
     return alert_plans.alert_response_time(_alerts(spark, folder), src.visits, src.reps)
 
 
+def _profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """District-week profiles, kept for the forest's several passes (one row per district-week)."""
+    return _shared(spark, folder, "profiles", lambda: alert_plans.district_profile(features(spark, folder)).persist())
+
+
 def isolation_forest(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit the forest on district-week profiles, save it, reload it and score every district-week."""
-    profiles = alert_plans.district_profile(features(spark, folder))
+    """Fit the forest on district-week profiles, save trees and cut-off, and score every district-week."""
+    profiles = _profiles(spark, folder)
     model = forest_plans.fit_isolation_forest(profiles)
-    path = f"{fresh_folder(spark, 'isolation_forest')}/model"
-    model.save(path)
-    return forest_plans.IsolationForestModel.load(spark, path).score(profiles)
+    model.save(f"{fresh_folder(spark, 'isolation_forest')}/model")
+    return model.score(profiles)
 
 
 def unusual_pattern_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The alert feed with ``unusual_pattern`` alerts for flagged district-weeks added."""
-    profiles = alert_plans.district_profile(features(spark, folder))
+    profiles = _profiles(spark, folder)
     scored = forest_plans.fit_isolation_forest(profiles).score(profiles)
     unusual = forest_plans.unusual_pattern_alerts(scored, profiles)
     return alert_plans.alert_text(_alerts(spark, folder).unionByName(unusual, allowMissingColumns=True))

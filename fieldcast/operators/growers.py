@@ -9,26 +9,37 @@ from fieldcast.functions.crops import decode_calendar, stage_on, stage_urgency,
 from fieldcast.operators.lookup import weeks_literal
 
 
-def _growers_by_week(growers: DataFrame, weeks: list) -> DataFrame:
-    """One row per grower and snapshot Sunday with the decoded calendar (parsed once per grower)."""
-    return growers.select(
-        "grower_id",
-        "tehsil",
-        decode_calendar(F.col("grower_crop_calendar")).alias("calendar"),
-    ).select("grower_id", "tehsil", "calendar", F.explode(weeks_literal(weeks)).alias("week_end_date"))
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """``df`` spread evenly over the cluster's cores when it arrives in fewer splits than cores.
+
+    Used before CPU-heavy per-row work on a small table (a grower row expands into one row per
+    week with a calendar evaluation each); a large table already arrives in many splits.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def _stages_by_week(growers: DataFrame, weeks: list) -> DataFrame:
+    """One row per grower and snapshot Sunday with the grower's crop and stage that day.
+
+    The calendar is decoded once per grower and the stages of all weeks are evaluated in one
+    array pass before the rows are exploded, so each stage is computed exactly once.
+    """
+    calendars = spread_over_cores(growers).select(
+        "grower_id", "tehsil", decode_calendar(F.col("grower_crop_calendar")).alias("calendar")
+    )
+    by_week = F.transform(
+        weeks_literal(weeks), lambda d: F.struct(d.alias("week_end_date"), stage_on(F.col("calendar"), d).alias("stage"))
+    )
+    return calendars.select(
+        "grower_id", "tehsil", F.col("calendar.crop").alias("crop"), F.inline(by_week)
+    )
 
 
 def crop_stages(growers: DataFrame, weeks: list) -> DataFrame:
     """Crop, stage and stage urgency of every grower on every snapshot Sunday."""
-    staged = _growers_by_week(growers, weeks).withColumn(
-        "stage", stage_on(F.col("calendar"), F.col("week_end_date"))
-    )
-    return staged.select(
-        "grower_id",
-        "week_end_date",
-        F.col("calendar.crop").alias("crop"),
-        "stage",
-        stage_urgency(F.col("stage")).alias("stage_urgency"),
+    return _stages_by_week(growers, weeks).select(
+        "grower_id", "week_end_date", "crop", "stage", stage_urgency(F.col("stage")).alias("stage_urgency")
     )
 
 
@@ -53,10 +64,7 @@ def crop_stage_mix(growers: DataFrame, weeks: list) -> DataFrame:
     rows are combined map-side and never shuffled. Urgency is summed in whole tenths to keep the
     mean exact. Unknown and other stages stay in the denominators.
     """
-    staged = (
-        _growers_by_week(growers.where(F.col("tehsil").isNotNull()), weeks)
-        .withColumn("stage", stage_on(F.col("calendar"), F.col("week_end_date")))
-    )
+    staged = _stages_by_week(growers.where(F.col("tehsil").isNotNull()), weeks)
     mix = staged.groupBy("tehsil", "week_end_date").agg(
         F.count(F.lit(1)).alias("grower_count"),
         F.sum(stage_urgency_tenths(F.col("stage"))).alias("_tenths"),
