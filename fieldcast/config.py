@@ -7,7 +7,7 @@ changed copy (``dataclasses.replace``) to any job that takes ``settings``.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from types import MappingProxyType
 from typing import Mapping
 
@@ -71,8 +71,7 @@ class Settings:
     # Crop signal defaults for tehsils without growers
     default_stage_urgency: float = OTHER_STAGE_URGENCY
     default_crop: str = "wheat"
-    # Score
-    weights: Mapping[str, float] = field(default_factory=lambda: DEFAULT_WEIGHTS)
+    # Score (component weights are passed per call; see DEFAULT_WEIGHTS)
     cover_horizon_weeks: float = 8.0
     recency_ramp_days: float = 30.0
     never_visited_recency: float = 0.8
@@ -87,7 +86,6 @@ class Settings:
     rising_trend_signal: float = 0.65
     # Plans
     plan_candidates: int = 50
-    plan_top_n: int = 8
     recommended_cutoff: int = 8
     # Alerts
     z_threshold: float = 2.5
@@ -112,8 +110,6 @@ class Settings:
     forest_trees: int = 200
     forest_sample: int = 256
     contamination: float = 0.05
-    # Lookup tables joined to fact rows are broadcast only up to this many rows.
-    broadcast_max_rows: int = 2_000_000
 
 
 DEFAULTS = Settings()

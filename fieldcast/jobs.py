@@ -32,7 +32,7 @@ _SHARED: dict[tuple, object] = {}
 
 
 def _shared(spark: SparkSession, folder: str, what: str, build):
-    key = (id(spark), folder.rstrip("/"), what)
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"), what)
     if key not in _SHARED:
         _SHARED[key] = build()
     return _SHARED[key]
@@ -280,6 +280,21 @@ def visit_plan(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{where}/plans").select(*plan_plans.PLAN_COLUMNS)
 
 
+def visit_plan_with_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Plans where requests with ``use_ml`` score with the conversion model's probabilities.
+
+    Requests without it keep the rule-based 0.5; the model's probability also adds a reason.
+    """
+    src = sources(spark, folder)
+    feats, requests, log, cal = features(spark, folder), src.plan_requests, _log(spark, folder), weeks(spark, folder)
+    probabilities = model_plans.predict_conversion(feats, skus(spark, folder), _model(spark, folder))
+    with_model = plan_plans.visit_plan(
+        feats, src.catalogue, requests.where(F.col("use_ml")), log, cal, probabilities=probabilities
+    )
+    rules_only = plan_plans.visit_plan(feats, src.catalogue, requests.where(~F.col("use_ml")), log, cal)
+    return with_model.unionByName(rules_only).select(*plan_plans.PLAN_COLUMNS, "summary")
+
+
 def plan_status(spark: SparkSession, folder: str) -> DataFrame:
     """Each request with the reason it gets no plan (null when it does)."""
     src = sources(spark, folder)
