@@ -86,6 +86,7 @@ class Settings:
     rising_trend_signal: float = 0.65
     # Plans
     plan_candidates: int = 50
+    ranked_per_rep: int = 8
     recommended_cutoff: int = 8
     # Alerts
     z_threshold: float = 2.5

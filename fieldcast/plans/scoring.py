@@ -272,7 +272,7 @@ def next_action(signals: DataFrame, weights: Mapping[str, float] | None = None)
     )
 
 
-def rank_retailers(scored: DataFrame, keep: int = DEFAULTS.plan_top_n) -> DataFrame:
+def rank_retailers(scored: DataFrame, keep: int = DEFAULTS.ranked_per_rep) -> DataFrame:
     """Each rep's retailers per week by rounded score (ties: retailer id), ranks 1 to ``keep``.
 
     ``scored`` carries ``rep_id``, ``score`` and ``score_4``. The rank filter becomes a per-task
