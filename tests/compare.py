@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from collections import Counter
 
 import duckdb
@@ -13,6 +14,11 @@ import pandas as pd
 from fieldcast.sources.schemas import SOURCES
 
 
+def data_dir(scale: str) -> str:
+    """A table folder (``sf0.001``, ``sf0.01``, ``sf0.1`` or ``odd``) under ``TEST_DATA_DIR``."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with every field-sales table of ``folder`` as a view."""
     con = duckdb.connect()
