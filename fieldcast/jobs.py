@@ -8,6 +8,8 @@ features once for every report.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,7 @@ from fieldcast.plans import outcomes as outcome_plans
 from fieldcast.plans import reports as report_plans
 from fieldcast.plans import scoring as score_plans
 from fieldcast.plans import visit_plan as plan_plans
+from fieldcast.plans.batch import batch_refresh as run_batch
 from fieldcast.plans.features import build_features, read_dimension, read_features, store_features
 from fieldcast.sources.schemas import RAW_SOURCES
 from fieldcast.sources.tables import Sources, fresh_folder, stable
@@ -122,7 +125,7 @@ def retailer_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """The retailer dimension, stored next to the feature table and read back."""
     built = dimension(spark, folder)
     path = f"{fresh_folder(spark, 'retailer_dimension')}/retailer_dimension"
-    built.write.mode("overwrite").parquet(path)
+    built.write.parquet(path)
     return read_dimension(spark, path)
 
 
@@ -276,7 +279,7 @@ def visit_plan(spark: SparkSession, folder: str) -> DataFrame:
     """
     where = fresh_folder(spark, "visit_plans")
     plan_plans.store_plan(_plan(spark, folder), f"{where}/plans")
-    plan_status(spark, folder).where(F.col("status").isNotNull()).write.mode("overwrite").parquet(f"{where}/skipped")
+    plan_status(spark, folder).where(F.col("status").isNotNull()).write.parquet(f"{where}/skipped")
     return spark.read.parquet(f"{where}/plans").select(*plan_plans.PLAN_COLUMNS)
 
 
@@ -326,7 +329,7 @@ def upgrade_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 def validate_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted and rejected records; rejects are also written to a quarantine table."""
     validated = outcome_plans.validate_outcomes(outcome_plans.upgrade_outcomes(sources(spark, folder).outcome_events))
-    outcome_plans.rejected(validated).write.mode("overwrite").parquet(
+    outcome_plans.rejected(validated).write.parquet(
         f"{fresh_folder(spark, 'outcome_quarantine')}/quarantine"
     )
     return validated.select(
@@ -415,7 +418,7 @@ def _training(spark: SparkSession, folder: str) -> DataFrame:
 def training_set(spark: SparkSession, folder: str) -> DataFrame:
     """Labelled visits, written for the model job and read back."""
     path = f"{fresh_folder(spark, 'training_set')}/training"
-    _training(spark, folder).write.mode("overwrite").parquet(path)
+    _training(spark, folder).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -535,11 +538,10 @@ def coverage_efficiency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batch_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """The weekly batch into this folder's batch output (replaced on every run)."""
-    import hashlib
-
-    from fieldcast.plans.batch import batch_refresh as run_batch
-    from fieldcast.sources.tables import storage_root
+    """The weekly batch of this folder's tables.
 
-    out = f"{storage_root(spark)}/weekly_batch/{hashlib.sha1(folder.rstrip('/').encode()).hexdigest()[:16]}"
-    return run_batch(spark, Sources(spark, folder), out)
+    Every run writes a new, time-named run folder under ``weekly_batch/<tables>``; the newest
+    complete run is the current one, so a rerun replaces the outputs without deleting anything.
+    """
+    tables = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:16]
+    return run_batch(spark, Sources(spark, folder), fresh_folder(spark, f"weekly_batch/{tables}"))

@@ -228,7 +228,7 @@ def all_alerts(demand: DataFrame, stockout: DataFrame) -> DataFrame:
 
 def store_alerts(alerts: DataFrame, path: str) -> None:
     """Write alerts as JSON lines, in feed order, replacing the previous file."""
-    alerts.select(*[f.name for f in ALERTS.fields]).orderBy(*feed_order()).write.mode("overwrite").json(path)
+    alerts.select(*[f.name for f in ALERTS.fields]).orderBy(*feed_order()).write.json(path)
 
 
 def read_alerts(spark: SparkSession, path: str) -> DataFrame:

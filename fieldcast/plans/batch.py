@@ -1,8 +1,9 @@
 """The weekly batch: features, training rows, model and alerts, each from the stored stage before.
 
-Every stage writes its output whole (replacing the previous run's) and the next stage reads
-that stored output with its declared schema, so a failed stage stops the ones after it and a
-rerun gives the same rows.
+Every stage writes its output whole into the run's folder and the next stage reads that stored
+output with its declared schema, so a failed stage stops the ones after it; a ``_COMPLETE``
+marker written last tells readers the run finished. A rerun writes a new run folder with the
+same rows.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ def batch_refresh(spark: SparkSession, src: Sources, out: str, settings: Setting
     features, dimension = read_features(spark, features_path), read_dimension(spark, dimension_path)
 
     training_path = f"{out}/training_set"
-    model_plans.training_set(features, src.visits, src.catalogue, settings).write.mode("overwrite").parquet(
+    model_plans.training_set(features, src.visits, src.catalogue, settings).write.parquet(
         training_path
     )
     training = spark.read.parquet(training_path)
@@ -61,6 +62,7 @@ def batch_refresh(spark: SparkSession, src: Sources, out: str, settings: Setting
         ("conversion_metrics", spark.read.text(f"{out}/conversion/metrics")),
         ("alerts", alert_plans.read_alerts(spark, alerts_path)),
     ]
+    spark.createDataFrame([("complete",)], "value string").coalesce(1).write.text(f"{out}/_COMPLETE")
     report = None
     for name, df in stored:
         part = df.agg(F.lit(name).alias("output"), F.count(F.lit(1)).alias("rows"))

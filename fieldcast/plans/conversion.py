@@ -275,10 +275,10 @@ def predict_conversion(
 
 def save_model(model: PipelineModel, folder: str, names: list[str], metrics: dict) -> None:
     """Write the model, its feature order and its metrics next to each other."""
-    model.write().overwrite().save(f"{folder}/model")
+    model.write().save(f"{folder}/model")
     spark = SparkSession.getActiveSession()
     meta = {**metrics, "feature_order": names}
-    spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.mode("overwrite").text(
+    spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.text(
         f"{folder}/metrics"
     )
 

@@ -91,11 +91,10 @@ def store_features(features: DataFrame, dimension: DataFrame, folder: str) -> tu
     features_path, dimension_path = f"{folder}/features", f"{folder}/retailer_dimension"
     (
         week_files(features.select(*[c for c in FEATURE_COLUMNS if c != "week_end_date"], "week_end_date"))
-        .write.mode("overwrite")
-        .partitionBy("week_end_date")
+        .write.partitionBy("week_end_date")
         .parquet(features_path)
     )
-    dimension.write.mode("overwrite").parquet(dimension_path)
+    dimension.write.parquet(dimension_path)
     return features_path, dimension_path
 
 

@@ -117,9 +117,9 @@ class IsolationForestModel:
 
     def save(self, path: str) -> None:
         spark = SparkSession.getActiveSession()
-        spark.createDataFrame(self.nodes, NODE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{path}/trees")
+        spark.createDataFrame(self.nodes, NODE_SCHEMA).coalesce(1).write.parquet(f"{path}/trees")
         meta = {"sample_size": self.sample_size, "cutoff": self.cutoff, "features": self.features, "seed": self.seed}
-        spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.mode("overwrite").text(
+        spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.text(
             f"{path}/settings"
         )
 

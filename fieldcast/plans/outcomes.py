@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from fieldcast.config import OUTCOME_UPDATES, VALID_OUTCOMES
 from fieldcast.functions.dates import strict_iso_date, utc_timestamp
 from fieldcast.operators.ordering import with_positions
-from fieldcast.sources.schemas import OUTCOME_LOG
+from fieldcast.sources.schemas import OUTCOME_LOG, QUARANTINE
+from fieldcast.sources.tables import unique_name
 
 LOG_COLUMNS = [f.name for f in OUTCOME_LOG.fields]
 
@@ -97,61 +98,70 @@ def rejected(validated: DataFrame) -> DataFrame:
 class OutcomeLog:
     """An append-only outcome log in a folder, safe to replay.
 
-    Each batch is written to its own ``batch=<id>`` folder and then committed by a marker row;
-    readers see committed batches only. Replaying a committed batch appends nothing, and a
-    batch interrupted before its marker is rewritten whole on the next attempt.
+    Each attempt at a batch writes its rows to a new ``batch=<id>/attempt=<name>`` folder and is
+    then committed by a marker row naming the attempt; readers see committed attempts only.
+    Replaying a committed batch appends nothing; an attempt that stopped before its marker is
+    never read, and the retry writes a new attempt beside it. Nothing is ever rewritten.
     """
 
+    COMMITS = "batch_id long, attempt string, last_id long, rows long"
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder.rstrip("/")
-        self.data, self.commits, self.quarantine = f"{self.folder}/data", f"{self.folder}/_commits", f"{self.folder}/quarantine"
+        self.data, self.commits = f"{self.folder}/data", f"{self.folder}/_commits"
+        self.quarantine = f"{self.folder}/quarantine"
 
     def _committed(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema("batch_id long, last_id long, rows long").parquet(self.commits)
+            return self.spark.read.schema(self.COMMITS).parquet(self.commits)
         except AnalysisException as err:
             if err.getCondition() == "PATH_NOT_FOUND":  # nothing committed yet
                 return None
             raise
 
-    def next_id(self) -> tuple[int, set[int]]:
+    def next_id(self, batch_id: int) -> tuple[int, bool]:
+        """The first id of the next batch, and whether ``batch_id`` is already committed."""
         commits = self._committed()
         if commits is None:
-            return 1, set()
-        summary = commits.agg(F.max("last_id"), F.collect_set("batch_id")).first()
-        return (summary[0] or 0) + 1, set(summary[1] or [])
+            return 1, False
+        summary = commits.agg(F.max("last_id"), F.count_if(F.col("batch_id") == batch_id)).first()
+        return (summary[0] or 0) + 1, summary[1] > 0
 
     def append(self, events: DataFrame, batch_id: int) -> int:
         """Upgrade, validate and append one batch of raw events; returns rows appended."""
-        first_id, done = self.next_id()
-        if batch_id in done:
+        first_id, done = self.next_id(batch_id)
+        if done:
             return 0
+        attempt = unique_name()
         validated = validate_outcomes(upgrade_outcomes(events)).persist()
-        rejected(validated).write.mode("overwrite").parquet(f"{self.quarantine}/batch={batch_id}")
+        rejected(validated).write.parquet(f"{self.quarantine}/batch={batch_id}/attempt={attempt}")
         records = log_records(validated, first_id).persist()
-        records.write.mode("overwrite").parquet(f"{self.data}/batch={batch_id}")
+        records.write.parquet(f"{self.data}/batch={batch_id}/attempt={attempt}")
         stats = records.agg(F.count(F.lit(1)), F.max("id")).first()
         rows, last_id = stats[0], (stats[1] if stats[1] is not None else first_id - 1)
-        marker = self.spark.createDataFrame([(batch_id, last_id, rows)], "batch_id long, last_id long, rows long")
+        marker = self.spark.createDataFrame([(batch_id, attempt, last_id, rows)], self.COMMITS)
         marker.coalesce(1).write.mode("append").parquet(self.commits)
         validated.unpersist()
         records.unpersist()
         return rows
 
-    def read(self) -> DataFrame:
-        """Committed log rows."""
+    def _attempts(self, folder: str, schema: StructType) -> DataFrame:
         commits = self._committed()
         if commits is None:
-            return self.spark.createDataFrame([], OUTCOME_LOG)
-        data = self.spark.read.schema(StructType([*OUTCOME_LOG.fields, StructField("batch", LongType())])).parquet(
-            self.data
-        )
-        return data.join(F.broadcast(commits.select(F.col("batch_id").alias("batch"))), "batch", "left_semi").select(
-            *LOG_COLUMNS
-        )
+            return self.spark.createDataFrame([], schema)
+        full = StructType([*schema.fields, StructField("batch", LongType()), StructField("attempt", StringType())])
+        data = self.spark.read.schema(full).parquet(folder)
+        # One marker row per committed batch.
+        committed = F.broadcast(commits.select(F.col("batch_id").alias("batch"), "attempt"))
+        return data.join(committed, ["batch", "attempt"], "left_semi").select(*schema.fieldNames())
+
+    def read(self) -> DataFrame:
+        """Committed log rows."""
+        return self._attempts(self.data, OUTCOME_LOG)
 
     def read_quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(self.quarantine)
+        """Rejected records of committed batches, with their reason."""
+        return self._attempts(self.quarantine, QUARANTINE)
 
 
 def retailer_beliefs(log: DataFrame, prior_alpha: float = 1.0, prior_beta: float = 1.0) -> DataFrame:

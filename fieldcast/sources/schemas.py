@@ -93,6 +93,12 @@ OUTCOME_LOG = _schema(
     ("notes", S), ("offline_queued_at", T), ("synced_at", T),
 )
 
+# Rejected outcome records, kept with the reason.
+QUARANTINE = _schema(
+    ("rep_id", S), ("retailer_id", S), ("visit_date", S), ("outcome", S), ("sku_discussed", S), ("notes", S),
+    ("offline_queued_at", S), ("received_at", T), ("reject_reason", S),
+)
+
 # Stored alerts, with the explanation sentence kept per alert.
 ALERTS = _schema(
     ("week_end_date", D), ("district", S), ("sku_id", S), ("sku_name", S), ("kind", S), ("severity", F),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 from dataclasses import dataclass, field
 
@@ -59,9 +60,17 @@ def storage_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def unique_name() -> str:
+    """A new folder name that sorts by creation time."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+
+
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unused folder under the storage root for one run of a job."""
-    return f"{storage_root(spark)}/{purpose}/{uuid.uuid4().hex}"
+    """A new, unused folder under the storage root for one run of a job.
+
+    Jobs only ever write into folders they made in the same run, so nothing earlier is replaced.
+    """
+    return f"{storage_root(spark)}/{purpose}/{unique_name()}"
 
 
 def stable(df: DataFrame) -> DataFrame:

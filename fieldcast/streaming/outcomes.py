@@ -9,8 +9,8 @@ Events arrive as files in a landing folder, read with a declared schema in arriv
   and keep both their queued and sync times.
 * The belief stream keeps one running sum per retailer in Spark's checkpointed state store
   (update mode, no watermark: the state is bounded by the number of retailers) and writes each
-  micro-batch's changed retailers to its own ``epoch=<id>`` folder, so a replay rewrites the
-  same folder. The current beliefs are the latest epoch's row of each retailer.
+  micro-batch's changed retailers to its own ``epoch=<id>`` folder; a replayed epoch adds the same
+  rows again, which readers collapse. The current beliefs are the latest epoch's row of each retailer.
 """
 
 from __future__ import annotations
@@ -53,7 +53,8 @@ def start_belief_updates(events: DataFrame, beliefs_folder: str, checkpoint: str
     sums = belief_sums(accepted)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        belief_columns(batch).withColumn("epoch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+        # A replayed epoch appends the same rows again; readers keep one row per retailer.
+        belief_columns(batch).withColumn("epoch", F.lit(batch_id).cast("long")).write.mode("append").parquet(
             f"{beliefs_folder}/epoch={batch_id}"
         )
 
