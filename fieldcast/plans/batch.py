@@ -16,6 +16,8 @@ from fieldcast.operators.lookup import snapshot_weeks
 from fieldcast.operators.territory import retailer_dimension
 from fieldcast.plans import alerts as alert_plans
 from fieldcast.plans import conversion as model_plans
+from fieldcast.plans.alerts import ALL_ALERTS_SQL
+from fieldcast.plans.conversion import TRAINING_SET_SQL
 from fieldcast.plans.features import build_features, read_dimension, read_features, store_features
 from fieldcast.sources.tables import Sources, stable
 
@@ -68,3 +70,14 @@ def batch_refresh(spark: SparkSession, src: Sources, out: str, settings: Setting
         part = df.agg(F.lit(name).alias("output"), F.count(F.lit(1)).alias("rows"))
         report = part if report is None else report.unionByName(part)
     return report
+
+
+# Reference SQL (DuckDB) stating the row counts the batch stores.
+
+BATCH_REFRESH_SQL = f"""
+SELECT 'features' AS output, (SELECT count(*) FROM inventory) AS rows
+UNION ALL SELECT 'retailer_dimension', (SELECT count(*) FROM retailers)
+UNION ALL SELECT 'training_set', (SELECT count(*) FROM ({TRAINING_SET_SQL}))
+UNION ALL SELECT 'conversion_metrics', 1
+UNION ALL SELECT 'alerts', (SELECT count(*) FROM ({ALL_ALERTS_SQL}))
+"""
