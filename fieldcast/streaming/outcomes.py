@@ -15,7 +15,7 @@ Events arrive as files in a landing folder, read with a declared schema in arriv
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -68,15 +68,19 @@ def start_belief_updates(events: DataFrame, beliefs_folder: str, checkpoint: str
 
 
 def current_beliefs(spark: SparkSession, beliefs_folder: str) -> DataFrame:
-    """The latest belief of every retailer written by the belief stream."""
+    """The latest belief of every retailer written by the belief stream.
+
+    A retailer may be updated in every epoch, so the newest row is picked by an aggregation that
+    combines map-side rather than by ranking all of a retailer's epochs in one task.
+    """
     updates = spark.read.schema(
         "retailer_id string, alpha double, beta double, posterior_mean double, samples long, epoch long"
     ).parquet(beliefs_folder)
-    newest = Window.partitionBy("retailer_id").orderBy(F.col("epoch").desc())
+    belief = F.struct("alpha", "beta", "posterior_mean", "samples")
     return (
-        updates.withColumn("_n", F.row_number().over(newest))
-        .where(F.col("_n") == 1)
-        .select("retailer_id", "alpha", "beta", "posterior_mean", "samples")
+        updates.groupBy("retailer_id")
+        .agg(F.max_by(belief, F.col("epoch")).alias("_b"))
+        .select("retailer_id", "_b.alpha", "_b.beta", "_b.posterior_mean", "_b.samples")
     )
 
 
