@@ -86,3 +86,47 @@ def test_isolation_forest_ignores_row_order_and_repeats(spark, tmp_path):
     loaded = isolation.IsolationForestModel.load(spark, str(tmp_path / "forest"))
     score_c = {(r["district"], r["week_end_date"]): r["anomaly_score"] for r in loaded.score(a).collect()}
     assert score_c == pytest.approx(score_a) and loaded.cutoff == model.cutoff
+
+
+def test_per_class_metrics_match_a_direct_count(spark):
+    rows = [(1, 0.9), (1, 0.4), (0, 0.6), (0, 0.1), (0, 0.2), (1, 0.7), (0, 0.5)]
+    scored = spark.createDataFrame(rows, "label int, probability double")
+    got = {r["class"]: r for r in conversion.evaluate_conversion(scored).collect()}
+    predicted = [int(p > 0.5) for _, p in rows]
+    for c in (0, 1):
+        tp = sum(1 for (y, _), q in zip(rows, predicted) if y == c and q == c)
+        precision = tp / sum(1 for q in predicted if q == c)
+        recall = tp / sum(1 for y, _ in rows if y == c)
+        assert got[c]["precision"] == pytest.approx(precision) and got[c]["recall"] == pytest.approx(recall)
+        assert got[c]["f1"] == pytest.approx(2 * precision * recall / (precision + recall))
+    assert got[0]["brier"] == pytest.approx(sum((p - y) ** 2 for y, p in rows) / len(rows))
+    assert got[1]["accuracy"] == pytest.approx(sum(1 for (y, _), q in zip(rows, predicted) if y == q) / len(rows))
+
+
+def test_split_is_by_rows_and_time_ordered(spark):
+    import datetime as dt
+
+    weeks = [dt.date(2026, 1, 4) + dt.timedelta(weeks=i // 3) for i in range(11)]
+    rows = [(f"P{i % 4}", w, w, "H", "S", i % 2) for i, w in enumerate(weeks)]
+    training = spark.createDataFrame(
+        rows, "rep_id string, visit_date date, week_end_date date, visit_tehsil string, sku_id string, label int"
+    )
+    split = conversion.time_split(training).collect()
+    train = [r for r in split if r["split"] == "train"]
+    assert len(train) == 8  # floor(0.8 * 11)
+    assert max(r["week_end_date"] for r in train) <= min(r["week_end_date"] for r in split if r["split"] == "test")
+
+
+def test_no_model_gives_even_odds(spark):
+    import datetime as dt
+
+    from fieldcast.sources.schemas import FEATURE_COLUMNS, FEATURES
+
+    row = {f.name: None for f in FEATURES.fields}
+    row.update(retailer_id="R", sku_id="S", week_end_date=dt.date(2026, 1, 4))
+    features = spark.createDataFrame([row], FEATURES).select(*FEATURE_COLUMNS)
+    got = conversion.predict_conversion(features, ["S"], None).first()
+    assert got["probability"] == 0.5 and got["target_sku_id"] == "S"
+    inputs = conversion.retailer_model_inputs(features, ["A", "S"])
+    encoded = inputs.select(conversion.feature_vector(["A", "S"]).alias("v")).first()["v"]
+    assert len(encoded) == 13 and encoded[-1] == 1.0 and encoded[-2] == 0.0
