@@ -364,3 +364,32 @@ def test_feature_store_rewrites_only_changed_weeks(spark, tmp_path):
     version = store.version()
     store._write_weeks(store.read().withColumn("sku_qty", F.lit(0).cast("long")), version + 1)
     assert store.read().where("sku_qty = 0").count() == 0
+
+
+def test_sources_read_from_csv(spark, tmp_path):
+    from fieldcast.operators.territory import territory_tehsils
+    from fieldcast.sources.tables import Sources
+
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    # Made-up rows; the JSON list is quoted inside the CSV cell.
+    (folder / "reps.csv").write_text(
+        "rep_id,territory_id,territory_name,state,district,tehsil_list\n"
+        'P1,T1,North 01,S,D,"[""Alpha"", ""Beta""]"\n'
+        'P2,T2,South 02,S,D,"[""Gam\n'
+    )
+    reps = Sources(spark, str(folder), fmt="csv").reps
+    assert reps.schema["tehsil_list"].dataType.typeName() == "string"
+    got = sorted((r["rep_id"], r["tehsil"]) for r in territory_tehsils(reps).collect())
+    assert got == [("P1", "Alpha"), ("P1", "Beta")]
+
+
+def test_page_size_is_checked(spark):
+    from fieldcast.plans.reports import page_reps
+
+    summary = spark.createDataFrame([(f"P{i:03d}", "T", 1) for i in range(120)], "rep_id string, territory_id string, retailer_count long")
+    assert [r["position"] for r in page_reps(summary).collect()] == list(range(1, 51))
+    assert page_reps(summary, limit=50, offset=100).count() == 20
+    for bad in (0, 501):
+        with pytest.raises(ValueError):
+            page_reps(summary, limit=bad)
