@@ -68,12 +68,30 @@ def _grow(sample: np.ndarray, rng: np.random.Generator, limit: int) -> list[tupl
     return [tuple(n) for n in nodes]
 
 
-def _path_lengths(x: np.ndarray, tree: pd.DataFrame) -> np.ndarray:
+def average_paths(n: np.ndarray) -> np.ndarray:
+    """``average_path`` for an array of sizes."""
+    n = n.astype("float64")
+    out = np.zeros_like(n)
+    big = n > 2
+    out[n == 2] = 1.0
+    out[big] = 2.0 * (np.log(n[big] - 1) + EULER) - 2.0 * (n[big] - 1) / n[big]
+    return out
+
+
+def _tree_arrays(nodes: pd.DataFrame) -> list[tuple[np.ndarray, ...]]:
+    """Per tree, node arrays indexed by node id, with the external-node term precomputed."""
+    trees = []
+    for _, tree in nodes.sort_values(["tree", "node"]).groupby("tree"):
+        trees.append((
+            tree["feature"].to_numpy(), tree["threshold"].to_numpy(), tree["left_child"].to_numpy(),
+            tree["right_child"].to_numpy(), tree["depth"].to_numpy() + average_paths(tree["size"].to_numpy()),
+        ))
+    return trees
+
+
+def _path_lengths(x: np.ndarray, tree: tuple[np.ndarray, ...]) -> np.ndarray:
     """Path length of every row of ``x`` in one tree, with the c(size) term at external nodes."""
-    feature = tree["feature"].to_numpy()
-    threshold = tree["threshold"].to_numpy()
-    left, right = tree["left_child"].to_numpy(), tree["right_child"].to_numpy()
-    size, depth = tree["size"].to_numpy(), tree["depth"].to_numpy()
+    feature, threshold, left, right, external = tree
     at = np.zeros(len(x), dtype=np.int64)
     active = feature[at] >= 0
     while active.any():
@@ -82,7 +100,7 @@ def _path_lengths(x: np.ndarray, tree: pd.DataFrame) -> np.ndarray:
         go_left = x[idx, feature[node]] < threshold[node]
         at[idx] = np.where(go_left, left[node], right[node])
         active = feature[at] >= 0
-    return depth[at] + np.array([average_path(s) for s in size[at]])
+    return external[at]
 
 
 class IsolationForestModel:
@@ -100,12 +118,12 @@ class IsolationForestModel:
         out_schema = StructType([*profiles.schema.fields, StructField("anomaly_score", DoubleType())])
 
         def score(batches):
-            trees = [t for _, t in nodes.value.groupby("tree")]
+            trees = _tree_arrays(nodes.value)
             for batch in batches:
                 x = batch[features].astype("float64").fillna(0.0).to_numpy()
                 total = np.zeros(len(batch))
                 for tree in trees:
-                    total += _path_lengths(x, tree.sort_values("node"))
+                    total += _path_lengths(x, tree)
                 batch["anomaly_score"] = np.power(2.0, -(total / max(len(trees), 1)) / norm)
                 yield batch
 
