@@ -302,8 +302,12 @@ def alert_response_time(alerts: DataFrame, visits: DataFrame, reps: DataFrame) -
     keys = ["week_end_date", "district", "sku_id", "sku_name", "kind"]
     territory_district = reps.select("territory_id", "district").where(F.col("district").isNotNull()).distinct()
     visit_days = (
-        visits.where(F.col("visit_date").isNotNull())
-        .join(F.broadcast(territory_district), "territory_id")  # one row per territory
+        lookup_join(
+            visits.where(F.col("visit_date").isNotNull()).select("territory_id", "visit_date").distinct(),
+            territory_district,
+            "territory_id",
+            how="inner",
+        )
         .select("district", F.col("visit_date").alias("_day"))
         .distinct()
     )

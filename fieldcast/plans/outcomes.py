@@ -151,8 +151,8 @@ class OutcomeLog:
             return self.spark.createDataFrame([], schema)
         full = StructType([*schema.fields, StructField("batch", LongType()), StructField("attempt", StringType())])
         data = self.spark.read.schema(full).parquet(folder)
-        # One marker row per committed batch.
-        committed = F.broadcast(commits.select(F.col("batch_id").alias("batch"), "attempt"))
+        # One marker row per committed batch: small, so Spark broadcasts it on its own.
+        committed = commits.select(F.col("batch_id").alias("batch"), "attempt")
         return data.join(committed, ["batch", "attempt"], "left_semi").select(*schema.fieldNames())
 
     def read(self) -> DataFrame:
