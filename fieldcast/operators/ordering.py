@@ -14,11 +14,15 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "position", f
     Rows are range-partitioned and sorted within partitions; each row takes its partition's
     offset (from per-partition counts, one row per partition) plus its place in the partition.
     The sorted rows are checkpointed so that counting and numbering see the same partitions.
-    Rows equal in every ordering column get consecutive positions in any order.
+    Rows equal in every ordering column get consecutive positions in any order; their input
+    order is the last sort key, so many equal rows can still be split across partitions.
     """
+    keys = [*order, F.col("_input_order")]
     sorted_rows = stable(
-        df.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
+        df.withColumn("_input_order", F.monotonically_increasing_id())
+        .repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
+        .drop("_input_order")
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_in_partition", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
     )

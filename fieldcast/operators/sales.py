@@ -50,9 +50,15 @@ def stock_panel(inventory: DataFrame, velocity: DataFrame, settings: Settings =
     Keeps all inventory columns and one row per inventory row. A week without sales has 0 units,
     revenue and velocity. ``units_sold_lag1`` is the units of the previous distinct snapshot week
     of the same retailer and SKU (null for the first).
+
+    Identical snapshot rows are counted map-side and travel as one row with a copy count, so a
+    series padded with many copies never lands whole in one task; the copies are restored at the
+    end (see ``with_copies``).
     """
-    snaps = inventory.select(
+    distinct = inventory.groupBy(*inventory.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    snaps = distinct.select(
         *inventory.columns,
+        "_copies",
         F.lit(True).alias("_snapshot"),
         F.lit(None).cast("long").alias("_units"),
         F.lit(None).cast("double").alias("_revenue"),
@@ -61,6 +67,7 @@ def stock_panel(inventory: DataFrame, velocity: DataFrame, settings: Settings =
     sales = velocity.select(
         *[F.lit(None).cast(f.dataType).alias(f.name) if f.name not in SERIES + ["week_end_date"] else F.col(f.name)
           for f in inventory.schema.fields],
+        F.lit(0).cast("long").alias("_copies"),
         F.lit(False).alias("_snapshot"),
         F.col("units_sold").alias("_units"),
         F.col("revenue").alias("_revenue"),
@@ -82,7 +89,12 @@ def stock_panel(inventory: DataFrame, velocity: DataFrame, settings: Settings =
         .where(F.col("_snapshot"))
         .drop("_snapshot", "_units", "_revenue", "_velocity", "_day")
     )
-    return with_cover(panel, settings)
+    return with_copies(with_cover(panel, settings))
+
+
+def with_copies(panel: DataFrame) -> DataFrame:
+    """One row per original snapshot row: each distinct row repeated ``_copies`` times."""
+    return panel.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_copy", "_copies")
 
 
 def with_cover(panel: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
