@@ -89,3 +89,34 @@ def test_search_ignores_case(spark, folder):
     plan = jobs._plan(spark, folder)
     assert plan_plans.search_plan(plan, "PUR").count() == plan_plans.search_plan(plan, "pur").count() > 0
     assert plan_plans.search_plan(plan, "").count() == plan.count()
+
+
+def test_beliefs_replace_even_odds_in_the_score(spark, folder):
+    blended = jobs.beliefs_in_score(spark, folder)
+    beliefs = {r["retailer_id"]: r["posterior_mean"] for r in jobs.retailer_beliefs(spark, folder).collect()}
+    for r in blended.collect():
+        belief = beliefs.get(r["retailer_id"], 0.5)
+        assert r["belief"] == pytest.approx(belief)
+        assert r["score_with_belief"] == pytest.approx(r["score"] - 0.15 * 0.5 + 0.15 * belief)
+
+
+def test_every_alert_is_explained(spark, folder):
+    texts = jobs.alert_text(spark, folder).collect()
+    assert texts
+    for r in texts:
+        assert r["district"] in r["explanation"] and r["sku_name"] in r["explanation"]
+
+
+def test_unusual_patterns_join_the_feed(spark, folder):
+    feed = jobs.unusual_pattern_alerts(spark, folder)
+    unusual = feed.where(F.col("kind") == "unusual_pattern")
+    flagged = jobs.isolation_forest(spark, folder).where("flagged")
+    assert unusual.count() == flagged.count() > 0
+    assert feed.where(F.col("kind") != "unusual_pattern").count() == jobs._alerts(spark, folder).count()
+
+
+def test_feature_importance_is_a_distribution(spark, folder):
+    top = jobs.feature_importance(spark, folder).collect()
+    assert [r["position"] for r in top] == list(range(1, 11))
+    values = [r["importance"] for r in top]
+    assert values == sorted(values, reverse=True) and all(v >= 0 for v in values) and sum(values) <= 1 + 1e-9
