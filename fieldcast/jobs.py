@@ -42,14 +42,17 @@ def _shared(spark: SparkSession, folder: str, what: str, build):
 
 
 def sources(spark: SparkSession, folder: str) -> Sources:
+    """The tables of ``folder``, read lazily with declared schemas."""
     return _shared(spark, folder, "sources", lambda: Sources(spark, folder))
 
 
 def weeks(spark: SparkSession, folder: str) -> list:
+    """The snapshot-week calendar of ``folder`` (one value per week)."""
     return _shared(spark, folder, "weeks", lambda: snapshot_weeks(sources(spark, folder).inventory))
 
 
 def dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """The retailer dimension: retailers with their owning rep and territory name."""
     src = sources(spark, folder)
     return territory_ops.retailer_dimension(src.retailers, src.reps)
 
@@ -74,10 +77,12 @@ def features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def skus(spark: SparkSession, folder: str) -> list[str]:
+    """Catalogue SKU ids in ascending order."""
     return _shared(spark, folder, "skus", lambda: model_plans.catalogue_skus(sources(spark, folder).catalogue))
 
 
 def signals(spark: SparkSession, folder: str) -> DataFrame:
+    """Score signals, reason facts and SKU pick per retailer and week."""
     return score_plans.retailer_week_signals(features(spark, folder), sources(spark, folder).catalogue)
 
 
@@ -91,33 +96,40 @@ def ingest_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weekly_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """POS lines rolled up to retailer, SKU and week: units, revenue and line counts."""
     return sales_ops.weekly_sales(sources(spark, folder).pos)
 
 
 def sales_velocity(spark: SparkSession, folder: str) -> DataFrame:
+    """Four-week sales velocity per retailer and SKU over weeks that had sales."""
     weekly = sales_ops.weekly_sales(sources(spark, folder).pos)
     return sales_ops.sales_velocity(weekly).select("retailer_id", "sku_id", "week_end_date", "units_sold", "velocity_4w")
 
 
 def stock_cover(spark: SparkSession, folder: str) -> DataFrame:
+    """Stock snapshots with their week's sales, cover, stockout and low-stock flags, trend and lag."""
     src = sources(spark, folder)
     return sales_ops.stock_cover(src.inventory, src.pos)
 
 
 def weekly_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Field visits per tehsil and week by type, with days from the week's last visit to Sunday."""
     return visit_ops.weekly_visits(sources(spark, folder).visits)
 
 
 def days_since_visit(spark: SparkSession, folder: str) -> DataFrame:
+    """As-of recency: days from each tehsil's latest visit to every snapshot Sunday."""
     src = sources(spark, folder)
     return visit_ops.days_since_visit(src.visits, src.retailers.select("tehsil"), weeks(spark, folder))
 
 
 def crop_stages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every grower's crop stage and its urgency on every snapshot Sunday."""
     return grower_ops.crop_stages(sources(spark, folder).growers, weeks(spark, folder))
 
 
 def crop_stage_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tehsil and week: growers, mean stage urgency, flowering and tillering shares, dominant crop."""
     return grower_ops.crop_stage_mix(sources(spark, folder).growers, weeks(spark, folder))
 
 
@@ -130,6 +142,7 @@ def retailer_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def territory_tehsils(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rep's JSON tehsil list as one row per rep and tehsil."""
     return territory_ops.territory_tehsils(sources(spark, folder).reps)
 
 
@@ -142,18 +155,22 @@ def feature_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def district_sku_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly units and revenue per district, SKU and SKU spelling."""
     return alert_plans.district_sku_sales(features(spark, folder))
 
 
 def demand_zscore(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight-row rolling baseline and z-score of weekly district-SKU demand."""
     return alert_plans.demand_zscore(alert_plans.district_sku_sales(features(spark, folder)))
 
 
 def demand_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Demand spikes and drops with severity, percent change, top sellers and their reps."""
     return alert_plans.demand_alerts(features(spark, folder), dimension(spark, folder))
 
 
 def stockout_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Districts where two or more retailers are about to run out of a SKU in the latest week."""
     latest = weeks(spark, folder)[-1] if weeks(spark, folder) else None
     return alert_plans.stockout_alerts(features(spark, folder), dimension(spark, folder), week=latest)
 
@@ -170,24 +187,29 @@ def all_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def alert_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rep's newest, most severe alerts (positions 1 to 20)."""
     return alert_plans.alert_feed(_alerts(spark, folder), sources(spark, folder).reps)
 
 
 def worst_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most severe alerts of the season."""
     return alert_plans.worst_alerts(_alerts(spark, folder))
 
 
 def alert_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The explanation sentence of every alert."""
     return _alerts(spark, folder).select(
         "week_end_date", "district", "sku_id", "sku_name", "kind", "severity", "explanation"
     )
 
 
 def district_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Six weekly district features used to look for unusual district-weeks."""
     return alert_plans.district_profile(features(spark, folder))
 
 
 def alert_response_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from each alert's week to the first later visit in its district."""
     src = sources(spark, folder)
     return alert_plans.alert_response_time(_alerts(spark, folder), src.visits, src.reps)
 
@@ -217,40 +239,49 @@ def unusual_pattern_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The five normalised signals behind each retailer-week's priority score."""
     return score_plans.score_components(signals(spark, folder))
 
 
 def priority_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Weighted priority score per retailer and week, and the rounded score used for ranking."""
     return score_plans.priority_score(signals(spark, folder))
 
 
 def recommend_sku(spark: SparkSession, folder: str) -> DataFrame:
+    """The SKU to pitch per retailer and week: crop match weighted by inventory urgency."""
     return score_plans.recommend_sku(signals(spark, folder))
 
 
 def score_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to five explained reasons per retailer and week, largest contribution first."""
     return score_plans.score_reasons(signals(spark, folder))
 
 
 def next_action(spark: SparkSession, folder: str) -> DataFrame:
+    """Restock, advisory or positioning visit per retailer and week, from the top reason."""
     return score_plans.next_action(signals(spark, folder))
 
 
 def rank_retailers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rep's eight highest-priority retailers in every week."""
     scored = score_plans.with_score(signals(spark, folder))
     return score_plans.rank_retailers(scored).select("rep_id", "week_end_date", "rank", "retailer_id", "score")
 
 
 def triage_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Display bands per retailer and week: priority, visit urgency, crop shares, low-stock SKUs."""
     return score_plans.triage_bands(score_plans.with_score(signals(spark, folder)))
 
 
 def retailer_card(spark: SparkSession, folder: str) -> DataFrame:
+    """The full visit card per retailer and week."""
     explained = score_plans.with_actions(score_plans.with_reasons(score_plans.with_score(signals(spark, folder))))
     return plan_plans.retailer_card(explained, features(spark, folder))
 
 
 def snap_to_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Each plan request's date snapped back to the latest snapshot week."""
     requests = sources(spark, folder).plan_requests
     return plan_plans.snap_to_week(requests, weeks(spark, folder)).select(
         "request_id", "rep_id", "as_of_date", "week_end_date", "error"
@@ -262,6 +293,7 @@ def _log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_visited(spark: SparkSession, folder: str) -> DataFrame:
+    """Per request, retailers the rep already logged an outcome for that day."""
     return plan_plans.drop_visited(sources(spark, folder).plan_requests, _log(spark, folder))
 
 
@@ -308,14 +340,17 @@ def plan_status(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Planned visits marked recommended (top eight) or de-prioritised."""
     return plan_plans.split_plan(_plan(spark, folder))
 
 
 def search_plan(spark: SparkSession, folder: str, q: str = "pur") -> DataFrame:
+    """Planned visits matching a free-text search, case ignored."""
     return plan_plans.search_plan(_plan(spark, folder), q)
 
 
 def localised_pitch(spark: SparkSession, folder: str) -> DataFrame:
+    """A pitch in the request's language for every planned visit, with an English translation."""
     return plan_plans.localised_pitch(_plan(spark, folder), sources(spark, folder).pitch_templates)
 
 
@@ -323,6 +358,7 @@ def localised_pitch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upgrade_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Old-format outcome records brought to the current shape."""
     return outcome_plans.upgrade_outcomes(sources(spark, folder).outcome_events)
 
 
@@ -347,18 +383,22 @@ def append_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def retailer_beliefs(spark: SparkSession, folder: str) -> DataFrame:
+    """Beta belief per retailer that a visit converts, from logged outcomes."""
     return outcome_plans.retailer_beliefs(_log(spark, folder))
 
 
 def top_beliefs(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten retailers most likely to convert."""
     return outcome_plans.top_beliefs(outcome_plans.retailer_beliefs(_log(spark, folder)))
 
 
 def recent_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rep's latest 100 logged outcomes, newest first, for syncing to the device."""
     return outcome_plans.recent_outcomes(_log(spark, folder))
 
 
 def acceptance_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each rep's logged visits that ended in an order."""
     return outcome_plans.acceptance_rate(_log(spark, folder))
 
 
@@ -391,19 +431,23 @@ def beliefs_in_score(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resolve_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits whose recommended product name resolves to a catalogue SKU."""
     src = sources(spark, folder)
     return model_plans.resolve_products(src.visits, src.catalogue)
 
 
 def lift_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly tehsil-SKU units with the two-week sums before and after."""
     return model_plans.lift_windows(features(spark, folder))
 
 
 def tehsil_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tehsil and week, means of crop, stock, velocity and recency features."""
     return model_plans.tehsil_features(features(spark, folder))
 
 
 def tehsil_sku_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tehsil, SKU and week, mean cover, velocity and trend and a low-stock marker."""
     return model_plans.tehsil_sku_features(features(spark, folder))
 
 
@@ -423,6 +467,7 @@ def training_set(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encode_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Each training row as the model's 23-number feature vector."""
     return model_plans.encode_features(_training(spark, folder), skus(spark, folder))
 
 
@@ -436,6 +481,7 @@ def _split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def time_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Time-ordered 80/20 split of training rows by row count."""
     return _split(spark, folder).select(
         "rep_id", "visit_date", "visit_tehsil", "sku_id", "week_end_date", "label", "split"
     )
@@ -472,21 +518,25 @@ def _test_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Test-split probabilities of the boosted-tree conversion model."""
     return _test_predictions(spark, folder).select(
         "rep_id", "visit_date", "visit_tehsil", "sku_id", "week_end_date", "label", "probability"
     )
 
 
 def evaluate_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Test metrics of the conversion model per class."""
     return model_plans.evaluate_conversion(_test_predictions(spark, folder))
 
 
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most important model features."""
     names = model_plans.feature_names(skus(spark, folder))
     return model_plans.feature_importance(spark, _model(spark, folder), names)
 
 
 def predict_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversion probability per retailer and week from its own stock rows."""
     return model_plans.predict_conversion(features(spark, folder), skus(spark, folder), _model(spark, folder))
 
 
@@ -506,31 +556,38 @@ def model_store(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rep_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rep with territory, geography and the number of retailers it owns."""
     return report_plans.rep_summary(sources(spark, folder).reps, dimension(spark, folder))
 
 
 def page_reps(spark: SparkSession, folder: str) -> DataFrame:
+    """The first page (50) of reps by id."""
     return report_plans.page_reps(report_plans.rep_summary(sources(spark, folder).reps, dimension(spark, folder)))
 
 
 def retailer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly units and revenue of every retailer across its SKUs."""
     return report_plans.retailer_history(features(spark, folder))
 
 
 def available_weeks(spark: SparkSession, folder: str) -> DataFrame:
+    """The snapshot weeks covered, ascending."""
     return report_plans.available_weeks(sources(spark, folder).inventory)
 
 
 def dataset_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One-row health summary of features, alerts and training rows."""
     return report_plans.dataset_summary(features(spark, folder), _alerts(spark, folder), _training(spark, folder))
 
 
 def revenue_per_field_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue in visited tehsils on visit days, per visiting rep."""
     src = sources(spark, folder)
     return report_plans.revenue_per_field_day(src.visits, src.pos, src.retailers)
 
 
 def coverage_efficiency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per week, the share of high-priority retailers whose tehsil is visited the next week."""
     scores = score_plans.priority_score(signals(spark, folder))
     return report_plans.coverage_efficiency(
         scores, dimension(spark, folder), visit_ops.weekly_visits(sources(spark, folder).visits)
