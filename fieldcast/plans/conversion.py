@@ -48,19 +48,38 @@ def resolve_products(visits: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
-def lift_windows(features: DataFrame) -> DataFrame:
-    """Weekly tehsil x SKU units with the sums of the two rows before and the two rows after."""
-    weekly = (
+def tehsil_sku_weeks(features: DataFrame) -> DataFrame:
+    """One aggregation of feature rows by tehsil, SKU and week, shared by the lift windows and the
+    SKU-level model inputs: units (zero weeks included), mean cover, velocity and trend, and
+    whether any row is low on stock."""
+    return (
         features.where(F.col("tehsil").isNotNull())
         .groupBy("tehsil", "sku_id", "week_end_date")
-        .agg(F.sum("units_sold").alias("units_sold"))
+        .agg(
+            F.sum("units_sold").alias("units_sold"),
+            F.avg("weeks_of_stock").alias("sku_weeks_of_stock"),
+            F.avg("velocity_4w").alias("sku_velocity"),
+            F.avg("velocity_trend").alias("sku_velocity_trend"),
+            F.max("low_stock_flag").alias("sku_low_stock"),
+        )
     )
+
+
+def with_lift_windows(weekly: DataFrame) -> DataFrame:
+    """Adds the sums of the two rows before (``prior_2w``) and the two rows after (``next_2w``)."""
     series = Window.partitionBy("tehsil", "sku_id").orderBy("week_end_date")
     return weekly.withColumn("prior_2w", F.sum("units_sold").over(series.rowsBetween(-2, -1))).withColumn(
         "next_2w", F.sum("units_sold").over(series.rowsBetween(1, 2))
     )
 
 
+def lift_windows(features: DataFrame) -> DataFrame:
+    """Weekly tehsil x SKU units with the sums of the two rows before and the two rows after."""
+    return with_lift_windows(tehsil_sku_weeks(features)).select(
+        "tehsil", "sku_id", "week_end_date", "units_sold", "prior_2w", "next_2w"
+    )
+
+
 def tehsil_features(features: DataFrame) -> DataFrame:
     """Per tehsil and week, means over its retailer-SKU rows (sentinels included)."""
     return (
@@ -79,16 +98,7 @@ def tehsil_features(features: DataFrame) -> DataFrame:
 
 def tehsil_sku_features(features: DataFrame) -> DataFrame:
     """Per tehsil, SKU and week, mean cover, velocity and trend, and whether any row is low."""
-    return (
-        features.where(F.col("tehsil").isNotNull())
-        .groupBy("tehsil", "sku_id", "week_end_date")
-        .agg(
-            F.avg("weeks_of_stock").alias("sku_weeks_of_stock"),
-            F.avg("velocity_4w").alias("sku_velocity"),
-            F.avg("velocity_trend").alias("sku_velocity_trend"),
-            F.max("low_stock_flag").alias("sku_low_stock"),
-        )
-    )
+    return tehsil_sku_weeks(features).select("tehsil", "sku_id", "week_end_date", *SKU_FEATURES)
 
 
 def month_of_season(week: str, settings: Settings = DEFAULTS, bounded: bool = True):
@@ -102,7 +112,9 @@ def training_set(features: DataFrame, visits: DataFrame, catalogue: DataFrame, s
     Label 1 when the two weeks after sold something and either beat the two weeks before by
     10% or the weeks before sold nothing.
     """
-    windows = lift_windows(features).where(F.col("prior_2w").isNotNull() & F.col("next_2w").isNotNull())
+    windows = with_lift_windows(tehsil_sku_weeks(features)).where(
+        F.col("prior_2w").isNotNull() & F.col("next_2w").isNotNull()
+    )
     resolved = resolve_products(visits, catalogue).withColumnRenamed("visit_tehsil", "tehsil")
     labelled = resolved.join(windows, ["tehsil", "sku_id", "week_end_date"]).withColumn(
         "label",
@@ -111,9 +123,7 @@ def training_set(features: DataFrame, visits: DataFrame, catalogue: DataFrame, s
             & ((F.col("next_2w") > F.col("prior_2w") * settings.lift_ratio) | (F.col("prior_2w") == 0))
         ).cast("int"),
     )
-    joined = labelled.join(tehsil_features(features), ["tehsil", "week_end_date"], "left").join(
-        tehsil_sku_features(features), ["tehsil", "sku_id", "week_end_date"], "left"
-    )
+    joined = labelled.join(tehsil_features(features), ["tehsil", "week_end_date"], "left")
     return joined.select(
         "rep_id", "visit_date", F.col("tehsil").alias("visit_tehsil"), "sku_id", "week_end_date", "prior_2w",
         "next_2w", "label", *TEHSIL_FEATURES, *SKU_FEATURES, month_of_season("week_end_date", settings).alias(
