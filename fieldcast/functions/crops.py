@@ -15,14 +15,10 @@ from pyspark.sql import functions as F
 
 from fieldcast.config import OTHER_STAGE_URGENCY, STAGE_URGENCY
 from fieldcast.functions.dates import strict_iso_date
+from fieldcast.functions.json_text import is_object
 from fieldcast.sources.schemas import CROP_CALENDAR
 
 
-def is_json_object(text: Column) -> Column:
-    """True when ``text`` is a well-formed JSON object (``{}`` included); false for null."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
-
-
 def decode_calendar(text: Column) -> Column:
     """The calendar as a struct with typed dates, or null when the text is not a JSON object.
 
@@ -43,7 +39,7 @@ def decode_calendar(text: Column) -> Column:
         strict_iso_date(raw["harvest"]["end"]).alias("harvest_end"),
         milestones.alias("milestones"),
     )
-    return F.when(is_json_object(text), parsed)
+    return F.when(is_object(text), parsed)
 
 
 def stage_on(calendar: Column, day: Column) -> Column:

@@ -191,6 +191,11 @@ def alert_feed(spark: SparkSession, folder: str) -> DataFrame:
     return alert_plans.alert_feed(_alerts(spark, folder), sources(spark, folder).reps)
 
 
+def alert_feed_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest, most severe alerts for every choice of district and kind; an empty text chooses all."""
+    return alert_plans.alert_feed_filters(_alerts(spark, folder))
+
+
 def worst_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The five most severe alerts of the season."""
     return alert_plans.worst_alerts(_alerts(spark, folder))
@@ -214,24 +219,27 @@ def alert_response_time(spark: SparkSession, folder: str) -> DataFrame:
     return alert_plans.alert_response_time(_alerts(spark, folder), src.visits, src.reps)
 
 
-def _profiles(spark: SparkSession, folder: str) -> DataFrame:
-    """District-week profiles, kept for the forest's several passes (one row per district-week)."""
-    return _shared(spark, folder, "profiles", lambda: alert_plans.district_profile(features(spark, folder)).persist())
+def _forest(spark: SparkSession, folder: str) -> forest_plans.IsolationForestModel:
+    """The forest fitted on the folder's district-weeks, saved with its cut-off."""
+
+    def build():
+        profiles = district_profile(spark, folder).persist()  # one row per district-week, read in several passes
+        model = forest_plans.fit_isolation_forest(profiles)
+        profiles.unpersist()
+        model.save(f"{fresh_folder(spark, 'isolation_forest')}/model")
+        return model
+
+    return _shared(spark, folder, "forest", build)
 
 
 def isolation_forest(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the forest on district-week profiles, save trees and cut-off, and score every district-week."""
-    profiles = _profiles(spark, folder)
-    model = forest_plans.fit_isolation_forest(profiles)
-    model.save(f"{fresh_folder(spark, 'isolation_forest')}/model")
-    return model.score(profiles)
+    return _forest(spark, folder).score()
 
 
 def unusual_pattern_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The alert feed with ``unusual_pattern`` alerts for flagged district-weeks added."""
-    profiles = _profiles(spark, folder)
-    scored = forest_plans.fit_isolation_forest(profiles).score(profiles)
-    unusual = forest_plans.unusual_pattern_alerts(scored, profiles)
+    unusual = forest_plans.unusual_pattern_alerts(_forest(spark, folder).score(), district_profile(spark, folder))
     return alert_plans.alert_text(_alerts(spark, folder).unionByName(unusual, allowMissingColumns=True))
 
 
@@ -310,9 +318,10 @@ def visit_plan(spark: SparkSession, folder: str) -> DataFrame:
     Requests that get no plan are stored beside them with the reason.
     """
     where = fresh_folder(spark, "visit_plans")
-    plan_plans.store_plan(_plan(spark, folder), f"{where}/plans")
+    plan = _plan(spark, folder)
+    plan_plans.store_plan(plan, f"{where}/plans")
     plan_status(spark, folder).where(F.col("status").isNotNull()).write.parquet(f"{where}/skipped")
-    return spark.read.parquet(f"{where}/plans").select(*plan_plans.PLAN_COLUMNS)
+    return spark.read.schema(plan.schema).parquet(f"{where}/plans").select(*plan_plans.PLAN_COLUMNS)
 
 
 def visit_plan_with_model(spark: SparkSession, folder: str) -> DataFrame:

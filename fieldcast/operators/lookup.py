@@ -7,29 +7,14 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldcast.config import DEFAULTS
 
-# A season calendar longer than this many weeks means the week column is not a week.
-MAX_CALENDAR_WEEKS = 5000
-
-
-def lookup_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    on: list[str] | str,
-    how: str = "left",
-    max_rows: int | None = None,
-) -> DataFrame:
+def lookup_join(facts: DataFrame, lookup: DataFrame, on: list[str] | str, how: str = "left") -> DataFrame:
     """Join ``facts`` to a lookup table (one row per key) without forcing a strategy.
 
-    By default Spark chooses: the lookup is broadcast when its estimated size is under
-    ``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution turns a planned sort-merge
-    join into a broadcast join once the lookup's real size is known; a large lookup stays a
-    shuffled join. With ``max_rows`` the lookup is counted first and broadcast only up to that
-    many rows, for lookups whose size Spark cannot estimate.
+    Spark broadcasts the lookup when its estimated size is under ``spark.sql.autoBroadcastJoinThreshold``, and
+    adaptive execution turns a planned sort-merge join into a broadcast join once the lookup's real size is
+    known; a large lookup stays a shuffled join.
     """
-    if max_rows is not None and lookup.count() <= max_rows:
-        return facts.join(F.broadcast(lookup), on, how)
     return facts.join(lookup, on, how)
 
 
@@ -40,10 +25,7 @@ def snapshot_weeks(inventory: DataFrame) -> list[dt.date]:
     grids of weeks and lets later filters prune week partitions.
     """
     rows = inventory.select("week_end_date").where(F.col("week_end_date").isNotNull()).distinct().collect()
-    weeks = sorted(r[0] for r in rows)
-    if len(weeks) > MAX_CALENDAR_WEEKS:
-        raise ValueError(f"{len(weeks)} distinct snapshot weeks; expected a weekly calendar")
-    return weeks
+    return sorted(r[0] for r in rows)
 
 
 def weeks_literal(weeks: list[dt.date]):

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldcast.functions.json_text import is_string_list
+
 
 def territory_owner(reps: DataFrame) -> DataFrame:
     """One rep per territory: the smallest ``rep_id`` and its territory name."""
@@ -27,8 +29,8 @@ def retailer_dimension(retailers: DataFrame, reps: DataFrame) -> DataFrame:
 
 
 def tehsil_list(text: str):
-    """A JSON list of tehsil names as an array of strings; null when it is not a JSON array."""
-    return F.when(F.json_array_length(text).isNotNull(), F.from_json(text, "array<string>"))
+    """A JSON list of tehsil names as an array of strings; null when it is not a JSON array of strings."""
+    return F.when(is_string_list(F.col(text)), F.from_json(text, "array<string>"))
 
 
 def territory_tehsils(reps: DataFrame) -> DataFrame:

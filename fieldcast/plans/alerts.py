@@ -263,6 +263,20 @@ def alert_feed(alerts: DataFrame, reps: DataFrame, limit: int = DEFAULTS.feed_li
     )
 
 
+def alert_feed_filters(alerts: DataFrame, limit: int = DEFAULTS.feed_limit) -> DataFrame:
+    """For every choice of district and kind, the feed of matching alerts, positions 1 to ``limit``.
+
+    An empty text chooses all. Each alert goes to the four choices it matches, and the top-k keeps at most
+    ``limit`` rows per choice in every task before the shuffle.
+    """
+    choice = lambda c: F.explode(F.array_compact(F.array_distinct(F.array(F.lit(""), F.col(c))))).alias(f"{c}_filter")
+    chosen = alerts.select("*", choice("district")).select("*", choice("kind"))
+    order = Window.partitionBy("district_filter", "kind_filter").orderBy(*feed_order())
+    return chosen.withColumn("position", F.row_number().over(order)).where(F.col("position") <= limit).select(
+        "district_filter", "kind_filter", "position", "week_end_date", "district", "sku_id", "sku_name", "kind", "severity"
+    )
+
+
 def worst_alerts(alerts: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` most severe alerts; ties to the later week, then demand, district and SKU."""
     order = [
@@ -429,6 +443,19 @@ SELECT rep_id, position, week_end_date, district, sku_id, sku_name, kind, severi
 WHERE position <= 20
 """
 
+ALERT_FEED_FILTERS_SQL = f"""
+WITH a AS (SELECT week_end_date, district, sku_id, sku_name, kind, severity FROM ({ALL_ALERTS_SQL})),
+districts AS (SELECT '' AS district_filter UNION SELECT district FROM a WHERE district IS NOT NULL),
+kinds AS (SELECT unnest(['', 'demand_spike', 'demand_drop', 'stockout_risk']) AS kind_filter)
+SELECT district_filter, kind_filter, position, week_end_date, district, sku_id, sku_name, kind, severity FROM (
+  SELECT district_filter, kind_filter, a.*,
+         CAST(row_number() OVER (PARTITION BY district_filter, kind_filter ORDER BY {_FEED_ORDER_SQL}) AS INTEGER) AS position
+  FROM districts, kinds, a
+  WHERE (district_filter = '' OR district = district_filter) AND (kind_filter = '' OR kind = kind_filter)
+)
+WHERE position <= 20
+"""
+
 WORST_ALERTS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY severity DESC, week_end_date DESC,
            CASE WHEN kind = 'stockout_risk' THEN 1 ELSE 0 END, district, sku_id, sku_name) AS INTEGER) AS position,

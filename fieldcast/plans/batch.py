@@ -1,4 +1,4 @@
-"""The weekly batch: features, training rows, model and alerts, each from the stored stage before.
+"""The weekly batch: a report on the sources, features, training rows, model and alerts, each from the stored stage before.
 
 Every stage writes its output whole into the run's folder and the next stage reads that stored
 output with its declared schema, so a failed stage stops the ones after it; a ``_COMPLETE``
@@ -19,11 +19,14 @@ from fieldcast.plans import conversion as model_plans
 from fieldcast.plans.alerts import ALL_ALERTS_SQL
 from fieldcast.plans.conversion import TRAINING_SET_SQL
 from fieldcast.plans.features import build_features, read_dimension, read_features, store_features
+from fieldcast.plans.reports import ingest_report
+from fieldcast.sources.schemas import RAW_SOURCES
 from fieldcast.sources.tables import Sources, stable
 
 
 def batch_refresh(spark: SparkSession, src: Sources, out: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the weekly batch into ``out``; returns one row per stored output with its row count."""
+    ingest_report({name: src.table(name) for name in RAW_SOURCES}).write.parquet(f"{out}/ingest_report")
     weeks = snapshot_weeks(src.inventory)
     built = build_features(
         src.inventory, src.pos, src.retailers, src.reps, src.visits, src.growers, settings, weeks=weeks
@@ -32,10 +35,9 @@ def batch_refresh(spark: SparkSession, src: Sources, out: str, settings: Setting
     features, dimension = read_features(spark, features_path), read_dimension(spark, dimension_path)
 
     training_path = f"{out}/training_set"
-    model_plans.training_set(features, src.visits, src.catalogue, settings).write.parquet(
-        training_path
-    )
-    training = spark.read.parquet(training_path)
+    labelled = model_plans.training_set(features, src.visits, src.catalogue, settings)
+    labelled.write.parquet(training_path)
+    training = spark.read.schema(labelled.schema).parquet(training_path)
 
     skus = model_plans.catalogue_skus(src.catalogue)
     split = stable(model_plans.time_split(model_plans.encode_features(training, skus), settings))
@@ -60,7 +62,7 @@ def batch_refresh(spark: SparkSession, src: Sources, out: str, settings: Setting
     stored = [
         ("features", read_features(spark, features_path)),
         ("retailer_dimension", read_dimension(spark, dimension_path)),
-        ("training_set", spark.read.parquet(training_path)),
+        ("training_set", training),
         ("conversion_metrics", spark.read.text(f"{out}/conversion/metrics")),
         ("alerts", alert_plans.read_alerts(spark, alerts_path)),
     ]

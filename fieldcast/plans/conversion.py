@@ -175,15 +175,13 @@ ROWS_PER_TRAINING_TASK = 4096
 def train_conversion(split: DataFrame, settings: Settings = DEFAULTS) -> PipelineModel:
     """Fit the boosted trees on the ``train`` rows.
 
-    Every boosting round runs over the training rows, so they are cached once, spread over
-    about one task per 4,096 rows (at most the cluster's default parallelism): enough tasks to
-    use the cores, without paying scheduling cost for tasks with nothing to do.
+    Trees sample rows by partition and place, so both come from the rows alone: about 4,096 rows of one hash
+    to a partition, sorted within it. The same rows and seed then give the same model on any cluster.
     """
-    rows = split.where(F.col("split") == "train").select("label", "features")
-    n = rows.count()
-    cores = split.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, -(-n // ROWS_PER_TRAINING_TASK)))
-    train = with_vector(rows.repartition(tasks)).persist()
+    key = [c for c in split.columns if c != "split"]
+    rows = split.where(F.col("split") == "train").select(*key)
+    tasks = max(1, -(-rows.count() // ROWS_PER_TRAINING_TASK))
+    train = with_vector(rows.repartition(tasks, *key).sortWithinPartitions(*key).select("label", "features")).persist()
     model = Pipeline(stages=[gbt(settings)]).fit(train)
     train.unpersist()
     return model

@@ -74,13 +74,12 @@ def features_from_weekly_sales(
 
 
 def week_files(df: DataFrame) -> DataFrame:
-    """Lay rows out for a write partitioned by week without another shuffle.
+    """Lay rows out for a write partitioned by week.
 
-    Each task sorts its rows by week and writes one file per week it holds; tasks come out of
-    the last exchange (sized by adaptive execution), so every file holds a task's share of a
-    week and the file count stays at tasks x weeks.
+    Rows are rebalanced by week: adaptive execution splits large weeks over several tasks and merges small
+    ones, so the number of files follows the size of the data, not tasks x weeks.
     """
-    return df.sortWithinPartitions("week_end_date")
+    return df.hint("rebalance", "week_end_date").sortWithinPartitions("week_end_date")
 
 
 def store_features(features: DataFrame, dimension: DataFrame, folder: str) -> tuple[str, str]:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from fieldcast.config import DEFAULTS, Settings
+from fieldcast.sources.tables import stable
 
 PROFILE_FEATURES = [
     "total_units", "total_revenue", "mean_weeks_stock", "mean_velocity_trend", "pct_flowering", "stockout_rate",
@@ -107,6 +108,7 @@ class IsolationForestModel:
     """Fitted trees, sample size and score cut-off; saved as a node table plus JSON settings."""
 
     def __init__(self, nodes: pd.DataFrame, sample_size: int, cutoff: float | None, features: list[str], seed: int):
+        self.fitted: DataFrame | None = None  # scores of the rows fitted on; not saved with the model
         self.nodes, self.sample_size, self.cutoff, self.features, self.seed = nodes, sample_size, cutoff, features, seed
 
     def raw_scores(self, profiles: DataFrame) -> DataFrame:
@@ -129,8 +131,9 @@ class IsolationForestModel:
 
         return profiles.mapInPandas(score, out_schema)
 
-    def score(self, profiles: DataFrame) -> DataFrame:
-        scored = self.raw_scores(profiles)
+    def score(self, profiles: DataFrame | None = None) -> DataFrame:
+        """Score and flag of each row; without ``profiles``, of the rows that the forest was fitted on."""
+        scored = self.fitted if profiles is None else self.raw_scores(profiles)
         return scored.select(*KEY, "anomaly_score", (F.col("anomaly_score") >= F.lit(self.cutoff)).alias("flagged"))
 
     def save(self, path: str) -> None:
@@ -185,7 +188,8 @@ def fit_isolation_forest(
 
     nodes = ranked.groupBy("tree").applyInPandas(grow, NODE_SCHEMA).toPandas()
     model = IsolationForestModel(nodes, sample_size, None, list(features), seed)
-    cutoff = model.raw_scores(profiles).agg(F.percentile("anomaly_score", 1.0 - settings.contamination)).first()[0]
+    model.fitted = stable(model.raw_scores(profiles).select(*KEY, "anomaly_score"))
+    cutoff = model.fitted.agg(F.percentile("anomaly_score", 1.0 - settings.contamination)).first()[0]
     model.cutoff = float(cutoff) if cutoff is not None else 1.0
     return model
 

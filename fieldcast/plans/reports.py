@@ -108,8 +108,8 @@ def dataset_summary(features: DataFrame, alerts: DataFrame, training: DataFrame)
 def revenue_per_field_day(visits: DataFrame, pos: DataFrame, retailers: DataFrame) -> DataFrame:
     """Revenue in visited tehsils on the visit day, per distinct visiting rep.
 
-    Sales are summed per tehsil and day before the join, so the hub retailer's many lines
-    collapse map-side.
+    Sales are summed per retailer and day before they meet the retailers, so a busy retailer's many
+    lines collapse map-side.
     """
     days = (
         visits.where(F.col("visit_tehsil").isNotNull() & F.col("visit_date").isNotNull())
@@ -117,10 +117,13 @@ def revenue_per_field_day(visits: DataFrame, pos: DataFrame, retailers: DataFram
         .agg(F.count_distinct("rep_id").alias("reps"))
     )
     tehsil_of = retailers.where(F.col("tehsil").isNotNull()).select("retailer_id", "tehsil")
+    by_retailer = pos.groupBy("retailer_id", F.col("transaction_date").alias("visit_date")).agg(
+        F.sum(F.col("sku_qty") * F.col("sku_price")).alias("revenue")
+    )
     sales = (
-        lookup_join(pos, tehsil_of, "retailer_id", how="inner")
-        .groupBy("tehsil", F.col("transaction_date").alias("visit_date"))
-        .agg(F.sum(F.col("sku_qty") * F.col("sku_price")).alias("revenue"))
+        lookup_join(by_retailer, tehsil_of, "retailer_id", how="inner")
+        .groupBy("tehsil", "visit_date")
+        .agg(F.sum("revenue").alias("revenue"))
     )
     return (
         days.join(sales, ["tehsil", "visit_date"], "left")

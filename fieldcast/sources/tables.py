@@ -53,6 +53,8 @@ def storage_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        if not spark.sparkContext.master.startswith("local") and warehouse.startswith(("file:", "/")):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = f"{warehouse}/fieldcast"
         spark.sparkContext.setCheckpointDir(f"{root}/checkpoints")
     elif not spark.sparkContext.getCheckpointDir():

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import dataclasses
 import math
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from fieldcast.config import DEFAULTS
 from fieldcast.plans import conversion, isolation
 
 
@@ -38,6 +40,19 @@ def test_boosted_trees_learn_and_repeat(spark, planted_split):
     assert metrics[0]["support"] + metrics[1]["support"] == 120
 
 
+def test_model_does_not_depend_on_how_rows_arrive(spark):
+    """Enough rows for several training partitions, in two layouts as clusters of two sizes would read them."""
+    rng = random.Random(11)
+    rows = [(i, int(rng.random() < 0.3 + 0.4 * (i % 2)), [float(i % 2), rng.random(), rng.random()], "train") for i in range(9000)]
+    split = spark.createDataFrame(rows, "row int, label int, features array<double>, split string")
+    settings = dataclasses.replace(DEFAULTS, gbt_trees=4)
+    found = []
+    for parts in (2, 7):
+        model = conversion.train_conversion(split.repartition(parts), settings)
+        found.append([r[0] for r in conversion.predict(model, split.limit(200)).orderBy("row").select("probability").collect()])
+    assert found[0] == pytest.approx(found[1], abs=1e-9)
+
+
 def test_auc_counts_ties_as_half(spark):
     scored = spark.createDataFrame(
         [(1, 0.8), (0, 0.8), (1, 0.6), (0, 0.2), (0, 0.6)], "label int, probability double"

@@ -14,9 +14,10 @@ from fieldcast.functions.dates import week_ending
 from fieldcast.operators.growers import dominant_crops
 from fieldcast.operators.ordering import with_positions
 from fieldcast.operators.sales import sales_velocity, stock_panel, weekly_sales
+from fieldcast.operators.territory import tehsil_list
 from fieldcast.operators.visits import days_since_visit
 from fieldcast.plans import alerts, conversion, outcomes, scoring, visit_plan
-from fieldcast.sources.schemas import CATALOGUE, INVENTORY, OUTCOME_EVENTS, POS
+from fieldcast.sources.schemas import CATALOGUE, INVENTORY, OUTCOME_EVENTS, POS, VISITS
 
 D = dt.date
 SUNDAYS = [D(2026, 1, 4) + dt.timedelta(weeks=i) for i in range(10)]
@@ -217,11 +218,41 @@ def test_lift_windows_and_labels(spark):
     assert [(r["prior_2w"], r["next_2w"]) for r in got] == [
         (None, 6), (1, 12), (3, 24), (6, 48), (12, 32), (24, None)
     ]
-    labels = spark.createDataFrame([(10, 11), (10, 12), (0, 0), (0, 1)], "prior_2w long, next_2w long").select(
-        ((F.col("next_2w") > 0) & ((F.col("next_2w") > F.col("prior_2w") * 1.10) | (F.col("prior_2w") == 0)))
-        .cast("int")
-    )
-    assert [r[0] for r in labels.collect()] == [0, 1, 0, 1]
+
+
+@pytest.mark.parametrize("units, label", [
+    ([5, 5, 1, 5, 6], 0),  # 11 after 10 is exactly a tenth more
+    ([5, 5, 1, 6, 6], 1),
+    ([0, 0, 1, 0, 0], 0),
+    ([0, 0, 1, 0, 1], 1),  # nothing before and something after
+])
+def test_labels_of_training_rows(spark, units, label):
+    rows = [dict(retailer_id="R", tehsil="H", sku_id="A", week_end_date=SUNDAYS[i], units_sold=u) for i, u in enumerate(units)]
+    visit = {"rep_id": "P", "territory_id": "T", "visit_tehsil": "H", "product_recommended": "Alpha", "visit_date": SUNDAYS[2]}
+    visits = spark.createDataFrame([visit], VISITS)
+    catalogue = spark.createDataFrame([("A", "Alpha", ["wheat"])], CATALOGUE)
+    assert [r["label"] for r in conversion.training_set(feature_rows(spark, rows), visits, catalogue).collect()] == [label]
+
+
+def test_only_whole_json_values_of_the_right_type_count(spark):
+    lists = {'["a","b"]': ["a", "b"], "[]": [], "[1,2]": None, "['a']": None, '["a"] junk': None, '["a"': None, "{}": None, None: None}
+    rows = spark.createDataFrame([(t,) for t in lists], "t string")
+    assert [r[0] for r in rows.select(tehsil_list("t")).collect()] == list(lists.values())
+    objects = {"{}": True, '{"crop":"wheat"}': True, '{"crop":"wheat"} junk': False, "{'crop':'wheat'}": False, "[]": False, None: False}
+    rows = spark.createDataFrame([(t,) for t in objects], "t string")
+    assert [r[0] is not None for r in rows.select(decode_calendar(rows.t)).collect()] == list(objects.values())
+
+
+def test_feed_filters_choose_exactly_and_empty_text_chooses_all(spark):
+    rows = [(SUNDAYS[0], "N", "A", "A", "demand_spike", 0.9), (SUNDAYS[1], "S", "B", "B", "demand_drop", 0.5), (SUNDAYS[0], None, "C", "C", "stockout_risk", 0.7)]
+    feed = alerts.alert_feed_filters(spark.createDataFrame(rows, "week_end_date date, district string, sku_id string, sku_name string, kind string, severity double"))
+    got = {(r[0], r[1]): [] for r in feed.collect()}
+    for r in feed.orderBy("position").collect():
+        got[r.district_filter, r.kind_filter].append(r.sku_id)
+    assert got == {
+        ("", ""): ["B", "A", "C"], ("N", ""): ["A"], ("S", ""): ["B"], ("", "demand_spike"): ["A"], ("", "demand_drop"): ["B"],
+        ("", "stockout_risk"): ["C"], ("N", "demand_spike"): ["A"], ("S", "demand_drop"): ["B"],
+    }
 
 
 def test_score_reasons_and_pick(spark):
