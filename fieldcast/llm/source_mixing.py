@@ -95,7 +95,8 @@ def plan_mix(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: floa
     ``sized`` has ``source``, ``size`` and ``place``. An empty table gives an empty plan; null is a source of its own.
     """
     targets = tables.stored(source_targets(sized, weights, share, most), "mix_targets")
-    return targets.withColumn("key", F.struct("source")).drop("source").join(hash_thresholds(sized, targets), "key")
+    plan = targets.withColumn("key", F.struct("source")).drop("source").join(hash_thresholds(sized, targets), "key")
+    return tables.stored(plan, "mix_plan")  # its known size lets Spark join it without moving any text
 
 
 def with_times(docs: DataFrame, plan: DataFrame) -> DataFrame:
