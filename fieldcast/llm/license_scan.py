@@ -10,6 +10,8 @@ Everything runs as Spark expressions within the row; no text is sent anywhere.
 from __future__ import annotations
 
 import json
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -142,11 +144,11 @@ def scan_licences(docs: DataFrame, text: str = "text") -> DataFrame:
 
     A null or empty text has none. Other columns stay; one called ``licences`` is replaced.
     """
-    lower = F.lower(F.col(text))
     some = F.lit(False)
     for stem in STEMS:
-        some = some | F.contains(lower, F.lit(stem))
-    staged = docs.withColumn("licences", F.when(some, detections(F.col(text))))
+        some = some | F.contains("_lower", F.lit(stem))
+    staged = docs.withColumn("_lower", F.lower(text)).withColumn("_some", some).drop("_lower")
+    staged = staged.withColumn("licences", F.when(F.col("_some"), detections(F.col(text)))).drop("_some")
     return staged.withColumn("licences", F.coalesce(outermost(F.col("licences")), F.array().cast(staged.schema["licences"].dataType)))
 
 
@@ -164,11 +166,16 @@ def scanned_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = tables.documents(spark, folder).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     words = lambda text: F.regexp_count(text, F.lit(f"[{LETTER}]+")).cast("long")
     phrase = f"(?:{'|'.join(phrase_pattern(p) for p in PHRASES)})"
-    labels = [F.when(F.col("text").rlike(phrase_pattern(p)), F.lit(label)) for p, label in PHRASES.items()]
+    labels = [F.when(F.col("places").isNotNull() & F.col("text").rlike(phrase_pattern(p)), F.lit(label)) for p, label in PHRASES.items()]
+    likely = F.lit(False)  # a text without all words of some phrase can't hold one
+    for p in PHRASES:
+        likely = likely | reduce(and_, [F.contains("_lower", F.lit(word)) for word in p.split()])
     joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
     placed = (
         scan_licences(docs)
-        .withColumn("places", F.when(F.col("text").rlike(phrase), matches(F.col("text"), phrase)))
+        .withColumn("_lower", F.lower("text"))
+        .withColumn("_likely", likely)
+        .withColumn("places", F.when(F.col("_likely") & F.col("text").rlike(phrase), matches(F.col("text"), phrase)))
         .withColumn("base", F.when(F.col("places").isNotNull(), F.array_compact(F.array(*labels))).otherwise(F.array().cast("array<string>")))
         .withColumn("n_words", words(F.col("text")))
     )
