@@ -201,6 +201,11 @@ def worst_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return alert_plans.worst_alerts(_alerts(spark, folder))
 
 
+def alert_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Every alert with its display band."""
+    return alert_plans.alert_bands(_alerts(spark, folder))
+
+
 def alert_text(spark: SparkSession, folder: str) -> DataFrame:
     """The explanation sentence of every alert."""
     return _alerts(spark, folder).select(

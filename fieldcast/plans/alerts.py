@@ -290,6 +290,12 @@ def worst_alerts(alerts: DataFrame, n: int = 5) -> DataFrame:
     )
 
 
+def alert_bands(alerts: DataFrame) -> DataFrame:
+    """Each alert's display band: ``critical`` from a severity of 0.6, otherwise ``normal``."""
+    band = F.when(F.col("severity") >= 0.6, "critical").otherwise("normal").alias("alert_band")
+    return alerts.select("week_end_date", "district", "sku_id", "sku_name", "kind", "severity", band)
+
+
 def district_profile(features: DataFrame) -> DataFrame:
     """Six weekly district features: units, revenue, mean cover, trend, flowering share, stockout rate."""
     return (

@@ -424,3 +424,10 @@ def test_page_size_is_checked(spark):
     for bad in (0, 501):
         with pytest.raises(ValueError):
             page_reps(summary, limit=bad)
+
+
+def test_alert_is_critical_from_six_tenths(spark):
+    rows = [(SUNDAYS[0], "D", "A", "A", "demand_spike", s) for s in (0.59, 0.6, 1.0)]
+    table = spark.createDataFrame(rows, "week_end_date date, district string, sku_id string, sku_name string, kind string, severity double")
+    found = {r["severity"]: r["alert_band"] for r in alerts.alert_bands(table).collect()}
+    assert found == {0.59: "normal", 0.6: "critical", 1.0: "critical"}
