@@ -8,9 +8,11 @@ documents share exactly the points that both weights cover, and the share of equ
 estimate of the weighted Jaccard similarity. Points come in order of time, so a run is left as soon as its
 next point is later than all that the document still waits for.
 
-Documents whose signatures agree on a band meet in a bucket. There each is compared with two hubs only: the
+Documents whose signatures agree on a band meet in a bucket. There each is compared with two hubs first: the
 one that meets most others over all bands, as an original does among its copies, and the one with the
 smallest number. Pairs are checked on their whole texts, and the pairs that hold are joined to classes.
+Where a bucket still holds several classes, the members outside its largest class are compared with all
+others in it, in blocks of texts. So every two documents that meet are compared, or in one class already.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ from fieldcast.llm.words import U64, find_words, mix, shingles, slices, text_byt
 SIMILARITY = 0.8
 BANDS, ROWS = 20, 5
 MEMBERS_A_TASK_GROUP = 256
+BLOCK_BYTES = 1_000_000
 
 
 def bag_minhash(doc: np.ndarray, item: np.ndarray, weight: np.ndarray, n_docs: int, places: int) -> np.ndarray:
@@ -78,7 +81,8 @@ def signature_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         some = np.bincount(doc, minlength=n) > 0
         offsets = np.concatenate([[0], np.cumsum(some * BANDS)]).astype(np.int32)
         lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(bands[some].ravel().view(np.int64)))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("digest"), lists], ["doc_id", "digest", "bands"])
+        own = [batch.column(c) for c in ("doc_id", "digest", "length")]
+        yield pa.RecordBatch.from_arrays([*own, lists], ["doc_id", "digest", "length", "bands"])
 
 
 def overlap(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
@@ -105,21 +109,101 @@ def checked_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([pa.array([k[c] for k in kept], pa.int64()) for c in (0, 1)], ["a", "b"])
 
 
-def candidate_pairs(nodes: DataFrame) -> DataFrame:
-    """``hub`` and ``node`` of every comparison to make. ``nodes`` has ``node`` and ``bands``.
+class Block:
+    """Multisets that others are compared with all at once, by lists of who holds an item and how often."""
 
-    Buckets are summed up before rows move, and joined back, which Spark can split for busy buckets.
+    def __init__(self, components: list[int], bags: list[tuple[np.ndarray, np.ndarray]]):
+        items, weights = (np.concatenate([bag[c] for bag in bags]) for c in (0, 1))
+        holders = np.repeat(np.arange(len(bags)), [len(bag[0]) for bag in bags])
+        order = np.argsort(items, kind="stable")
+        self.holders, self.weights = holders[order], weights[order]
+        self.items, self.first, self.held = np.unique(items[order], return_index=True, return_counts=True)
+        self.components = np.array(components)
+        self.totals = np.array([bag[1].sum() for bag in bags])
+
+    def similar(self, items: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The components of those as similar to a multiset as asked."""
+        _, at, own = np.intersect1d(self.items, items, assume_unique=True, return_indices=True)
+        held = self.held[at]
+        entries = np.repeat(self.first[at] - np.cumsum(held) + held, held) + np.arange(held.sum())
+        least = np.minimum(self.weights[entries], np.repeat(weights[own], held))
+        shared = np.bincount(self.holders[entries], least, minlength=len(self.totals))
+        return np.unique(self.components[shared / np.maximum(self.totals + weights.sum() - shared, 1) >= SIMILARITY])
+
+
+def linked_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of components that a link joins. In each part of a block the block's own texts come before the others."""
+    key, block, components, bags, links = None, None, [], [], set()
+    for batch in slices(batches):
+        doc, item, weight = text_shingles(batch.column("text"))
+        ends = np.searchsorted(doc, np.arange(batch.num_rows + 1))
+        rows = zip(*(batch.column(c).to_pylist() for c in ("home", "block", "part", "other", "component")))
+        found = []
+        for i, (*place, other, component) in enumerate(rows):
+            if place != key:
+                key, block, components, bags, links = place, None, [], [], set()
+            bag = item[ends[i] : ends[i + 1]], weight[ends[i] : ends[i + 1]]
+            if not other:
+                components.append(component)
+                bags.append(bag)
+                continue
+            block = block or Block(components, bags)
+            new = {(c, component) for c in block.similar(*bag).tolist() if c != component} - links
+            links |= new
+            found += new
+        yield pa.RecordBatch.from_arrays([pa.array([k[c] for k in found], pa.int64()) for c in (0, 1)], ["a", "b"])
+
+
+def shared_buckets(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Who meets in buckets (``bucket``, ``node``, ``n`` members), and each bucket's hubs ``top`` and ``least``.
+
+    ``nodes`` has ``node`` and ``bands``. Buckets are summed up before rows move, and joined back, which
+    Spark can split for busy buckets.
     """
     members = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = tables.stored(members.join(shared, "bucket"), "bucket_members")
     central = members.groupBy("node").agg(F.sum("n").alias("met"))
     ranked = members.join(central, "node").select("bucket", "node", F.struct("met", (-F.col("node")).alias("k")).alias("rank"))
-    hubs = ranked.groupBy("bucket").agg(F.max("rank").alias("top"), F.min("node").alias("least"))
-    hubs = hubs.select("bucket", F.explode(F.array_distinct(F.array(-F.col("top.k"), "least"))).alias("hub"))
-    pairs = members.select("bucket", "node").join(hubs, "bucket").where("node != hub")
-    once = pairs.select("hub", "node").distinct()
-    return tables.stored(once, "candidate_pairs")
+    hubs = ranked.groupBy("bucket").agg(F.max("rank").alias("rank"), F.min("node").alias("least"))
+    return members, tables.stored(hubs.select("bucket", "rank", (-F.col("rank.k")).alias("top"), "least"), "bucket_hubs")
+
+
+def hub_pairs(members: DataFrame, hubs: DataFrame) -> DataFrame:
+    """``hub`` and ``node`` of every comparison with a hub."""
+    each = hubs.select("bucket", F.explode(F.array_distinct(F.array("top", "least"))).alias("hub"))
+    pairs = members.select("bucket", "node").join(each, "bucket").where("node != hub")
+    return tables.stored(pairs.select("hub", "node").distinct(), "candidate_pairs")
+
+
+def block_members(members: DataFrame, hubs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Comparisons that are left where a bucket holds several classes: ``home``, ``block``, ``part``, ``other``, ``node``, ``component``.
+
+    ``classes`` has ``node``, ``component`` and ``length``. Members outside a bucket's largest class form blocks of
+    about a megabyte of text with those that share their most central hub; ``other`` rows are what a block is
+    compared with, dealt over parts that each get the whole block.
+    """
+    met = members.where("n > 2").join(hubs, "bucket").where("node != top and node != least").join(classes, "node")
+    sizes = met.groupBy("bucket", "component").agg(F.count("*").alias("size"))
+    mixed = sizes.groupBy("bucket").agg(F.max(F.struct("size", "component")).alias("main"), F.count("*").alias("classes"))
+    mixed = mixed.where("classes > 1").select("bucket", F.col("main.component").alias("main"))
+    met = tables.stored(met.join(mixed, "bucket"), "mixed_buckets")
+
+    outside = met.where("component != main")
+    own = outside.groupBy("node", "component", "length").agg((-F.max("rank")["k"]).alias("home"))
+    blocks = own.groupBy("home").agg(F.ceil(F.sum("length") / BLOCK_BYTES).alias("blocks"))
+    block = F.pmod(F.xxhash64("node"), F.greatest("blocks", F.lit(1))).alias("block")
+    own = tables.stored(own.join(blocks, "home").select("home", block, "node", "component"), "block_texts")
+    reach = outside.select("bucket", "node").join(own.select("node", "home", "block"), "node").select("bucket", "home", "block").distinct()
+    others = met.select("bucket", "node", "component").join(reach, "bucket").select("home", "block", "node", "component").distinct()
+    others = tables.stored(others, "block_others")
+
+    parts = others.groupBy("home", "block").agg(F.ceil(F.count("*") / MEMBERS_A_TASK_GROUP).alias("parts"))
+    part = F.pmod(F.xxhash64("node", F.lit(1)), F.col("parts")).alias("part")
+    columns = ["home", "block", "part", "other", "node", "component"]
+    everywhere = own.join(parts, ["home", "block"]).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    dealt = others.join(parts, ["home", "block"]).withColumn("part", part)
+    return everywhere.withColumn("other", F.lit(False)).select(columns).union(dealt.withColumn("other", F.lit(True)).select(columns))
 
 
 def text_digest() -> Column:
@@ -135,24 +219,34 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     without words stay alone. One row comes back for each row; of rows that repeat an id and its text, all
     are ``first`` or none. A null id is larger than any other, so ``class_id`` is null only if no id of the class is known.
     """
-    texts = docs.select("doc_id", text_digest().alias("digest"), F.coalesce("text", F.lit("")).alias("text"))
-    signed = tables.stored(texts.mapInArrow(signature_bands, "doc_id long, digest binary, bands array<long>"), "signatures")
-    groups = signed.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
+    text = F.coalesce("text", F.lit(""))
+    texts = docs.select("doc_id", text_digest().alias("digest"), F.octet_length(text).cast("long").alias("length"), text.alias("text"))
+    signed = tables.stored(texts.mapInArrow(signature_bands, "doc_id long, digest binary, length long, bands array<long>"), "signatures")
+    groups = signed.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("length").alias("length"), F.first("bands").alias("bands"))
     nodes = tables.stored(groups.withColumn("node", F.monotonically_increasing_id()), "distinct_texts")
-    pairs = candidate_pairs(nodes.select("node", "bands"))
 
+    def with_texts(needed: DataFrame) -> DataFrame:
+        involved = nodes.join(needed.select("node").distinct(), "node").select("node", F.col("digest").alias("own"), F.col("doc_id").alias("id"))
+        found = texts.join(involved, (F.col("digest") == F.col("own")) & F.col("doc_id").eqNullSafe(F.col("id")))
+        return needed.join(tables.stored(found.select("node", "text"), "compared_texts"), "node")
+
+    members, hubs = shared_buckets(nodes.select("node", "bands"))
+    pairs = hub_pairs(members, hubs)
     sizes = pairs.groupBy("hub").agg(F.ceil(F.count("*") / MEMBERS_A_TASK_GROUP).cast("int").alias("parts"))
     spread = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int").alias("part")
-    members = pairs.join(sizes, "hub").select("hub", spread, "node")
     heads = sizes.select("hub", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("hub").alias("node"))
-    needed = members.union(heads)
-    involved = nodes.join(needed.select("node").distinct(), "node").select("node", F.col("digest").alias("own"), F.col("doc_id").alias("id"))
-    found = texts.join(involved, (F.col("digest") == F.col("own")) & F.col("doc_id").eqNullSafe(F.col("id")))
-    wanted = tables.stored(found.select("node", "text"), "compared_texts")
-    compared = needed.join(wanted, "node").repartition("hub", "part").sortWithinPartitions("hub", "part", F.col("node") != F.col("hub"))
+    needed = pairs.join(sizes, "hub").select("hub", spread, "node").union(heads)
+    compared = with_texts(needed).repartition("hub", "part").sortWithinPartitions("hub", "part", F.col("node") != F.col("hub"))
     links = tables.stored(compared.select("hub", "part", "node", "text").mapInArrow(checked_pairs, "a long, b long"), "similar_pairs")
-
-    joined = nodes.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    near = nodes.join(connected_components(links), "node", "left")
+    classes = tables.stored(near.select("node", F.coalesce("component", "node").alias("component"), "length"), "first_classes")
+
+    place = ["home", "block", "part", "other"]
+    compared = with_texts(block_members(members, hubs, classes)).repartition(*place[:3]).sortWithinPartitions(*place)
+    links = tables.stored(compared.select(*place, "component", "text").mapInArrow(linked_components, "a long, b long"), "similar_classes")
+    merged = connected_components(links).select(F.col("node").alias("component"), F.col("component").alias("whole"))
+    joined = nodes.join(classes.select("node", "component"), "node").join(merged, "component", "left")
+    joined = joined.select("digest", "doc_id", F.coalesce("whole", "component").alias("component"))
     top = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "digest")).alias("top")
     named = joined.select("digest", "component").join(joined.groupBy("component").agg(top), "component").select("digest", "top")
     own = F.col("doc_id").eqNullSafe(F.col("top.doc_id")) & (F.col("digest") == F.col("top.digest"))
