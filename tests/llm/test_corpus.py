@@ -175,3 +175,25 @@ def test_empty_tables(spark, empty, query):
 def test_search_in_an_empty_table(spark):
     none = spark.createDataFrame([], "vec_id long, vector array<long>")
     assert top_k(none, none).collect() == []
+
+
+def test_links_that_no_hub_shows(spark):
+    # Invented variants of one text: few are close to the same one, many to some other.
+    rng = random.Random(11)
+    texts = [prose(rng, "aa", 120)]
+    for _ in range(250):
+        words = list(rng.choice(texts[-40:]))
+        for at in rng.sample(range(len(words)), rng.choice([2, 3, 4, 5])):
+            words[at] = f"x{rng.randrange(10**6)}"
+        texts.append(words)
+    bags = [bag(" ".join(t)) for t in texts]
+    top = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if (bags[a] & bags[b]).total() >= 0.8 * (bags[a] | bags[b]).total():
+                low, high = sorted((top[a], top[b]))
+                top = [low if t == high else t for t in top]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert 5 < len(set(top)) < 200
+    assert found == dict(enumerate(top))
