@@ -66,8 +66,10 @@ class Settings:
     no_velocity_cover: float = 99.0  # weeks of stock shown when nothing sold recently
     low_stock_weeks: float = 2.0
     velocity_weeks: int = 4
+    calendar_velocity: bool = False  # count weeks without sales as 0 instead of skipping them
     # Visits
     never_visited_days: int = 999
+    carry_recency: bool = False  # count days from the latest visit of any week, not of this week only
     # Crop signal defaults for tehsils without growers
     default_stage_urgency: float = OTHER_STAGE_URGENCY
     default_crop: str = "wheat"

@@ -9,11 +9,13 @@ features once for every report.
 from __future__ import annotations
 
 import hashlib
+from dataclasses import replace
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldcast.config import DEFAULTS
 from fieldcast.operators import growers as grower_ops
 from fieldcast.operators import sales as sales_ops
 from fieldcast.operators import territory as territory_ops
@@ -21,6 +23,7 @@ from fieldcast.operators import visits as visit_ops
 from fieldcast.operators.lookup import snapshot_weeks
 from fieldcast.plans import alerts as alert_plans
 from fieldcast.plans import conversion as model_plans
+from fieldcast.plans import field_results as result_plans
 from fieldcast.plans import isolation as forest_plans
 from fieldcast.plans import outcomes as outcome_plans
 from fieldcast.plans import reports as report_plans
@@ -368,6 +371,25 @@ def localised_pitch(spark: SparkSession, folder: str) -> DataFrame:
     return plan_plans.localised_pitch(_plan(spark, folder), sources(spark, folder).pitch_templates)
 
 
+def offline_day_pack(spark: SparkSession, folder: str) -> DataFrame:
+    """A day plan for every request, stored as one JSON document each and read back without the reasons' texts."""
+    snapped = plan_plans.snap_to_week(sources(spark, folder).plan_requests, weeks(spark, folder))
+    packs = plan_plans.day_packs(snapped, _plan(spark, folder), features(spark, folder))
+    path = f"{fresh_folder(spark, 'day_packs')}/packs"
+    packs.write.json(path)
+    short = F.transform("visits", lambda v: v.dropFields("summary", "action", "reasons"))
+    return spark.read.schema(packs.schema).json(path).withColumn("visits", short)
+
+
+def score_option_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores and ranks when velocity counts calendar weeks and visit recency carries forward, beside the default ones."""
+    src, cal = sources(spark, folder), weeks(spark, folder)
+    rules = replace(DEFAULTS, calendar_velocity=True, carry_recency=True)
+    other = build_features(src.inventory, src.pos, src.retailers, src.reps, src.visits, src.growers, rules, weeks=cal)
+    corrected = score_plans.with_score(score_plans.retailer_week_signals(other, src.catalogue, rules))
+    return result_plans.score_option_effects(score_plans.with_score(signals(spark, folder)), corrected)
+
+
 # ---- outcomes ------------------------------------------------------------------------------
 
 
@@ -608,6 +630,27 @@ def coverage_efficiency(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def campaign_response(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly response to each campaign: online funnel, messages to growers, sales of the promoted product."""
+    src = sources(spark, folder)
+    return result_plans.campaign_response(src.funnel, src.messages, src.catalogue, src.pos)
+
+
+def recommendation_uptake(spark: SparkSession, folder: str) -> DataFrame:
+    """Per rep and week, recommended retailers that were visited and that ordered the recommended SKU."""
+    ranked = score_plans.rank_retailers(score_plans.with_score(signals(spark, folder)))
+    return result_plans.recommendation_uptake(ranked, _log(spark, folder))
+
+
+def regional_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Per district and week: alerts, coverage of high-priority retailers, revenue per field day, and orders."""
+    src = sources(spark, folder)
+    return result_plans.regional_scorecard(
+        _alerts(spark, folder), score_plans.priority_score(signals(spark, folder)), src.retailers, src.visits, src.pos,
+        _log(spark, folder), weeks(spark, folder),
+    )
+
+
 def batch_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The weekly batch of this folder's tables.
 

@@ -54,6 +54,9 @@ def stock_panel(inventory: DataFrame, velocity: DataFrame, settings: Settings =
     Identical snapshot rows are counted map-side and travel as one row with a copy count, so a
     series padded with many copies never lands whole in one task; the copies are restored at the
     end (see ``with_copies``).
+
+    With ``settings.calendar_velocity``, the velocity is the mean over the last four calendar weeks, or over
+    the weeks since the first sale when fewer, and weeks without sales count as 0.
     """
     distinct = inventory.groupBy(*inventory.columns).agg(F.count(F.lit(1)).alias("_copies"))
     snaps = distinct.select(
@@ -76,12 +79,19 @@ def stock_panel(inventory: DataFrame, velocity: DataFrame, settings: Settings =
     # One ordering column shared by every window, so the four windows need a single sort.
     same_week = Window.partitionBy(*SERIES).orderBy("_day").rangeBetween(0, 0)
     earlier_weeks = Window.partitionBy(*SERIES).orderBy("_day").rangeBetween(Window.unboundedPreceding, -1)
+    velocity_4w = F.max("_velocity").over(same_week)
+    if settings.calendar_velocity:
+        last_weeks = Window.partitionBy(*SERIES).orderBy("_day").rangeBetween(-7 * (settings.velocity_weeks - 1), 0)
+        so_far = Window.partitionBy(*SERIES).orderBy("_day").rangeBetween(Window.unboundedPreceding, 0)
+        first_sale = F.min(F.when(~F.col("_snapshot"), F.col("_day"))).over(so_far)
+        age = F.floor((F.col("_day") - first_sale) / 7) + 1
+        velocity_4w = F.sum("_units").over(last_weeks) / F.least(F.lit(settings.velocity_weeks), age)
     panel = (
         snaps.unionByName(sales)
         .withColumn("_day", F.unix_date("week_end_date"))
         .withColumn("units_sold", F.coalesce(F.max("_units").over(same_week), F.lit(0)))
         .withColumn("revenue", F.coalesce(F.max("_revenue").over(same_week), F.lit(0.0)))
-        .withColumn("velocity_4w", F.coalesce(F.max("_velocity").over(same_week), F.lit(0.0)))
+        .withColumn("velocity_4w", F.coalesce(velocity_4w, F.lit(0.0)))
         .withColumn(
             "units_sold_lag1",
             F.last(F.when(F.col("_snapshot"), F.col("units_sold")), ignorenulls=True).over(earlier_weeks),

@@ -16,7 +16,7 @@ from fieldcast.operators.growers import CROP_STAGE_MIX_SQL, crop_stage_mix
 from fieldcast.operators.lookup import lookup_join, snapshot_weeks
 from fieldcast.operators.sales import STOCK_PANEL_SQL, sales_velocity, stock_panel, weekly_sales
 from fieldcast.operators.territory import RETAILER_DIMENSION_SQL, retailer_dimension
-from fieldcast.operators.visits import WEEKLY_VISITS_SQL, weekly_visits
+from fieldcast.operators.visits import WEEKLY_VISITS_SQL, days_since_visit, weekly_visits
 from fieldcast.sources.schemas import FEATURE_COLUMNS, FEATURES, RETAILER_DIMENSION
 
 
@@ -54,6 +54,9 @@ def features_from_weekly_sales(
     with_visits = lookup_join(
         with_geo, weekly_visits(visits), ["tehsil", "week_end_date"]
     )
+    if settings.carry_recency:
+        recency = days_since_visit(visits, retailers.select("tehsil"), weeks, settings).drop("last_visit_date")
+        with_visits = lookup_join(with_visits.drop("days_since_last_visit"), recency, ["tehsil", "week_end_date"])
     with_crops = lookup_join(
         with_visits, crop_stage_mix(growers, weeks), ["tehsil", "week_end_date"]
     )
