@@ -30,9 +30,10 @@ from fieldcast.plans import reports as report_plans
 from fieldcast.plans import scoring as score_plans
 from fieldcast.plans import visit_plan as plan_plans
 from fieldcast.plans.batch import batch_refresh as run_batch
+from fieldcast.plans.batch import load_run, newest_run, run_summary
 from fieldcast.plans.features import build_features, read_dimension, read_features, store_features
 from fieldcast.sources.schemas import RAW_SOURCES
-from fieldcast.sources.tables import Sources, fresh_folder, stable
+from fieldcast.sources.tables import Sources, fresh_folder, stable, storage_root
 
 _SHARED: dict[tuple, object] = {}
 
@@ -651,11 +652,19 @@ def regional_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _runs(folder: str) -> str:
+    return f"weekly_batch/{hashlib.sha1(folder.rstrip('/').encode()).hexdigest()[:16]}"
+
+
+def load_last_run(spark: SparkSession, folder: str) -> DataFrame:
+    """A summary of the newest complete weekly batch of this folder's tables, loaded from storage alone."""
+    return run_summary(spark, load_run(spark, newest_run(spark, f"{storage_root(spark)}/{_runs(folder)}")))
+
+
 def batch_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The weekly batch of this folder's tables.
 
     Every run writes a new, time-named run folder under ``weekly_batch/<tables>``; the newest
     complete run is the current one, so a rerun replaces the outputs without deleting anything.
     """
-    tables = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:16]
-    return run_batch(spark, Sources(spark, folder), fresh_folder(spark, f"weekly_batch/{tables}"))
+    return run_batch(spark, Sources(spark, folder), fresh_folder(spark, _runs(folder)))
