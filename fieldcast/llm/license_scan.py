@@ -1,8 +1,7 @@
 """Finding licences in texts with ordered signature rules.
 
 A rule is a regular expression with a label, a keyword without which it can't match, and its place in the
-order. A text is searched only with the rules whose keyword it holds, and only if it holds one of a few
-stems at all. Where detections overlap, one that lies within another of an earlier rule is dropped, so
+order. A text is searched only with the rules whose keyword it holds. Where detections overlap, one that lies within another of an earlier rule is dropped, so
 "licensed under the Apache License, Version 2.0" is one grant and not also a mention of its name.
 Everything runs as Spark expressions within the row; no text is sent anywhere.
 """
@@ -22,7 +21,6 @@ from fieldcast.llm.spans import matches
 LETTER = r"0-9A-Za-z\x{80}-\x{10FFFF}"  # characters of words
 GAP = f"[^{LETTER}]+"
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
-STEMS = ("licen", "copyright", "rights reserved", "spdx", "creativecommons", "public domain", "cc by", "cc-by", "permission is hereby", "redistribution and use")
 
 # Licences: label, keyword, the name as a pattern, and the address of the text or an empty string.
 LICENCES = [
@@ -145,8 +143,8 @@ def scan_licences(docs: DataFrame, text: str = "text") -> DataFrame:
     A null or empty text has none. Other columns stay; one called ``licences`` is replaced.
     """
     some = F.lit(False)
-    for stem in STEMS:
-        some = some | F.contains("_lower", F.lit(stem))
+    for keyword in sorted({r["keyword"] for r in signature_rules()}):
+        some = some | F.contains("_lower", F.lit(keyword))
     staged = docs.withColumn("_lower", F.lower(text)).withColumn("_some", some).drop("_lower")
     staged = staged.withColumn("licences", F.when(F.col("_some"), detections(F.col(text)))).drop("_some")
     return staged.withColumn("licences", F.coalesce(outermost(F.col("licences")), F.array().cast(staged.schema["licences"].dataType)))

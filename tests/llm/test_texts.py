@@ -82,6 +82,11 @@ def test_licence_phrases(spark, folder):
     ("SPDX-License-Identifier: MPL-2.0", ["mpl-2.0"]),
     ("See https://www.gnu.org/licenses/gpl-3.0 and the MIT License", ["gpl-3.0", "mit"]),
     ("This is permitted by the committee", []),
+    ("Proprietary and confidential", ["proprietary"]),
+    ("Creative Commons Attribution 4.0", ["cc-by"]),
+    ("CC0 1.0", ["cc0-1.0"]),
+    ("https://mozilla.org/MPL/2.0/", ["mpl-2.0"]),
+    ("This software is provided 'as-is', without any express or implied warranty.", ["zlib"]),
 ])
 def test_outer_detection_wins(spark, text, labels):
     row = license_scan.scan_licences(spark.createDataFrame([(text,)], "text string")).first()
