@@ -1,7 +1,7 @@
 """Finding licences in texts with ordered signature rules.
 
-A rule is a regular expression with a label, a keyword without which it can't match, and its place in the
-order. A text is searched only with the rules whose keyword it holds. Where detections overlap, one that lies within another of an earlier rule is dropped, so
+A rule is a regular expression with a label, words without which it can't match, and its place in the
+order. A text is searched only with the rules whose words it holds all, wherever they stand. Where detections overlap, one that lies within another of an earlier rule is dropped, so
 "licensed under the Apache License, Version 2.0" is one grant and not also a mention of its name.
 Everything runs as Spark expressions within the row; no text is sent anywhere.
 """
@@ -22,19 +22,19 @@ LETTER = r"0-9A-Za-z\x{80}-\x{10FFFF}"  # characters of words
 GAP = f"[^{LETTER}]+"
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# Licences: label, keyword, the name as a pattern, and the address of the text or an empty string.
+# Licences: label, words that every match of the name holds, the name as a pattern, and the address of the text or an empty string.
 LICENCES = [
     ("apache-2.0", "apache", r"apache\s+(?:software\s+)?licen[sc]e(?:,?\s+version)?\s+2(?:\.0)?", "apache.org/licenses/license-2.0"),
     ("apache-1.1", "apache", r"apache\s+(?:software\s+)?licen[sc]e,?\s+(?:version\s+)?1\.1", "apache.org/licenses/license-1.1"),
     ("apache", "apache", r"apache\s+(?:software\s+)?licen[sc]e", "apache.org/licenses"),
-    ("mit", "mit", r"(?:mit|expat)\s+licen[sc]e", "opensource.org/licenses/mit"),
+    ("mit", "", r"(?:mit|expat)\s+licen[sc]e", "opensource.org/licenses/mit"),
     ("bsd-2-clause", "bsd", r"(?:2-clause|simplified|freebsd)\s+bsd\s+licen[sc]e", "opensource.org/licenses/bsd-2-clause"),
     ("bsd-3-clause", "bsd", r"(?:3-clause|new|modified|revised)\s+bsd\s+licen[sc]e", "opensource.org/licenses/bsd-3-clause"),
     ("bsd", "bsd", r"bsd(?:-style)?\s+licen[sc]e", "opensource.org/licenses/bsd"),
     ("agpl-3.0", "affero", r"(?:gnu\s+)?affero\s+general\s+public\s+licen[sc]e", "gnu.org/licenses/agpl"),
     ("lgpl-2.1", "lesser", r"(?:gnu\s+)?lesser\s+general\s+public\s+licen[sc]e,?\s+(?:version\s+)?2\.1", "gnu.org/licenses/lgpl-2.1"),
     ("lgpl-3.0", "lesser", r"(?:gnu\s+)?lesser\s+general\s+public\s+licen[sc]e,?\s+(?:version\s+)?3", "gnu.org/licenses/lgpl-3.0"),
-    ("lgpl", "lesser", r"(?:gnu\s+)?(?:lesser|library)\s+general\s+public\s+licen[sc]e", "gnu.org/licenses/lgpl"),
+    ("lgpl", "general public", r"(?:gnu\s+)?(?:lesser|library)\s+general\s+public\s+licen[sc]e", "gnu.org/licenses/lgpl"),
     ("gpl-2.0", "general public", r"(?:gnu\s+)?general\s+public\s+licen[sc]e,?\s+(?:version\s+|v)?2", "gnu.org/licenses/gpl-2.0"),
     ("gpl-3.0", "general public", r"(?:gnu\s+)?general\s+public\s+licen[sc]e,?\s+(?:version\s+|v)?3", "gnu.org/licenses/gpl-3.0"),
     ("gpl", "general public", r"gnu\s+general\s+public\s+licen[sc]e", "gnu.org/licenses/gpl"),
@@ -50,72 +50,81 @@ LICENCES = [
     ("artistic-2.0", "artistic", r"artistic\s+licen[sc]e", "opensource.org/licenses/artistic"),
     ("bsl-1.0", "boost", r"boost\s+software\s+licen[sc]e", "boost.org/license_1_0"),
     ("python-2.0", "python", r"python\s+software\s+foundation\s+licen[sc]e", "docs.python.org/license"),
-    ("unlicense", "unlicense", r"the\s+unlicense", "unlicense.org"),
+    ("unlicense", "licen unlicense", r"the\s+unlicense", "unlicense.org"),
     ("wtfpl", "what the fuck", r"do\s+what\s+the\s+fuck\s+you\s+want\s+to\s+public\s+licen[sc]e", "wtfpl.net"),
     ("ofl-1.1", "open font", r"(?:sil\s+)?open\s+font\s+licen[sc]e", "scripts.sil.org/ofl"),
     ("odbl-1.0", "open database", r"open\s+database\s+licen[sc]e", "opendatacommons.org/licenses/odbl"),
     ("ms-pl", "microsoft public", r"microsoft\s+public\s+licen[sc]e", "opensource.org/licenses/ms-pl"),
     ("cc0-1.0", "cc0", r"(?:creative\s+commons\s+)?cc0(?:\s+1\.0)?(?:\s+universal)?", "creativecommons.org/publicdomain/zero"),
-    ("cc-by-nc-nd", "nc", r"(?:cc|creative\s+commons)[\s-]+by-nc-nd(?:\s+[1-4]\.[05])?", "creativecommons.org/licenses/by-nc-nd"),
-    ("cc-by-nc-sa", "nc", r"(?:cc|creative\s+commons)[\s-]+by-nc-sa(?:\s+[1-4]\.[05])?", "creativecommons.org/licenses/by-nc-sa"),
-    ("cc-by-nc", "nc", r"(?:cc|creative\s+commons)[\s-]+by-nc(?:\s+[1-4]\.[05])?", "creativecommons.org/licenses/by-nc"),
-    ("cc-by-nd", "nd", r"(?:cc|creative\s+commons)[\s-]+by-nd(?:\s+[1-4]\.[05])?", "creativecommons.org/licenses/by-nd"),
-    ("cc-by-sa", "sa", r"(?:cc|creative\s+commons)[\s-]+by-sa(?:\s+[1-4]\.[05])?", "creativecommons.org/licenses/by-sa"),
-    ("cc-by", "by", r"(?:cc|creative\s+commons)[\s-]+by(?:\s+[1-4]\.[05])?(?!-)", "creativecommons.org/licenses/by/"),
-    ("cc-by-sa", "sharealike", r"creative\s+commons\s+attribution[\s-]+sharealike", ""),
-    ("cc-by-nc", "noncommercial", r"creative\s+commons\s+attribution[\s-]+noncommercial", ""),
-    ("cc-by", "attribution", r"creative\s+commons\s+attribution", ""),
+    ("cc-by-nc-nd", "by-nc-nd", r"(?:cc|creative\s+commons)[\s-]+by-nc-nd(?:\s+[1-4]\.[05])?", "creativecommons.org/licenses/by-nc-nd"),
+    ("cc-by-nc-sa", "by-nc-sa", r"(?:cc|creative\s+commons)[\s-]+by-nc-sa(?:\s+[1-4]\.[05])?", "creativecommons.org/licenses/by-nc-sa"),
+    ("cc-by-nc", "by-nc", r"(?:cc|creative\s+commons)[\s-]+by-nc(?:\s+[1-4]\.[05])?", "creativecommons.org/licenses/by-nc"),
+    ("cc-by-nd", "by-nd", r"(?:cc|creative\s+commons)[\s-]+by-nd(?:\s+[1-4]\.[05])?", "creativecommons.org/licenses/by-nd"),
+    ("cc-by-sa", "by-sa", r"(?:cc|creative\s+commons)[\s-]+by-sa(?:\s+[1-4]\.[05])?", "creativecommons.org/licenses/by-sa"),
+    ("cc-by", "cc by", r"cc[\s-]+by(?:\s+[1-4]\.[05])?(?!-)", "creativecommons.org/licenses/by/"),
+    ("cc-by", "creative commons by", r"creative\s+commons[\s-]+by(?:\s+[1-4]\.[05])?(?!-)", ""),
+    ("cc-by-sa", "creative commons attribution sharealike", r"creative\s+commons\s+attribution[\s-]+sharealike", ""),
+    ("cc-by-nc", "creative commons attribution noncommercial", r"creative\s+commons\s+attribution[\s-]+noncommercial", ""),
+    ("cc-by", "creative commons attribution", r"creative\s+commons\s+attribution", ""),
 ]
 
-# Sentences that only one family of licences has: label, keyword, pattern.
+# Sentences that only one family of licences has: label, words that every match holds, pattern.
 SENTENCES = [
     ("mit", "permission is hereby granted", r"permission\s+is\s+hereby\s+granted,?\s+free\s+of\s+charge,?\s+to\s+any\s+person\s+obtaining\s+a\s+copy"),
-    ("isc", "permission to use", r"permission\s+to\s+use,\s+copy,\s+modify,\s+and(?:/or)?\s+distribute\s+this\s+software\s+for\s+any\s+purpose"),
+    ("isc", "permission use, copy, modify, distribute software purpose", r"permission\s+to\s+use,\s+copy,\s+modify,\s+and(?:/or)?\s+distribute\s+this\s+software\s+for\s+any\s+purpose"),
     ("bsd", "redistribution and use", r"redistribution\s+and\s+use\s+in\s+source\s+and\s+binary\s+forms"),
-    ("bsd-3-clause", "endorse or promote", r"neither\s+the\s+name\s+of\s+.{1,200}?\s+may\s+be\s+used\s+to\s+endorse\s+or\s+promote\s+products"),
-    ("gpl", "free software foundation", r"under\s+the\s+terms\s+of\s+the\s+gnu\s+general\s+public\s+licen[sc]e\s+as\s+published\s+by\s+the\s+free\s+software\s+foundation"),
-    ("zlib", "as-is", r"this\s+software\s+is\s+provided\s+'as-is',\s+without\s+any\s+express\s+or\s+implied\s+warranty"),
+    ("bsd-3-clause", "endorse promote products neither", r"neither\s+the\s+name\s+of\s+.{1,200}?\s+may\s+be\s+used\s+to\s+endorse\s+or\s+promote\s+products"),
+    ("gpl", "licen gnu general public free software foundation", r"under\s+the\s+terms\s+of\s+the\s+gnu\s+general\s+public\s+licen[sc]e\s+as\s+published\s+by\s+the\s+free\s+software\s+foundation"),
+    ("zlib", "'as-is', warranty", r"this\s+software\s+is\s+provided\s+'as-is',\s+without\s+any\s+express\s+or\s+implied\s+warranty"),
     ("bsl-1.0", "permission is hereby granted", r"permission\s+is\s+hereby\s+granted,\s+free\s+of\s+charge,\s+to\s+any\s+person\s+or\s+organization"),
-    ("unlicense", "public domain", r"free\s+and\s+unencumbered\s+software\s+released\s+into\s+the\s+public\s+domain"),
-    ("public-domain", "public domain", r"(?:is|are|released|placed|dedicated)\s+(?:in|into|to)\s+the\s+public\s+domain"),
-    ("proprietary", "confidential", r"proprietary\s+and\s+confidential|confidential\s+and\s+proprietary"),
-    ("proprietary", "prior written", r"may\s+not\s+be\s+(?:reproduced|copied|distributed).{0,200}?without\s+(?:the\s+)?(?:express\s+|prior\s+)*written\s+(?:permission|consent)"),
+    ("unlicense", "domain public unencumbered", r"free\s+and\s+unencumbered\s+software\s+released\s+into\s+the\s+public\s+domain"),
+    ("public-domain", "domain public", r"(?:is|are|released|placed|dedicated)\s+(?:in|into|to)\s+the\s+public\s+domain"),
+    ("proprietary", "confidential proprietary", r"proprietary\s+and\s+confidential|confidential\s+and\s+proprietary"),
+    ("proprietary", "written without may not be", r"may\s+not\s+be\s+(?:reproduced|copied|distributed).{0,200}?without\s+(?:the\s+)?(?:express\s+|prior\s+)*written\s+(?:permission|consent)"),
     ("copyright", "copyright", r"copyright\s+(?:\(c\)|©)?\s*(?:19|20)[0-9]{2}"),
 ]
 
-# Ways to state a licence, surest first: its certainty, and the pattern with the name or address in it.
+# Ways to state a licence, surest first: its certainty, words that every match holds, and the pattern with the name or address in it.
 STATED = [
-    (1.0, "spdx", r"spdx-license-identifier:\s*{label}(?:-only|-or-later)?"),
-    (0.95, "under", r"(?:licen[sc]ed|released|distributed|available|published|provided|covered)\s+under\s+(?:the\s+)?(?:terms\s+of\s+)?(?:the\s+|an?\s+)?{name}"),
-    (0.9, "", r"(?:see|read|subject\s+to|terms\s+of|according\s+to|governed\s+by)\s+(?:the\s+)?{name}"),
-    (0.85, "", r"https?://(?:www\.)?{address}"),
-    (0.8, "copy", r"copy\s+of\s+(?:the\s+)?{name}"),
-    (0.6, "", "{name}"),
+    (1.0, "licen spdx {label}", r"spdx-license-identifier:\s*{label}(?:-only|-or-later)?"),
+    (0.95, "{words} under", r"(?:licen[sc]ed|released|distributed|available|published|provided|covered)\s+under\s+(?:the\s+)?(?:terms\s+of\s+)?(?:the\s+|an?\s+)?{name}"),
+    (0.9, "{words}", r"(?:see|read|subject\s+to|terms\s+of|according\s+to|governed\s+by)\s+(?:the\s+)?{name}"),
+    (0.85, "http {address}", r"https?://(?:www\.)?{address}"),
+    (0.8, "{words} copy", r"copy\s+of\s+(?:the\s+)?{name}"),
+    (0.6, "{words}", "{name}"),
 ]
 
 
 def signature_rules() -> list[dict]:
     """All rules in their order: every way to state a licence for every licence, and the sentences."""
     quoted = lambda s: s.replace(".", r"\.")
-    rules = [{"label": label, "keyword": keyword, "also": "", "pattern": pattern, "certainty": 0.9} for label, keyword, pattern in SENTENCES]
-    for certainty, also, way in STATED:
-        for label, keyword, name, address in LICENCES:
+    rules = [{"label": label, "words": words.split(), "pattern": pattern, "certainty": 0.9} for label, words, pattern in SENTENCES]
+    for certainty, held, way in STATED:
+        for label, words, name, address in LICENCES:
             if "{address}" in way and not address:
                 continue
             pattern = way.format(label=quoted(label), name=name, address=quoted(address))
-            by = label if "{label}" in way else address if "{address}" in way else keyword
-            rules.append({"label": label, "keyword": by, "also": also, "pattern": pattern, "certainty": certainty})
+            words = f"licen {words}" if "licen[sc]e" in name else words
+            held_words = held.format(label=label, words=words, address=address).split()
+            rules.append({"label": label, "words": held_words, "pattern": pattern, "certainty": certainty})
     return [r | {"place": i, "pattern": f"(?is)(?<![{LETTER}]){r['pattern']}(?![{LETTER}])"} for i, r in enumerate(rules)]
 
 
-RULE = "array<struct<label:string,keyword:string,also:string,pattern:string,certainty:double,place:int>>"
+RULE = "array<struct<label:string,words:array<string>,pattern:string,certainty:double,place:int>>"
+
+
+def likely_rules(text: Column) -> Column:
+    """The rules whose words ``text`` holds all; no other rule can match."""
+    rules = signature_rules()
+    every = F.array(*[F.lit(word) for word in sorted({word for r in rules for word in r["words"]})])
+    listed = F.from_json(F.lit(json.dumps(rules)), RULE)
+    # Arrays of one element, so that the lower-case text and its words are made once and not for every rule.
+    held = F.transform(F.array(F.lower(text)), lambda lower: F.filter(every, lambda word: F.contains(lower, word)))
+    return F.flatten(F.transform(held, lambda held: F.filter(listed, lambda r: F.forall(r["words"], lambda word: F.array_contains(held, word)))))
 
 
 def detections(text: Column) -> Column:
     """Licences stated in ``text``: array of (label, start, end, certainty, place), by start; places count code points."""
-    rules = F.from_json(F.lit(json.dumps(signature_rules())), RULE)
-    lower = F.lower(text)
-    likely = F.filter(rules, lambda r: F.contains(lower, r["keyword"]) & F.contains(lower, r["also"]))
 
     def found(r: Column) -> Column:
         return F.transform(
@@ -123,7 +132,7 @@ def detections(text: Column) -> Column:
             lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), r["place"].alias("place"), r["label"].alias("label"), r["certainty"].alias("certainty")),
         )
 
-    return F.array_sort(F.flatten(F.transform(likely, found)))
+    return F.array_sort(F.flatten(F.transform(likely_rules(text), found)))
 
 
 def outermost(found: Column) -> Column:
@@ -143,8 +152,8 @@ def scan_licences(docs: DataFrame, text: str = "text") -> DataFrame:
     A null or empty text has none. Other columns stay; one called ``licences`` is replaced.
     """
     some = F.lit(False)
-    for keyword in sorted({r["keyword"] for r in signature_rules()}):
-        some = some | F.contains("_lower", F.lit(keyword))
+    for word in sorted({r["words"][0] for r in signature_rules()}):  # without any rule's first word, no rule can match
+        some = some | F.contains("_lower", F.lit(word))
     staged = docs.withColumn("_lower", F.lower(text)).withColumn("_some", some).drop("_lower")
     staged = staged.withColumn("licences", F.when(F.col("_some"), detections(F.col(text)))).drop("_some")
     return staged.withColumn("licences", F.coalesce(outermost(F.col("licences")), F.array().cast(staged.schema["licences"].dataType)))

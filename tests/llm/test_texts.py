@@ -87,6 +87,11 @@ def test_licence_phrases(spark, folder):
     ("CC0 1.0", ["cc0-1.0"]),
     ("https://mozilla.org/MPL/2.0/", ["mpl-2.0"]),
     ("This software is provided 'as-is', without any express or implied warranty.", ["zlib"]),
+    ("GNU General\nPublic License version 2", ["gpl-2.0"]),
+    ("Permission is hereby\ngranted, free of charge, to any person obtaining a copy", ["mit"]),
+    ("It may not be copied without written permission", ["proprietary"]),
+    ("GNU Library General Public License", ["lgpl"]),
+    ("Expat License", ["mit"]),
 ])
 def test_outer_detection_wins(spark, text, labels):
     row = license_scan.scan_licences(spark.createDataFrame([(text,)], "text string")).first()
