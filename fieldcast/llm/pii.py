@@ -1,7 +1,8 @@
 """Finding and hiding personal data with patterns, checksums and the words nearby.
 
 Patterns propose spans, checks confirm them (the Luhn sum of card numbers, the remainder modulo 97 of bank
-accounts, ranges and digit counts of the others), and words just before a span raise or lower its score.
+accounts, ranges and digit counts of the others). Words near a span raise its score; words between it and the
+match before it lower the score, as those belong to this span alone.
 Everything runs as Spark expressions within the row.
 """
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from fieldcast.llm import tables
 from fieldcast.llm.spans import matches
 
-NEAR, ENOUGH = 60, 0.5  # code points before a span that count as near; the least score of a span
+NEAR, ENOUGH = 60, 0.5  # code points on each side of a span that count as near; the least score of a span
 
 
 class Kind(NamedTuple):
@@ -90,8 +91,11 @@ def spans_of(kind: Kind, rank: int, text: Column) -> Column:
     """The confirmed spans of one kind."""
 
     def span(m: Column) -> Column:
-        near = F.lower(F.right(m["before"], F.lit(NEAR)))
-        score = kind.score + F.when(near.rlike(kind.helps), 0.3).otherwise(0.0) - F.when(near.rlike(kind.harms), 0.3).otherwise(0.0)
+        first = F.greatest(m["start"] - NEAR, F.lit(0))
+        before, after = F.substr(text, first + 1, m["start"] - first), F.substr(text, m["end"] + 1, F.lit(NEAR))
+        helped = F.lower(F.concat_ws("\n", before, after)).rlike(kind.helps)
+        harmed = F.lower(F.right(m["before"], F.lit(NEAR))).rlike(kind.harms)
+        score = kind.score + F.when(helped, 0.3).otherwise(0.0) - F.when(harmed, 0.3).otherwise(0.0)
         return F.struct(
             m["start"].alias("start"), F.lit(rank).alias("rank"), m["end"].alias("end"), F.lit(kind.name).alias("kind"),
             F.round(F.least(F.lit(1.0), score), 2).alias("score"),

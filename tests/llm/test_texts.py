@@ -124,6 +124,19 @@ def test_accounts_need_their_check_sum_and_other_numbers_their_words(spark):
     assert [[s.kind for s in r.spans] for r in rows] == [["iban"], [], ["ssn"], []]
 
 
+@pytest.mark.parametrize("text, found", [
+    ("SSNs: 123-45-6789, 234-56-7890, 345-67-8901", 3),
+    ("123-45-6789 (SSN)", 1),
+    ("SSN 123-45-6789 is part of the order", 1),
+    ("parts 123-45-6789, 234-56-7890", 0),
+    ("123-45-6789" + " " * 60 + "SSN", 0),
+])
+def test_words_on_both_sides_of_a_number_count(spark, text, found):
+    # The numbers are made up for the test.
+    row = pii.find_personal_data(spark.createDataFrame([(text,)], "text string")).first()
+    assert [s.kind for s in row.spans] == ["ssn"] * found
+
+
 def test_hidden_text_holds_no_data(spark):
     docs = pii.find_personal_data(spark.createDataFrame([("é a@b.co, +49 (30) 1234-5678!",), (None,)], "text string"))
     hidden = docs.select(pii.hide_spans(docs.text, docs.spans).alias("t")).collect()
