@@ -18,6 +18,41 @@ from fieldcast.llm.spans import matches
 
 NEAR, ENOUGH = 60, 0.5  # code points on each side of a span that count as near; the least score of a span
 
+# Characters of a bank account, without spaces, and the countries whose accounts have that many.
+ACCOUNT_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FK|FO|GL|NL|SD",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM|SO|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "AO|CV|GW|LY|MZ|PT|ST",
+    26: "DZ|IR|IS|TR",
+    27: "BI|CF|CG|CM|DJ|FR|GA|GQ|GR|IT|KM|MC|MG|MR|SM|TD",
+    28: "AL|AZ|BF|BJ|BY|CI|CY|DO|GT|HN|HU|LB|MA|ML|NE|NI|PL|SN|TG",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE",
+    31: "MT|SC",
+    32: "LC",
+    33: "RU",
+}
+
+
+def account_pattern() -> str:
+    """Accounts in groups of four, with or without spaces: of the country's length, so that a word after one isn't taken
+    for its last group, or else of any length."""
+
+    def groups(length: int) -> str:
+        whole, rest = divmod(length - 4, 4)
+        return rf"(?:\x20?[A-Z0-9]{{4}}){{{whole}}}" + (rf"\x20?[A-Z0-9]{{{rest}}}" if rest else "")
+
+    known = "|".join(f"(?:{countries})[0-9]{{2}}{groups(length)}" for length, countries in ACCOUNT_LENGTHS.items())
+    other = r"[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?"
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{known}|{other})(?![A-Za-z0-9])"
+
 
 class Kind(NamedTuple):
     """``sign``: a text without it has no match. ``score``: without helpful words; ``certain`` kinds need none."""
@@ -38,7 +73,7 @@ KINDS = [
     Kind("ip", ".", r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", 0.7, True, "ip|address|host|server|client", "version|release|section"),
     Kind("card", "", r"[0-9](?:[\x20-]?[0-9]){11,}+", 0.8, True, "card|visa|master|credit|pay", "order|invoice|isbn"),
     Kind("phone", "+", r"\+[0-9][\x20().0-9-]+[0-9]", 0.8, True, "phone|tel|call|mobile|fax", "score|degrees"),
-    Kind("iban", "", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", 0.9, False, "iban|account|bank", "sample"),
+    Kind("iban", "", account_pattern(), 0.9, False, "iban|account|bank", "sample"),
     Kind("ssn", "-", r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])", 0.3, False, "ssn|social security|tax id", "part|order"),
 ]
 

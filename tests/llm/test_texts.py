@@ -137,6 +137,20 @@ def test_words_on_both_sides_of_a_number_count(spark, text, found):
     assert [s.kind for s in row.spans] == ["ssn"] * found
 
 
+@pytest.mark.parametrize("text, hidden", [
+    ("BE68 5390 0754 7034 BIC GKCCBEBB", "[IBAN] BIC GKCCBEBB"),
+    ("ES91 2100 0418 4502 0005 1332 BIC CAIXESBB", "[IBAN] BIC CAIXESBB"),
+    ("AT61 1904 3002 3457 3201 EUR 50", "[IBAN] EUR 50"),
+    ("BE68539007547034 IBAN DE89 3704 0044 0532 0130 00", "[IBAN] IBAN [IBAN]"),
+    ("BE68 5390 0754 7034 AT61 1904 3002 3457 3201", "[IBAN] [IBAN]"),
+])
+def test_accounts_end_before_the_next_word(spark, text, hidden):
+    # Sample accounts from public documentation, put into sentences made up for the test.
+    docs = pii.find_personal_data(spark.createDataFrame([(text,)], "text string"))
+    spans = pii.F.filter("spans", lambda s: s["kind"] == "iban")
+    assert docs.select(pii.hide_spans(docs.text, spans)).first()[0] == hidden
+
+
 def test_hidden_text_holds_no_data(spark):
     docs = pii.find_personal_data(spark.createDataFrame([("é a@b.co, +49 (30) 1234-5678!",), (None,)], "text string"))
     hidden = docs.select(pii.hide_spans(docs.text, docs.spans).alias("t")).collect()
