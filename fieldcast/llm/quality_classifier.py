@@ -8,6 +8,7 @@ neither has learned from, and a last small model weighs the two calibrated views
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from fieldcast.llm import tables
 from fieldcast.llm.linear import fit_logistic, logits, sigmoid
-from fieldcast.llm.words import U64, find_words, mix, shingles, slices, text_bytes
+from fieldcast.llm.words import find_words, shingles, slices, text_bytes
 
 LABELLED, UNLABELLED = 4000, 4000  # documents that the classifiers learn from, of each kind
 ROUNDS, GIVEN, SURE = 4, 200, 0.98  # pseudo-labels of each class handed over in a round, at this certainty or above
@@ -48,6 +49,11 @@ def text_view(texts: pa.Array) -> np.ndarray:
     return np.column_stack([np.log1p(count), length, *rates, *map(np.sqrt, rates)])
 
 
+def bucket(name: str | None) -> int:
+    """The bucket of a source or language, by a hash of its whole name; null isn't the empty name."""
+    return int.from_bytes(blake2b(b"" if name is None else b"=" + name.encode(), digest_size=8).digest(), "little") % BUCKETS
+
+
 def metadata_view(batch: pa.RecordBatch) -> np.ndarray:
     """Source, language and length of each page, without its text; nulls are values of their own."""
     chars = batch.column("n_chars").to_numpy(zero_copy_only=False).astype(float)
@@ -56,7 +62,7 @@ def metadata_view(batch: pa.RecordBatch) -> np.ndarray:
     kinds = []
     for name in ("source", "lang"):
         values = batch.column(name).dictionary_encode(null_encoding="encode")
-        seen = [mix(np.array([1 + int.from_bytes((v or "").encode()[-8:], "little") + (v is None)], U64))[0] % U64(BUCKETS) for v in values.dictionary.to_pylist()]
+        seen = [bucket(v) for v in values.dictionary.to_pylist()]
         kinds.append(np.eye(BUCKETS)[np.array(seen, int)[values.indices.to_numpy()]])
     return np.column_stack([log, log**2 / 10, known, *kinds])
 

@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fieldcast.llm import language_id, near_duplicates, quality_classifier, source_mixing, toxicity
@@ -131,6 +132,13 @@ def test_quality_of_unlabelled_documents(spark, folder):
     assert np.mean([rows[i].kept == (i % 5 != 0) for i in range(300, 400)]) > 0.95
 
 
+def test_sources_with_the_same_end_of_name_differ():
+    assert len({quality_classifier.bucket(name) for name in ("news_en_2023", "spam_en_2023", None)}) == 3
+    batch = pa.RecordBatch.from_pydict({"n_chars": [5, 5], "source": ["news_en_2023", "spam_en_2023"], "lang": ["en", "en"]})
+    first, second = quality_classifier.metadata_view(batch)
+    assert (first != second).any()
+
+
 def test_mix_meets_targets_and_repeats(spark, folder):
     mixed = source_mixing.mixed_documents(spark, folder)
     rows = mixed.collect()
