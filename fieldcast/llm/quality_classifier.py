@@ -1,7 +1,7 @@
 """Document quality by co-training: one classifier reads the text, another the page's metadata.
 
-Both start from the labelled documents. In each round, each classifier labels the unlabelled documents that it
-is surest about, and the other one learns from them. At the end each is calibrated on labelled documents that
+Both start from the labelled documents. In each round, each classifier scores all unlabelled documents and labels
+those that it is surest about, and the other one learns from them. At the end each is calibrated on labelled documents that
 neither has learned from, and a last small model weighs the two calibrated views.
 """
 
@@ -21,7 +21,7 @@ from fieldcast.llm import tables
 from fieldcast.llm.linear import fit_logistic, logits, sigmoid
 from fieldcast.llm.words import find_words, shingles, slices, text_bytes
 
-LABELLED, UNLABELLED = 4000, 4000  # documents that the classifiers learn from, of each kind
+LABELLED = 4000  # labelled documents that the classifiers learn from
 ROUNDS, GIVEN, SURE = 4, 200, 0.98  # pseudo-labels of each class handed over in a round, at this certainty or above
 BUCKETS = 32  # for each of source and language
 
@@ -84,52 +84,104 @@ class Model(NamedTuple):
         return np.column_stack([logits(r, c) for r, c in zip(raw, self.calibration)])
 
 
-def co_train(views: list[np.ndarray], y: np.ndarray) -> Model:
-    """Fits both views. ``y`` is 1 for good, 0 for bad and -1 for unlabelled rows; every fourth labelled row calibrates."""
-    scale = [(x.mean(axis=0), x.std(axis=0) + 1e-6) for x in views]
-    x = [(v - m) / s for v, (m, s) in zip(views, scale)]
-    labelled = np.flatnonzero(y >= 0)
-    aside, own = labelled[::4], np.setdiff1d(labelled, labelled[::4])
-    taught = [dict(zip(own, y[own])) for _ in views]  # row: label, for each view's learner
-    for _ in range(ROUNDS + 1):
-        weights = [fit_logistic(x[k][list(t)], np.array(list(t.values()), float)) for k, t in enumerate(taught)]
-        for k, other in ((0, 1), (1, 0)):
-            free = np.array([i for i in np.flatnonzero(y < 0) if i not in taught[other]], int)
-            p = sigmoid(logits(x[k][free], weights[k]))
-            for label, certainty in ((1, p), (0, 1 - p)):
-                surest = np.argsort(-certainty, kind="stable")[:GIVEN]
-                taught[other].update((i, label) for i in free[surest[certainty[surest] >= SURE]])
-    raw = [np.clip(logits(x[k], w), -15, 15)[:, None] for k, w in enumerate(weights)]
-    calibration = [fit_logistic(r[aside], y[aside].astype(float), 0.1) for r in raw]
-    both = np.column_stack([logits(r, c) for r, c in zip(raw, calibration)])
-    return Model(scale, weights, calibration, fit_logistic(both[labelled], y[labelled].astype(float), 0.1))
+N_CONTENT = text_view(pa.array([""])).shape[1]
+METADATA = ["doc_id", "lang", "source", "n_chars"]
 
 
-VIEWS = ["doc_id", "text", "lang", "source", "n_chars"]
+def both_views(batch: pa.RecordBatch) -> list[np.ndarray]:
+    """Both views of pages that have the figures of their text in ``content``."""
+    return [batch.column("content").flatten().to_numpy(zero_copy_only=False).reshape(-1, N_CONTENT), metadata_view(batch)]
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED, unlabelled: int = UNLABELLED) -> Model:
-    """Learns from at most ``labelled`` labelled documents and about ``unlabelled`` others, the same on every run.
-
-    Only their figures reach this process, never texts. Without labels, every document scores 0.5.
-    """
-    known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled)
-    taken = docs.select(VIEWS).join(chosen, "doc_id")
-    total = docs.count()
-    others = docs.select(VIEWS).where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(max(total, 1))) < unlabelled)
-    others = others.join(known.select("doc_id"), "doc_id", "left_anti").withColumn("quality", F.lit(-1))
+def pages_with_figures(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every document with the figures of its text instead of the text, a number of its own, and its label or null."""
 
     def figures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            rows = np.hstack([text_view(batch.column("text")), metadata_view(batch)])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("quality"), pa.array(list(rows), pa.list_(pa.float64()))], ["doc_id", "quality", "figures"])
-
-    rows = taken.unionByName(others).mapInArrow(figures, "doc_id long, quality int, figures array<double>").toArrow().sort_by("doc_id")
-    n_text = text_view(pa.array([""])).shape[1]
-    table = np.array(rows.column("figures").to_pylist() or np.zeros((1, n_text + 3 + 2 * BUCKETS)))
-    y = rows.column("quality").to_numpy().astype(int) if rows.num_rows else np.array([-1])
-    return co_train([table[:, :n_text], table[:, n_text:]], y)
+            content = pa.array(list(text_view(batch.column("text"))), pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in METADATA), content], [*METADATA, "content"])
+
+    pages = docs.select("text", *METADATA).mapInArrow(figures, "doc_id long, lang string, source string, n_chars long, content array<double>")
+    return tables.stored(pages.join(labels, "doc_id", "left").withColumn("row", F.monotonically_increasing_id()), "quality_figures")
+
+
+def spread(pages: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Mean and standard deviation of each view's figures over all pages."""
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0.0
+        for batch in batches:
+            x = np.hstack([np.ones((batch.num_rows, 1)), *both_views(batch)])
+            total = total + np.concatenate([x.sum(axis=0), (x**2).sum(axis=0)])
+        if np.ndim(total):
+            yield pa.RecordBatch.from_arrays([pa.array([total.tolist()], pa.list_(pa.float64()))], ["sums"])
+
+    parts = [r.sums for r in pages.mapInArrow(sums, "sums array<double>").collect()]  # a short row for each task
+    n_figures = N_CONTENT + 3 + 2 * BUCKETS
+    total, squares = np.sum(parts or np.zeros((1, 2 * n_figures + 2)), axis=0).reshape(2, -1)
+    mean = total[1:] / max(total[0], 1)
+    deviation = np.sqrt(np.maximum(squares[1:] / max(total[0], 1) - mean**2, 0)) + 1e-6
+    deviation[N_CONTENT:] = np.maximum(deviation[N_CONTENT:], 0.01)  # else a rare source would outweigh all others
+    mean, deviation = mean.round(9), deviation.round(9)  # the same however the pages are split
+    return [(mean[:N_CONTENT], deviation[:N_CONTENT]), (mean[N_CONTENT:], deviation[N_CONTENT:])]
+
+
+def surest(pages: DataFrame, view: int, label: int, scale: tuple[np.ndarray, np.ndarray], weights: np.ndarray, taught: list[int]) -> pa.RecordBatch:
+    """The unlabelled pages, of all that aren't ``taught`` yet, that a view is surest to have this label."""
+
+    def sure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            certainty = logits((both_views(batch)[view] - scale[0]) / scale[1], weights).round(6) * (1 if label else -1)
+            free = (sigmoid(certainty) >= SURE) & ~np.isin(batch.column("row").to_numpy(), taught)
+            if free.sum() > GIVEN:
+                free &= certainty >= np.partition(certainty[free], -GIVEN)[-GIVEN]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(certainty)], [*batch.schema.names, "certainty"]).filter(pa.array(free))
+
+    schema = StructType([*pages.schema, StructField("certainty", DoubleType())])
+    best = pages.mapInArrow(sure, schema).orderBy(F.desc("certainty"), "doc_id", "row").limit(GIVEN).drop("certainty")
+    return as_batch(best)
+
+
+def as_batch(few: DataFrame) -> pa.RecordBatch:
+    """A bounded number of pages in this process."""
+    kinds = {"content": pa.list_(pa.float64()), "lang": pa.string(), "source": pa.string(), "quality": pa.int32()}
+    schema = pa.schema([(name, kinds.get(name, pa.int64())) for name in few.columns])
+    return pa.RecordBatch.from_pylist([r.asDict() for r in few.collect()], schema)
+
+
+def co_train(pages: DataFrame, chosen: pa.RecordBatch) -> Model:
+    """Fits both views on the ``chosen`` labelled pages, of which every fourth calibrates, and on what they teach each other."""
+    scale = spread(pages)
+    standard = lambda batch: [(x - m) / s for x, (m, s) in zip(both_views(batch), scale)]
+    x, y = standard(chosen), chosen.column("quality").to_numpy(zero_copy_only=False).astype(float)
+    aside = np.arange(len(y)) % 4 == 0
+    unlabelled = pages.where("quality is null")
+    learned = [(v[~aside], y[~aside]) for v in x]  # figures and labels for each view's learner
+    taught: list[list[int]] = [[], []]
+    weights = [fit_logistic(*known) for known in learned]
+    for _ in range(ROUNDS):
+        for view, other in ((0, 1), (1, 0)):
+            for label in (1, 0):
+                given = surest(unlabelled, view, label, scale[view], weights[view], taught[other])
+                taught[other] += given.column("row").to_pylist()
+                figures, labels = learned[other]
+                learned[other] = np.vstack([figures, standard(given)[other]]), np.append(labels, np.full(given.num_rows, float(label)))
+        weights = [fit_logistic(*known) for known in learned]
+    raw = [np.clip(logits(v, w), -15, 15)[:, None] for v, w in zip(x, weights)]
+    calibration = [fit_logistic(r[aside], y[aside], 0.1) for r in raw]
+    both = np.column_stack([logits(r, c) for r, c in zip(raw, calibration)])
+    return Model(scale, weights, calibration, fit_logistic(both, y, 0.1))
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED) -> Model:
+    """Learns from at most ``labelled`` labelled documents and the surest of all others, the same on every run.
+
+    Only figures of these reach this process, never texts. Without labels, every document scores 0.5.
+    """
+    known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    pages = pages_with_figures(docs, known)
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled).select("doc_id")
+    return co_train(pages, as_batch(pages.join(chosen, "doc_id", "left_semi").orderBy("doc_id", "row")))
 
 
 def score_quality(docs: DataFrame, model: Model) -> DataFrame:

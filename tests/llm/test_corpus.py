@@ -132,6 +132,21 @@ def test_quality_of_unlabelled_documents(spark, folder):
     assert np.mean([rows[i].kept == (i % 5 != 0) for i in range(300, 400)]) > 0.95
 
 
+def test_rare_pages_of_a_large_table_take_part(spark):
+    # Made-up pages: of 12,000 without a label, only three are surely junk.
+    rng = random.Random(8)
+    good, junk = " ".join(prose(rng, "aa", 30)), " ".join(f"{w.upper()}$$$" for w in prose(rng, "aa", 30))
+    rows = [(i, junk if i in (77, 5005, 11_011) or i >= 12_000 and i % 2 else good, "aa", "s", 1) for i in range(12_200)]
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(12_000, 12_200)], "doc_id long, quality int")
+    pages = quality_classifier.pages_with_figures(spark.createDataFrame(rows, SCHEMA), labels)
+    scale = quality_classifier.spread(pages)
+    known = quality_classifier.as_batch(pages.where("quality is not null"))
+    x = (quality_classifier.both_views(known)[0] - scale[0][0]) / scale[0][1]
+    weights = quality_classifier.fit_logistic(x, np.array(known.column("quality").to_pylist(), float))
+    found = quality_classifier.surest(pages.where("quality is null"), 0, 0, scale[0], weights, [])
+    assert found.column("doc_id").to_pylist() == [77, 5005, 11_011]
+
+
 def test_sources_with_the_same_end_of_name_differ():
     assert len({quality_classifier.bucket(name) for name in ("news_en_2023", "spam_en_2023", None)}) == 3
     batch = pa.RecordBatch.from_pydict({"n_chars": [5, 5], "source": ["news_en_2023", "spam_en_2023"], "lang": ["en", "en"]})
