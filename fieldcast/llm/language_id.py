@@ -2,7 +2,7 @@
 
 A language's profile lists its most frequent n-grams in their order. A document's own list is compared with
 each: the distance sums how far every n-gram is out of place, and the nearest language wins. N-grams are one
-to three bytes of lower-case text, with word edges.
+to three characters of lower-case text, with word edges.
 """
 
 from __future__ import annotations
@@ -16,25 +16,25 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldcast.llm import tables
-from fieldcast.llm.words import slices, text_bytes
+from fieldcast.llm.words import U64, mix, slices, text_bytes
 
 LONGEST, LISTED = 3, 300
 SAMPLE = 2000  # documents of a language that its profile is learned from, on average
 UNKNOWN = "und"
 
-LETTERS = np.zeros(256, np.uint8)
-LETTERS[128:] = np.arange(128, 256)
+LETTERS = np.zeros(128, np.uint32)  # of ASCII; every other character counts as a letter
 LETTERS[97:123] = np.arange(97, 123)
 
 
 def ngram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct n-grams of each text: text, n-gram (26 bits) and count, sorted by text and n-gram.
+    """The distinct n-grams of each text: text, n-gram (its length and a hash, 26 bits) and count, sorted by text and n-gram.
 
     Whatever isn't a letter is an edge, which only the ends of an n-gram may hold.
     """
     data, starts = text_bytes(pc.utf8_lower(texts.fill_null("")))
-    data = LETTERS[data].astype(np.int64)
-    doc = np.repeat(np.arange(len(texts)), np.diff(starts))
+    doc = np.repeat(np.arange(len(texts)), np.diff(starts))[data & 0xC0 != 0x80]  # one for each character, not byte
+    data = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
+    data = np.where(data < 128, LETTERS[np.minimum(data, 127)], data).astype(U64)
     keys = []
     for n in range(1, LONGEST + 1):
         parts = [data[k : len(data) - n + 1 + k] for k in range(n)]
@@ -44,7 +44,8 @@ def ngram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             fits &= part > 0
         if n == 2:
             fits &= (parts[0] > 0) | (parts[1] > 0)
-        gram = sum(part << (8 * k) for k, part in enumerate(parts)) | n << 24
+        run = sum((part << U64(21 * k) for k, part in enumerate(parts)), U64(0))
+        gram = (mix(run) >> U64(40)).astype(np.int64) | n << 24
         keys.append((doc[: len(parts[0])] << 26 | gram)[fits])
     keys = np.concatenate(keys)
     keys.sort()

@@ -127,6 +127,18 @@ def test_languages_of_held_out_documents(spark, folder, corpus):
     assert {(rows[i].lang_pred, rows[i].score) for i in (461, 462, 463)} == {("und", 0.0)}
 
 
+def test_languages_with_the_same_characters_in_another_order(spark):
+    # Two made-up languages; the characters differ in their last byte only.
+    rng, rows = random.Random(6), []
+    for i in range(80):
+        lang, signs = [("aa", "一丁七"), ("bb", "一七丁")][i % 2]
+        words = [(signs * 3)[at : at + rng.randint(3, 6)] for at in rng.choices(range(3), k=60)]
+        rows.append((i, " ".join(words), lang))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language_id.identify_languages(docs, language_id.learn_profiles(docs.where("doc_id < 40"))).collect()
+    assert all(r.lang_pred == rows[r.doc_id][2] for r in found)
+
+
 def test_quality_of_unlabelled_documents(spark, folder):
     rows = {r.doc_id: r for r in quality_classifier.document_quality(spark, folder).collect()}
     assert np.mean([rows[i].kept == (i % 5 != 0) for i in range(300, 400)]) > 0.95
