@@ -2,13 +2,12 @@
 
 Every job reads the tables it needs with declared schemas and returns a DataFrame. Within one
 session, the feature table, the snapshot calendar and the fitted conversion model are built
-once per folder and shared by the jobs that need them, the way a weekly batch materialises
-features once for every report.
+once for the tables as they are and shared by the jobs that need them, the way a weekly batch
+materialises features once for every report. When a table's files change, they are built anew.
 """
 
 from __future__ import annotations
 
-import hashlib
 from dataclasses import replace
 
 from pyspark.ml import PipelineModel
@@ -21,6 +20,7 @@ from fieldcast.operators import sales as sales_ops
 from fieldcast.operators import territory as territory_ops
 from fieldcast.operators import visits as visit_ops
 from fieldcast.operators.lookup import snapshot_weeks
+from fieldcast.operators.sales import with_copies
 from fieldcast.plans import alerts as alert_plans
 from fieldcast.plans import conversion as model_plans
 from fieldcast.plans import field_results as result_plans
@@ -32,22 +32,35 @@ from fieldcast.plans import visit_plan as plan_plans
 from fieldcast.plans.batch import batch_refresh as run_batch
 from fieldcast.plans.batch import load_run, newest_run, run_summary
 from fieldcast.plans.features import build_features, read_dimension, read_features, store_features
+from fieldcast.plans.refresh import FeatureStore, merge_arrivals
 from fieldcast.sources.schemas import RAW_SOURCES
-from fieldcast.sources.tables import Sources, fresh_folder, stable, storage_root
+from fieldcast.sources.tables import Sources, fresh_folder, stable, storage_root, tables_version
 
-_SHARED: dict[tuple, object] = {}
+_SHARED: dict[tuple, tuple[str, object]] = {}
+_BUILDING: dict[tuple, str] = {}  # versions that what is being built rests on; parts built for it share them
 
 
 def _shared(spark: SparkSession, folder: str, what: str, build):
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"), what)
-    if key not in _SHARED:
-        _SHARED[key] = build()
-    return _SHARED[key]
+    """What ``build`` returned for the tables of ``folder`` as their files are now; the result for older files is dropped."""
+    place = (spark.sparkContext.applicationId, folder.rstrip("/"))
+    version = _BUILDING.get(place) or tables_version(spark, folder)
+    known = _SHARED.get((*place, what))
+    if known and known[0] == version:
+        return known[1]
+    outermost = place not in _BUILDING
+    _BUILDING[place] = version
+    try:
+        built = build()
+    finally:
+        if outermost:
+            del _BUILDING[place]
+    _SHARED[*place, what] = version, built
+    return built
 
 
 def sources(spark: SparkSession, folder: str) -> Sources:
     """The tables of ``folder``, read lazily with declared schemas."""
-    return _shared(spark, folder, "sources", lambda: Sources(spark, folder))
+    return Sources(spark, folder)
 
 
 def weeks(spark: SparkSession, folder: str) -> list:
@@ -62,7 +75,7 @@ def dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stored_features(spark: SparkSession, folder: str) -> tuple[str, str]:
-    """Build the feature table once per session and folder, stored by week with the dimension."""
+    """Build the feature table once for the tables as they are, stored by week with the dimension beside it."""
 
     def build():
         src = sources(spark, folder)
@@ -139,10 +152,7 @@ def crop_stage_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def retailer_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """The retailer dimension, stored next to the feature table and read back."""
-    built = dimension(spark, folder)
-    path = f"{fresh_folder(spark, 'retailer_dimension')}/retailer_dimension"
-    built.write.parquet(path)
-    return read_dimension(spark, path)
+    return read_dimension(spark, stored_features(spark, folder)[1])
 
 
 def territory_tehsils(spark: SparkSession, folder: str) -> DataFrame:
@@ -386,7 +396,7 @@ def score_option_effects(spark: SparkSession, folder: str) -> DataFrame:
     """Scores and ranks when velocity counts calendar weeks and visit recency carries forward, beside the default ones."""
     src, cal = sources(spark, folder), weeks(spark, folder)
     rules = replace(DEFAULTS, calendar_velocity=True, carry_recency=True)
-    other = build_features(src.inventory, src.pos, src.retailers, src.reps, src.visits, src.growers, rules, weeks=cal)
+    other = with_copies(build_features(src.inventory, src.pos, src.retailers, src.reps, src.visits, src.growers, rules, weeks=cal))
     corrected = score_plans.with_score(score_plans.retailer_week_signals(other, src.catalogue, rules))
     return result_plans.score_option_effects(score_plans.with_score(signals(spark, folder)), corrected)
 
@@ -652,19 +662,31 @@ def regional_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _runs(folder: str) -> str:
-    return f"weekly_batch/{hashlib.sha1(folder.rstrip('/').encode()).hexdigest()[:16]}"
+BATCH_RUNS = "weekly_batch"  # under the storage folder
 
 
-def load_last_run(spark: SparkSession, folder: str) -> DataFrame:
-    """A summary of the newest complete weekly batch of this folder's tables, loaded from storage alone."""
-    return run_summary(spark, load_run(spark, newest_run(spark, f"{storage_root(spark)}/{_runs(folder)}")))
+def load_last_run(spark: SparkSession) -> DataFrame:
+    """A summary of the newest complete weekly batch in the session's storage folder, loaded without its source tables."""
+    return run_summary(spark, load_run(spark, newest_run(spark, f"{storage_root(spark)}/{BATCH_RUNS}")))
 
 
 def batch_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The weekly batch of this folder's tables.
 
-    Every run writes a new, time-named run folder under ``weekly_batch/<tables>``; the newest
-    complete run is the current one, so a rerun replaces the outputs without deleting anything.
+    Every run writes a new, time-named run folder under ``weekly_batch``; the newest complete run is the
+    current one, so a rerun replaces the outputs without deleting anything.
     """
-    return run_batch(spark, Sources(spark, folder), fresh_folder(spark, _runs(folder)))
+    return run_batch(spark, Sources(spark, folder), fresh_folder(spark, BATCH_RUNS))
+
+
+# ---- late arrivals -------------------------------------------------------------------------
+
+
+def refresh_feature_weeks_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Merges late stock, sales and visits into a stored feature table, and lists the weeks that each batch changed."""
+    src = sources(spark, folder)
+    store = FeatureStore(spark, fresh_folder(spark, "feature_weeks"))
+    store.create(src.inventory, src.pos, src.retailers, src.reps, src.visits, src.growers)
+    merge_arrivals(store, src.retailers, src.reps, src.growers, src.late_stock, src.late_sales, src.late_visits)
+    changes = store.changes()
+    return changes.select(F.timestamp_micros("batch_id").alias("received_at"), *[c for c in changes.columns if c != "batch_id"])

@@ -43,43 +43,29 @@ def crop_stages(growers: DataFrame, weeks: list) -> DataFrame:
     )
 
 
-def dominant_crops(growers: DataFrame) -> DataFrame:
-    """Most frequent non-null crop per grower tehsil (ties: smallest text); null when none."""
-    crops = growers.where(F.col("tehsil").isNotNull()).select(
-        "tehsil", decode_calendar(F.col("grower_crop_calendar"))["crop"].alias("crop")
-    )
-    counted = crops.where(F.col("crop").isNotNull()).groupBy("tehsil", "crop").count()
-    ranked = counted.groupBy("tehsil").agg(
-        F.min(F.struct((-F.col("count")).alias("neg_count"), F.col("crop"))).alias("_best")
-    )
-    return crops.select("tehsil").distinct().join(
-        ranked.select("tehsil", F.col("_best.crop").alias("dominant_crop")), "tehsil", "left"
-    )
-
-
 def crop_stage_mix(growers: DataFrame, weeks: list) -> DataFrame:
-    """Per grower tehsil and snapshot Sunday: grower count, mean urgency, flowering and tillering shares.
+    """Per grower tehsil and snapshot Sunday: grower count, mean urgency, flowering and tillering shares, dominant crop.
 
-    Stages are evaluated per grower and week and aggregated straight away, so the grower x week
-    rows are combined map-side and never shuffled. Urgency is summed in whole tenths to keep the
-    mean exact. Unknown and other stages stay in the denominators.
+    Stages are evaluated per grower and week and counted by crop straight away, so the grower x week rows
+    are combined map-side and never shuffled. Urgency is summed in whole tenths to keep the mean exact.
+    Unknown and other stages stay in the denominators. The dominant crop is the most frequent non-null one
+    (ties: smallest text), null when there is none.
     """
     staged = _stages_by_week(growers.where(F.col("tehsil").isNotNull()), weeks)
-    mix = staged.groupBy("tehsil", "week_end_date").agg(
-        F.count(F.lit(1)).alias("grower_count"),
-        F.sum(stage_urgency_tenths(F.col("stage"))).alias("_tenths"),
-        F.count_if(F.col("stage") == "flowering").alias("_flowering"),
-        F.count_if(F.col("stage") == "tillering").alias("_tillering"),
+    by_crop = staged.groupBy("tehsil", "week_end_date", "crop").agg(
+        F.count(F.lit(1)).alias("growers"),
+        F.sum(stage_urgency_tenths(F.col("stage"))).alias("tenths"),
+        F.count_if(F.col("stage") == "flowering").alias("flowering"),
+        F.count_if(F.col("stage") == "tillering").alias("tillering"),
     )
-    n = F.col("grower_count")
-    return mix.join(dominant_crops(growers), "tehsil", "left").select(
-        "tehsil",
-        "week_end_date",
-        "grower_count",
-        (F.col("_tenths") / (n * 10.0)).alias("stage_urgency_mean"),
-        (F.col("_flowering") / n).alias("pct_flowering"),
-        (F.col("_tillering") / n).alias("pct_tillering"),
-        "dominant_crop",
+    most = F.min(F.when(F.col("crop").isNotNull(), F.struct((-F.col("growers")).alias("fewer"), "crop")))
+    n = F.sum("growers")
+    return by_crop.groupBy("tehsil", "week_end_date").agg(
+        n.alias("grower_count"),
+        (F.sum("tenths") / (n * 10.0)).alias("stage_urgency_mean"),
+        (F.sum("flowering") / n).alias("pct_flowering"),
+        (F.sum("tillering") / n).alias("pct_tillering"),
+        most["crop"].alias("dominant_crop"),
     )
 
 

@@ -45,23 +45,21 @@ def sales_velocity(weekly: DataFrame, settings: Settings = DEFAULTS) -> DataFram
 
 
 def stock_panel(inventory: DataFrame, velocity: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every stock snapshot row with its week's sales and the stock-cover columns.
+    """Every distinct stock snapshot row with its week's sales, the stock-cover columns and its number of ``copies``.
 
-    Keeps all inventory columns and one row per inventory row. A week without sales has 0 units,
-    revenue and velocity. ``units_sold_lag1`` is the units of the previous distinct snapshot week
+    Keeps all inventory columns. A week without sales has 0 units, revenue and velocity. ``units_sold_lag1`` is the units of the previous distinct snapshot week
     of the same retailer and SKU (null for the first).
 
-    Identical snapshot rows are counted map-side and travel as one row with a copy count, so a
-    series padded with many copies never lands whole in one task; the copies are restored at the
-    end (see ``with_copies``).
+    Identical snapshot rows are counted map-side and travel as one row, so a series padded with many copies
+    never lands whole in one task; ``with_copies`` restores them at the end.
 
     With ``settings.calendar_velocity``, the velocity is the mean over the last four calendar weeks, or over
     the weeks since the first sale when fewer, and weeks without sales count as 0.
     """
-    distinct = inventory.groupBy(*inventory.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    distinct = inventory.groupBy(*inventory.columns).agg(F.count(F.lit(1)).alias("copies"))
     snaps = distinct.select(
         *inventory.columns,
-        "_copies",
+        "copies",
         F.lit(True).alias("_snapshot"),
         F.lit(None).cast("long").alias("_units"),
         F.lit(None).cast("double").alias("_revenue"),
@@ -70,7 +68,7 @@ def stock_panel(inventory: DataFrame, velocity: DataFrame, settings: Settings =
     sales = velocity.select(
         *[F.lit(None).cast(f.dataType).alias(f.name) if f.name not in SERIES + ["week_end_date"] else F.col(f.name)
           for f in inventory.schema.fields],
-        F.lit(0).cast("long").alias("_copies"),
+        F.lit(0).cast("long").alias("copies"),
         F.lit(False).alias("_snapshot"),
         F.col("units_sold").alias("_units"),
         F.col("revenue").alias("_revenue"),
@@ -99,12 +97,12 @@ def stock_panel(inventory: DataFrame, velocity: DataFrame, settings: Settings =
         .where(F.col("_snapshot"))
         .drop("_snapshot", "_units", "_revenue", "_velocity", "_day")
     )
-    return with_copies(with_cover(panel, settings))
+    return with_cover(panel, settings)
 
 
-def with_copies(panel: DataFrame) -> DataFrame:
-    """One row per original snapshot row: each distinct row repeated ``_copies`` times."""
-    return panel.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_copy", "_copies")
+def with_copies(rows: DataFrame) -> DataFrame:
+    """Each row repeated ``copies`` times."""
+    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).drop("_copy", "copies")
 
 
 def with_cover(panel: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -135,7 +133,7 @@ STOCK_COVER_COLUMNS = [
 def stock_cover(inventory: DataFrame, pos: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Stock snapshots with their week's sales, cover, flags, trend and previous week's units."""
     panel = stock_panel(inventory, sales_velocity(weekly_sales(pos), settings), settings)
-    return panel.select(*STOCK_COVER_COLUMNS)
+    return with_copies(panel.select(*STOCK_COVER_COLUMNS, "copies"))
 
 
 # Reference SQL (DuckDB, tables as views under their names) stating what the jobs above return.

@@ -3,22 +3,24 @@
 One row per stock snapshot, joining sales, territory, visit activity and crop-stage signals.
 The plan shuffles fact rows twice: POS lines after their map-side weekly roll-up, and the
 snapshot rows once by retailer and SKU for velocity, cover and lag. Geography, visit and crop
-lookups are one row per retailer or per tehsil-week and are broadcast after a size check.
+lookups are one row per retailer or per tehsil-week; Spark broadcasts them when they are small.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fieldcast.config import DEFAULTS, Settings
 from fieldcast.operators.growers import CROP_STAGE_MIX_SQL, crop_stage_mix
 from fieldcast.operators.lookup import lookup_join, snapshot_weeks
-from fieldcast.operators.sales import STOCK_PANEL_SQL, sales_velocity, stock_panel, weekly_sales
+from fieldcast.operators.sales import STOCK_PANEL_SQL, sales_velocity, stock_panel, weekly_sales, with_copies
 from fieldcast.operators.territory import RETAILER_DIMENSION_SQL, retailer_dimension
 from fieldcast.operators.visits import WEEKLY_VISITS_SQL, days_since_visit, weekly_visits
 from fieldcast.sources.schemas import FEATURE_COLUMNS, FEATURES, RETAILER_DIMENSION
 
+MOST_COPIES = 100_000  # of one row that a single task writes
+
 
 def build_features(
     inventory: DataFrame,
@@ -30,42 +32,32 @@ def build_features(
     settings: Settings = DEFAULTS,
     weeks: list | None = None,
 ) -> DataFrame:
-    """The 28-column feature table; its row count is the inventory row count."""
-    return features_from_weekly_sales(
-        inventory, weekly_sales(pos), retailers, reps, visits, growers, settings, weeks
-    )
+    """The 28-column feature table, with repeated rows as one row and their number in ``copies``.
+
+    ``with_copies`` gives one row per inventory row; ``write_weeks`` does so while the table is written.
+    """
+    weeks = snapshot_weeks(inventory) if weeks is None else weeks
+    dimension = retailer_dimension(retailers, reps)
+    return features_from_rollups(inventory, weekly_sales(pos), dimension, weekly_visits(visits), growers, weeks, settings)
 
 
-def features_from_weekly_sales(
+def features_from_rollups(
     inventory: DataFrame,
-    weekly: DataFrame,
-    retailers: DataFrame,
-    reps: DataFrame,
+    sales: DataFrame,
+    dimension: DataFrame,
     visits: DataFrame,
     growers: DataFrame,
+    weeks: list,
     settings: Settings = DEFAULTS,
-    weeks: list | None = None,
 ) -> DataFrame:
-    """The feature table from stock snapshots and sales already rolled up by retailer, SKU and week."""
-    weeks = snapshot_weeks(inventory) if weeks is None else weeks
-    panel = stock_panel(inventory, sales_velocity(weekly, settings), settings)
-    dimension = retailer_dimension(retailers, reps).drop("territory_name")
-    with_geo = lookup_join(panel, dimension, "retailer_id")
-    with_visits = lookup_join(
-        with_geo, weekly_visits(visits), ["tehsil", "week_end_date"]
-    )
-    if settings.carry_recency:
-        recency = days_since_visit(visits, retailers.select("tehsil"), weeks, settings).drop("last_visit_date")
-        with_visits = lookup_join(with_visits.drop("days_since_last_visit"), recency, ["tehsil", "week_end_date"])
-    with_crops = lookup_join(
-        with_visits, crop_stage_mix(growers, weeks), ["tehsil", "week_end_date"]
-    )
+    """``build_features`` from sales and visits that are already rolled up by week."""
+    panel = stock_panel(inventory, sales_velocity(sales, settings), settings)
+    with_geo = lookup_join(panel, dimension.drop("territory_name"), "retailer_id")
+    with_visits = lookup_join(with_geo, visit_signals(visits, dimension, weeks, settings), ["tehsil", "week_end_date"])
+    with_crops = lookup_join(with_visits, crop_stage_mix(growers, weeks), ["tehsil", "week_end_date"])
     filled = with_crops.fillna(
         {
-            "visits_this_week": 0,
-            "retailer_meetings": 0,
-            "grower_meetings": 0,
-            "campaigns": 0,
+            **NO_VISITS,
             "days_since_last_visit": settings.never_visited_days,
             "grower_count": 0,
             "stage_urgency_mean": settings.default_stage_urgency,
@@ -73,29 +65,52 @@ def features_from_weekly_sales(
             "pct_tillering": 0.0,
         }
     )
-    return filled.select(*[F.col(c).cast(FEATURES[c].dataType) for c in FEATURE_COLUMNS])
+    return filled.select(*[F.col(c).cast(FEATURES[c].dataType) for c in FEATURE_COLUMNS], "copies")
+
 
+NO_VISITS = {"visits_this_week": 0, "retailer_meetings": 0, "grower_meetings": 0, "campaigns": 0}
 
-def week_files(df: DataFrame) -> DataFrame:
-    """Lay rows out for a write partitioned by week.
 
-    Rows are rebalanced by week: adaptive execution splits large weeks over several tasks and merges small
-    ones, so the number of files follows the size of the data, not tasks x weeks.
+def visit_signals(visits: DataFrame, tehsils: DataFrame, weeks: list, settings: Settings = DEFAULTS) -> DataFrame:
+    """What the feature table takes from visits, by tehsil and week; ``visits`` is the weekly roll-up.
+
+    With ``settings.carry_recency``, every tehsil has a row in every week, and days count from its latest visit of any week.
     """
-    return df.hint("rebalance", "week_end_date").sortWithinPartitions("week_end_date")
+    if not settings.carry_recency:
+        return visits
+    last = F.expr("date_sub(week_end_date, days_since_last_visit)")  # the last visit of each week tells all that recency needs
+    days = visits.select(F.col("tehsil").alias("visit_tehsil"), last.alias("visit_date"))
+    recency = days_since_visit(days, tehsils.select("tehsil"), weeks, settings).drop("last_visit_date")
+    return recency.join(visits.drop("days_since_last_visit"), ["tehsil", "week_end_date"], "left")
+
+
+def write_weeks(features: DataFrame, path: str, *parts: str) -> None:
+    """Write feature rows (as ``build_features`` gives them) partitioned by week and ``parts``, with their copies restored.
+
+    Rows are rebalanced by partition: adaptive execution splits large ones over several tasks and merges small
+    ones, so the number of files follows the size of the data, not tasks x weeks. Copies are made after that, so
+    they never move. The few rows with more copies than one task should write are counted on the way; the rest
+    of their copies is then written by many tasks.
+    """
+    by, many = ["week_end_date", *parts], F.col("copies") > MOST_COPIES
+    rows = features.select(*[c for c in FEATURE_COLUMNS if c not in by], *by, "copies")
+    seen = Observation()
+    first = rows.observe(seen, F.count_if(many).alias("many")).withColumn("copies", F.least("copies", F.lit(MOST_COPIES)))
+    with_copies(first.hint("rebalance", *by)).sortWithinPartitions(*by).write.partitionBy(*by).parquet(path)
+    if seen.get["many"]:
+        starts = F.sequence(F.lit(MOST_COPIES), F.col("copies") - 1, F.lit(MOST_COPIES))
+        rest = rows.where(many).withColumn("start", F.explode(starts)).repartition(features.sparkSession.sparkContext.defaultParallelism)
+        rest = rest.withColumn("copies", F.least(F.lit(MOST_COPIES), F.col("copies") - F.col("start"))).drop("start")
+        with_copies(rest).write.mode("append").partitionBy(*by).parquet(path)
 
 
 def store_features(features: DataFrame, dimension: DataFrame, folder: str) -> tuple[str, str]:
-    """Write the feature table partitioned by week and the retailer dimension beside it.
+    """Write the feature table (as ``build_features`` gives it) partitioned by week and the retailer dimension beside it.
 
     Both replace any previous build. Returns the two paths.
     """
     features_path, dimension_path = f"{folder}/features", f"{folder}/retailer_dimension"
-    (
-        week_files(features.select(*[c for c in FEATURE_COLUMNS if c != "week_end_date"], "week_end_date"))
-        .write.partitionBy("week_end_date")
-        .parquet(features_path)
-    )
+    write_weeks(features, features_path)
     dimension.write.parquet(dimension_path)
     return features_path, dimension_path
 

@@ -59,6 +59,9 @@ PLAN_REQUESTS = _schema(
     ("request_id", S), ("rep_id", S), ("as_of_date", D), ("top_n", I), ("use_ml", B), ("lang", S)
 )
 
+# Rows that arrive after the season's tables were closed, with the time of their batch.
+LATE_STOCK, LATE_SALES, LATE_VISITS = (StructType([*known.fields, StructField("received_at", T)]) for known in (INVENTORY, POS, VISITS))
+
 SOURCES: dict[str, StructType] = {
     "reps": REPS,
     "retailers": RETAILERS,
@@ -72,6 +75,9 @@ SOURCES: dict[str, StructType] = {
     "outcome_events": OUTCOME_EVENTS,
     "pitch_templates": PITCH_TEMPLATES,
     "plan_requests": PLAN_REQUESTS,
+    "late_stock": LATE_STOCK,
+    "late_sales": LATE_SALES,
+    "late_visits": LATE_VISITS,
 }
 
 # The eight raw field-sales sources of the weekly feature build.
@@ -128,3 +134,12 @@ RETAILER_DIMENSION = _schema(
     ("retailer_id", S), ("territory_id", S), ("state", S), ("district", S), ("tehsil", S), ("rep_id", S),
     ("territory_name", S),
 )
+
+# Sales and visits rolled up by week, as the feature store keeps them (partition column last).
+SALES_BY_WEEK = _schema(
+    ("retailer_id", S), ("sku_id", S), ("units_sold", L), ("revenue", F), ("txn_count", L), ("week_end_date", D)
+)
+VISITS_BY_WEEK = _schema(
+    ("tehsil", S), ("visits_this_week", L), ("retailer_meetings", L), ("grower_meetings", L), ("campaigns", L),
+    ("days_since_last_visit", I), ("week_end_date", D),
+)

@@ -7,6 +7,7 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldcast.sources.schemas import SOURCES
 
@@ -43,6 +44,13 @@ class Sources:
         raise AttributeError(name)
 
 
+def tables_version(spark: SparkSession, folder: str) -> str:
+    """Differs whenever a file under ``folder`` was added, removed or written anew. No file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    each = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return str(files.coalesce(1).agg(F.sum(each)).first()[0])
+
+
 def storage_root(spark: SparkSession) -> str:
     """The shared folder that stored outputs and checkpoints go to.
 

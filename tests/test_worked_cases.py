@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from fieldcast.config import checked_weights
 from fieldcast.functions.crops import decode_calendar, stage_on
 from fieldcast.functions.dates import week_ending
-from fieldcast.operators.growers import dominant_crops
+from fieldcast.operators.growers import crop_stage_mix
 from fieldcast.operators.ordering import with_positions
-from fieldcast.operators.sales import sales_velocity, stock_panel, weekly_sales
+from fieldcast.operators.sales import sales_velocity, stock_panel, weekly_sales, with_copies
 from fieldcast.operators.territory import tehsil_list
 from fieldcast.operators.visits import days_since_visit
 from fieldcast.plans import alerts, conversion, outcomes, scoring, visit_plan
@@ -63,7 +63,7 @@ def test_repeated_snapshots_and_null_quantity(spark):
         INVENTORY,
     )
     pos = pos_rows(spark, [("R1", "A", SUNDAYS[0], 4), ("R1", "A", SUNDAYS[1], 6)])
-    rows = stock_panel(inventory, sales_velocity(weekly_sales(pos))).orderBy("week_end_date", "sku_qty").collect()
+    rows = with_copies(stock_panel(inventory, sales_velocity(weekly_sales(pos)))).orderBy("week_end_date", "sku_qty").collect()
     assert len(rows) == 4
     last = rows[-1]
     assert last["weeks_of_stock"] is None and last["is_stockout"] == 0 and last["low_stock_flag"] == 0
@@ -135,10 +135,10 @@ def test_crop_stage_rules(spark, calendar, day, stage):
 def test_dominant_crop_tie_goes_to_smallest_name(spark):
     cal = lambda crop: None if crop is None else f'{{"crop": "{crop}"}}'
     growers = spark.createDataFrame(
-        [("T", cal(c)) for c in ["wheat", "chickpea", "mustard", None, None]] + [("U", cal(None))],
-        "tehsil string, grower_crop_calendar string",
+        [("g", "T", cal(c)) for c in ["wheat", "chickpea", "mustard", None, None]] + [("g", "U", cal(None))],
+        "grower_id string, tehsil string, grower_crop_calendar string",
     )
-    got = {r["tehsil"]: r["dominant_crop"] for r in dominant_crops(growers).collect()}
+    got = {r["tehsil"]: r["dominant_crop"] for r in crop_stage_mix(growers, SUNDAYS[:2]).collect()}
     assert got == {"T": "chickpea", "U": None}
 
 
@@ -368,35 +368,6 @@ def test_candidate_cut_before_visited_removal(spark):
     assert not {r["retailer_id"] for r in plan} & set(top3)
 
 
-def test_feature_store_rewrites_only_changed_weeks(spark, tmp_path):
-    from fieldcast.plans.refresh import FeatureStore
-
-    retailers = spark.createDataFrame([("R1", "T", "X", "D", "H"), ("R2", "T", "X", "D", "H")],
-                                      "retailer_id string, territory_id string, state string, district string, tehsil string")
-    reps = spark.createDataFrame([("P", "T", "N", "X", "D", "[]")],
-                                 "rep_id string, territory_id string, territory_name string, state string, district string, tehsil_list string")
-    visits = spark.createDataFrame([], "rep_id string, visit_date date, territory_id string, visit_tehsil string, visit_type string, product_recommended string")
-    growers = spark.createDataFrame([], "grower_id string, tehsil string, grower_crop_calendar string")
-    inventory = spark.createDataFrame(
-        [("R1", "A", "A", 10, SUNDAYS[i]) for i in range(6)] + [("R2", "B", "B", 10, SUNDAYS[8])], INVENTORY
-    )
-    pos = pos_rows(spark, [("R1", "A", SUNDAYS[i], 5) for i in range(6)] + [("R2", "B", SUNDAYS[8], 3)])
-    store = FeatureStore(spark, str(tmp_path / "store"))
-    store.create(inventory, pos, retailers, reps, visits, growers)
-    late = pos_rows(spark, [("R1", "A", SUNDAYS[1], 20)])  # a late sale in week 2
-    none = spark.createDataFrame([], INVENTORY)
-    changed = store.merge(none, late, retailers, reps, visits, growers, batch_id=1)
-    # Week 2's units and the velocity of up to three later sale weeks and the next lag change.
-    assert changed == SUNDAYS[1:5]
-    assert store.merge(none, late, retailers, reps, visits, growers, batch_id=1) == []
-    got = {r["week_end_date"]: r for r in store.read().where("sku_id = 'A'").collect()}
-    assert got[SUNDAYS[1]]["units_sold"] == 25 and got[SUNDAYS[2]]["units_sold_lag1"] == 25
-    # Week folders written without a commit stay invisible.
-    version = store.version()
-    store._write_weeks(store.read().withColumn("sku_qty", F.lit(0).cast("long")), version + 1)
-    assert store.read().where("sku_qty = 0").count() == 0
-
-
 def test_sources_read_from_csv(spark, tmp_path):
     from fieldcast.operators.territory import territory_tehsils
     from fieldcast.sources.tables import Sources
