@@ -16,32 +16,41 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldcast.llm import tables
-from fieldcast.llm.spans import matches
+from fieldcast.llm.spans import bound, matches, running
 
 LETTER = r"0-9A-Za-z\x{80}-\x{10FFFF}"  # characters of words
 GAP = f"[^{LETTER}]+"
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
+SINCE = r",?\s*(?:\(?version\s+|ver\.?\s*|v\.?\s*)?"  # between a name and its version
+GNU = r"(?:gnu\s+)?"
+GPL = rf"(?<!(?:affero|lesser|library)\s{{1,9}})(?:{GNU}general\s+public\s+licen[sc]e(?:\s*\(gpl\))?|gnu\s+gpl|gpl)"
+CC = r"(?:cc|creative\s+commons)[\s-]+"
+ATTRIBUTION = r"creative\s+commons[\s-]+attribution"
+CC_VERSION = r"(?:\s+[1-4]\.[05])?"
+
 # Licences: label, words that every match of the name holds, the name as a pattern, and the address of the text or an empty string.
 LICENCES = [
     ("apache-2.0", "apache", r"apache\s+(?:software\s+)?licen[sc]e(?:,?\s+version)?\s+2(?:\.0)?", "apache.org/licenses/license-2.0"),
     ("apache-1.1", "apache", r"apache\s+(?:software\s+)?licen[sc]e,?\s+(?:version\s+)?1\.1", "apache.org/licenses/license-1.1"),
     ("apache", "apache", r"apache\s+(?:software\s+)?licen[sc]e", "apache.org/licenses"),
     ("mit", "", r"(?:mit|expat)\s+licen[sc]e", "opensource.org/licenses/mit"),
-    ("bsd-2-clause", "bsd", r"(?:2-clause|simplified|freebsd)\s+bsd\s+licen[sc]e", "opensource.org/licenses/bsd-2-clause"),
-    ("bsd-3-clause", "bsd", r"(?:3-clause|new|modified|revised)\s+bsd\s+licen[sc]e", "opensource.org/licenses/bsd-3-clause"),
+    ("bsd-2-clause", "bsd", r"(?:(?:2-clause|two-clause|simplified|freebsd)\s+bsd|bsd[\s-]+(?:2|two)-clause)\s+licen[sc]e", "opensource.org/licenses/bsd-2-clause"),
+    ("bsd-3-clause", "bsd", r"(?:(?:3-clause|three-clause|new|modified|revised)\s+bsd|bsd[\s-]+(?:3|three)-clause)\s+licen[sc]e", "opensource.org/licenses/bsd-3-clause"),
+    ("bsd-4-clause", "bsd", r"(?:(?:4-clause|original)\s+bsd|bsd[\s-]+4-clause)\s+licen[sc]e", ""),
     ("bsd", "bsd", r"bsd(?:-style)?\s+licen[sc]e", "opensource.org/licenses/bsd"),
-    ("agpl-3.0", "affero", r"(?:gnu\s+)?affero\s+general\s+public\s+licen[sc]e", "gnu.org/licenses/agpl"),
-    ("lgpl-2.1", "lesser", r"(?:gnu\s+)?lesser\s+general\s+public\s+licen[sc]e,?\s+(?:version\s+)?2\.1", "gnu.org/licenses/lgpl-2.1"),
-    ("lgpl-3.0", "lesser", r"(?:gnu\s+)?lesser\s+general\s+public\s+licen[sc]e,?\s+(?:version\s+)?3", "gnu.org/licenses/lgpl-3.0"),
-    ("lgpl", "general public", r"(?:gnu\s+)?(?:lesser|library)\s+general\s+public\s+licen[sc]e", "gnu.org/licenses/lgpl"),
-    ("gpl-2.0", "general public", r"(?:gnu\s+)?general\s+public\s+licen[sc]e,?\s+(?:version\s+|v)?2", "gnu.org/licenses/gpl-2.0"),
-    ("gpl-3.0", "general public", r"(?:gnu\s+)?general\s+public\s+licen[sc]e,?\s+(?:version\s+|v)?3", "gnu.org/licenses/gpl-3.0"),
-    ("gpl", "general public", r"gnu\s+general\s+public\s+licen[sc]e", "gnu.org/licenses/gpl"),
+    ("agpl-3.0", "affero", rf"{GNU}affero\s+general\s+public\s+licen[sc]e(?:{SINCE}3(?:\.0)?)?", "gnu.org/licenses/agpl"),
+    ("lgpl-2.1", "lesser", rf"{GNU}lesser\s+general\s+public\s+licen[sc]e{SINCE}2\.1", "gnu.org/licenses/lgpl-2.1"),
+    ("lgpl-3.0", "lesser", rf"{GNU}lesser\s+general\s+public\s+licen[sc]e{SINCE}3(?:\.0)?", "gnu.org/licenses/lgpl-3.0"),
+    ("lgpl-2.0", "library", rf"{GNU}library\s+general\s+public\s+licen[sc]e{SINCE}2(?:\.0)?", "gnu.org/licenses/old-licenses/lgpl-2.0"),
+    ("lgpl", "general public", rf"{GNU}(?:lesser|library)\s+general\s+public\s+licen[sc]e", "gnu.org/licenses/lgpl"),
+    ("gpl-2.0", "2", rf"{GPL}{SINCE}2(?:\.0)?", "gnu.org/licenses/gpl-2.0"),
+    ("gpl-3.0", "3", rf"{GPL}{SINCE}3(?:\.0)?", "gnu.org/licenses/gpl-3.0"),
+    ("gpl", "gnu", r"(?<!(?:affero|lesser|library)\s{1,9})gnu\s+(?:general\s+public\s+licen[sc]e|gpl)", "gnu.org/licenses/gpl"),
     ("gfdl", "free documentation", r"(?:gnu\s+)?free\s+documentation\s+licen[sc]e", "gnu.org/licenses/fdl"),
-    ("mpl-2.0", "mozilla", r"mozilla\s+public\s+licen[sc]e,?\s+(?:version\s+|v\.?\s*)?2(?:\.0)?", "mozilla.org/mpl/2.0"),
-    ("mpl-1.1", "mozilla", r"mozilla\s+public\s+licen[sc]e,?\s+(?:version\s+|v\.?\s*)?1\.1", "mozilla.org/mpl/1.1"),
-    ("epl-2.0", "eclipse", r"eclipse\s+public\s+licen[sc]e,?\s+(?:version\s+|v\.?\s*)?2(?:\.0)?", "eclipse.org/legal/epl-2.0"),
+    ("mpl-2.0", "mozilla", rf"mozilla\s+public\s+licen[sc]e{SINCE}2(?:\.0)?", "mozilla.org/mpl/2.0"),
+    ("mpl-1.1", "mozilla", rf"mozilla\s+public\s+licen[sc]e{SINCE}1\.1", "mozilla.org/mpl/1.1"),
+    ("epl-2.0", "eclipse", rf"eclipse\s+public\s+licen[sc]e{SINCE}2(?:\.0)?", "eclipse.org/legal/epl-2.0"),
     ("epl-1.0", "eclipse", r"eclipse\s+public\s+licen[sc]e", "eclipse.org/legal/epl"),
     ("cddl-1.0", "common development", r"common\s+development\s+and\s+distribution\s+licen[sc]e", "opensource.org/licenses/cddl"),
     ("eupl-1.2", "european union public", r"european\s+union\s+public\s+licen[sc]e", "eupl.eu"),
@@ -50,33 +59,52 @@ LICENCES = [
     ("artistic-2.0", "artistic", r"artistic\s+licen[sc]e", "opensource.org/licenses/artistic"),
     ("bsl-1.0", "boost", r"boost\s+software\s+licen[sc]e", "boost.org/license_1_0"),
     ("python-2.0", "python", r"python\s+software\s+foundation\s+licen[sc]e", "docs.python.org/license"),
+    ("postgresql", "postgresql", r"postgresql\s+licen[sc]e", "postgresql.org/about/licence"),
     ("unlicense", "licen unlicense", r"the\s+unlicense", "unlicense.org"),
     ("wtfpl", "what the fuck", r"do\s+what\s+the\s+fuck\s+you\s+want\s+to\s+public\s+licen[sc]e", "wtfpl.net"),
     ("ofl-1.1", "open font", r"(?:sil\s+)?open\s+font\s+licen[sc]e", "scripts.sil.org/ofl"),
     ("odbl-1.0", "open database", r"open\s+database\s+licen[sc]e", "opendatacommons.org/licenses/odbl"),
     ("ms-pl", "microsoft public", r"microsoft\s+public\s+licen[sc]e", "opensource.org/licenses/ms-pl"),
     ("cc0-1.0", "cc0", r"(?:creative\s+commons\s+)?cc0(?:\s+1\.0)?(?:\s+universal)?", "creativecommons.org/publicdomain/zero"),
-    ("cc-by-nc-nd", "by-nc-nd", r"(?:cc|creative\s+commons)[\s-]+by-nc-nd(?:\s+[1-4]\.[05])?", "creativecommons.org/licenses/by-nc-nd"),
-    ("cc-by-nc-sa", "by-nc-sa", r"(?:cc|creative\s+commons)[\s-]+by-nc-sa(?:\s+[1-4]\.[05])?", "creativecommons.org/licenses/by-nc-sa"),
-    ("cc-by-nc", "by-nc", r"(?:cc|creative\s+commons)[\s-]+by-nc(?:\s+[1-4]\.[05])?", "creativecommons.org/licenses/by-nc"),
-    ("cc-by-nd", "by-nd", r"(?:cc|creative\s+commons)[\s-]+by-nd(?:\s+[1-4]\.[05])?", "creativecommons.org/licenses/by-nd"),
-    ("cc-by-sa", "by-sa", r"(?:cc|creative\s+commons)[\s-]+by-sa(?:\s+[1-4]\.[05])?", "creativecommons.org/licenses/by-sa"),
-    ("cc-by", "cc by", r"cc[\s-]+by(?:\s+[1-4]\.[05])?(?!-)", "creativecommons.org/licenses/by/"),
-    ("cc-by", "creative commons by", r"creative\s+commons[\s-]+by(?:\s+[1-4]\.[05])?(?!-)", ""),
-    ("cc-by-sa", "creative commons attribution sharealike", r"creative\s+commons\s+attribution[\s-]+sharealike", ""),
-    ("cc-by-nc", "creative commons attribution noncommercial", r"creative\s+commons\s+attribution[\s-]+noncommercial", ""),
-    ("cc-by", "creative commons attribution", r"creative\s+commons\s+attribution", ""),
+    ("cc-by-nc-nd", "by-nc-nd", rf"{CC}by-nc-nd{CC_VERSION}", "creativecommons.org/licenses/by-nc-nd"),
+    ("cc-by-nc-sa", "by-nc-sa", rf"{CC}by-nc-sa{CC_VERSION}", "creativecommons.org/licenses/by-nc-sa"),
+    ("cc-by-nc", "by-nc", rf"{CC}by-nc{CC_VERSION}(?!-)", "creativecommons.org/licenses/by-nc/"),
+    ("cc-by-nd", "by-nd", rf"{CC}by-nd{CC_VERSION}", "creativecommons.org/licenses/by-nd"),
+    ("cc-by-sa", "by-sa", rf"{CC}by-sa{CC_VERSION}", "creativecommons.org/licenses/by-sa"),
+    ("cc-by", "cc by", rf"cc[\s-]+by{CC_VERSION}(?!-)", "creativecommons.org/licenses/by/"),
+    ("cc-by", "creative commons by", rf"creative\s+commons[\s-]+by{CC_VERSION}(?!-)", ""),
+    ("cc-by-nc-nd", "attribution noncommercial", rf"{ATTRIBUTION}[\s-]+noncommercial[\s-]+no(?:derivs|derivatives){CC_VERSION}", ""),
+    ("cc-by-nc-sa", "attribution noncommercial", rf"{ATTRIBUTION}[\s-]+noncommercial[\s-]+share\s?alike{CC_VERSION}", ""),
+    ("cc-by-nc", "attribution noncommercial", rf"{ATTRIBUTION}[\s-]+noncommercial{CC_VERSION}", ""),
+    ("cc-by-nd", "attribution creative", rf"{ATTRIBUTION}[\s-]+no(?:derivs|derivatives){CC_VERSION}", ""),
+    ("cc-by-sa", "attribution creative", rf"{ATTRIBUTION}[\s-]+share\s?alike{CC_VERSION}", ""),
+    ("cc-by", "attribution creative", rf"{ATTRIBUTION}{CC_VERSION}", ""),
 ]
 
 # Sentences that only one family of licences has: label, words that every match holds, pattern.
 SENTENCES = [
     ("mit", "permission is hereby granted", r"permission\s+is\s+hereby\s+granted,?\s+free\s+of\s+charge,?\s+to\s+any\s+person\s+obtaining\s+a\s+copy"),
     ("isc", "permission use, copy, modify, distribute software purpose", r"permission\s+to\s+use,\s+copy,\s+modify,\s+and(?:/or)?\s+distribute\s+this\s+software\s+for\s+any\s+purpose"),
+    ("postgresql", "permission documentation without written agreement", r"permission\s+to\s+use,\s+copy,\s+modify,\s+and\s+distribute\s+this\s+software\s+and\s+its\s+documentation\s+for\s+any\s+purpose,\s+without\s+fee,\s+and\s+without\s+a\s+written\s+agreement"),
+    ("apache-2.0", "compliance licen except", r"may\s+not\s+use\s+this\s+file\s+except\s+in\s+compliance\s+with\s+the\s+licen[sc]e"),
+    ("apache-1.1", "apache product developed", r"this\s+product\s+includes\s+software\s+developed\s+by\s+the\s+apache\s+software\s+foundation"),
     ("bsd", "redistribution and use", r"redistribution\s+and\s+use\s+in\s+source\s+and\s+binary\s+forms"),
     ("bsd-3-clause", "endorse promote products neither", r"neither\s+the\s+name\s+of\s+.{1,200}?\s+may\s+be\s+used\s+to\s+endorse\s+or\s+promote\s+products"),
+    ("bsd-4-clause", "advertising materials mentioning", r"all\s+advertising\s+materials\s+mentioning\s+features\s+or\s+use\s+of\s+this\s+software"),
+    ("openssl", "openssl project product", r"this\s+product\s+includes\s+software\s+developed\s+by\s+the\s+openssl\s+project"),
+    ("agpl-3.0", "affero published foundation", r"under\s+the\s+terms\s+of\s+the\s+gnu\s+affero\s+general\s+public\s+licen[sc]e\s+as\s+published\s+by\s+the\s+free\s+software\s+foundation"),
+    ("lgpl", "general published foundation", r"under\s+the\s+terms\s+of\s+the\s+gnu\s+(?:lesser|library)\s+general\s+public\s+licen[sc]e\s+as\s+published\s+by\s+the\s+free\s+software\s+foundation"),
     ("gpl", "licen gnu general public free software foundation", r"under\s+the\s+terms\s+of\s+the\s+gnu\s+general\s+public\s+licen[sc]e\s+as\s+published\s+by\s+the\s+free\s+software\s+foundation"),
+    ("gfdl", "documentation granted document distribute", r"permission\s+is\s+granted\s+to\s+copy,\s+distribute\s+and/or\s+modify\s+this\s+document\s+under\s+the\s+terms\s+of\s+the\s+gnu\s+free\s+documentation\s+licen[sc]e"),
+    ("mpl-2.0", "source code form mozilla", r"this\s+source\s+code\s+form\s+is\s+subject\s+to\s+the\s+terms\s+of\s+the\s+mozilla\s+public\s+licen[sc]e,?\s+v\.?\s*2\.0"),
+    ("epl-1.0", "accompanying materials eclipse", r"accompanying\s+materials\s+are\s+made\s+available\s+under\s+the\s+terms\s+of\s+the\s+eclipse\s+public\s+licen[sc]e"),
     ("zlib", "'as-is', warranty", r"this\s+software\s+is\s+provided\s+'as-is',\s+without\s+any\s+express\s+or\s+implied\s+warranty"),
     ("bsl-1.0", "permission is hereby granted", r"permission\s+is\s+hereby\s+granted,\s+free\s+of\s+charge,\s+to\s+any\s+person\s+or\s+organization"),
+    ("json", "good evil shall", r"the\s+software\s+shall\s+be\s+used\s+for\s+good,\s+not\s+evil"),
+    ("perl", "perl itself terms", r"under\s+the\s+same\s+terms\s+as\s+perl(?:\s+5)?\s+itself"),
+    ("ofl-1.1", "font licen sil", r"this\s+font\s+software\s+is\s+licensed\s+under\s+the\s+sil\s+open\s+font\s+licen[sc]e"),
+    ("cc0-1.0", "waived copyright extent possible", r"to\s+the\s+extent\s+possible\s+under\s+law,?\s+.{1,200}?\s+waived\s+all\s+copyright"),
+    ("wtfpl", "verbatim document changing", r"permitted\s+to\s+copy\s+and\s+distribute\s+verbatim\s+or\s+modified\s+copies\s+of\s+this\s+licen[sc]e\s+document,\s+and\s+changing\s+it\s+is\s+allowed"),
     ("unlicense", "domain public unencumbered", r"free\s+and\s+unencumbered\s+software\s+released\s+into\s+the\s+public\s+domain"),
     ("public-domain", "domain public", r"(?:is|are|released|placed|dedicated)\s+(?:in|into|to)\s+the\s+public\s+domain"),
     ("proprietary", "confidential proprietary", r"proprietary\s+and\s+confidential|confidential\s+and\s+proprietary"),
@@ -104,7 +132,7 @@ def signature_rules() -> list[dict]:
             if "{address}" in way and not address:
                 continue
             pattern = way.format(label=quoted(label), name=name, address=quoted(address))
-            words = f"licen {words}" if "licen[sc]e" in name else words
+            words = f"licen {words}" if "licen[sc]e" in name and "gpl" not in name else words
             held_words = held.format(label=label, words=words, address=address).split()
             rules.append({"label": label, "words": held_words, "pattern": pattern, "certainty": certainty})
     return [r | {"place": i, "pattern": f"(?is)(?<![{LETTER}]){r['pattern']}(?![{LETTER}])"} for i, r in enumerate(rules)]
@@ -136,14 +164,31 @@ def detections(text: Column) -> Column:
 
 
 def outermost(found: Column) -> Column:
-    """Drops detections that lie within one of an earlier rule, or within a longer one of the same rule."""
+    """Drops detections that lie within one of an earlier rule, or within a longer one of the same rule.
+
+    ``found`` is in the order of starts. A detection is compared only with those that overlap it, directly or through others.
+    """
 
     def covers(other: Column, one: Column) -> Column:
         inside = (other["start"] <= one["start"]) & (other["end"] >= one["end"])
         longer = other["end"] - other["start"] > one["end"] - one["start"]
         return inside & ((other["place"] < one["place"]) | (other["place"] == one["place"]) & longer)
 
-    return F.filter(found, lambda one: ~F.exists(found, lambda other: covers(other, one)))
+    def marked(found: Column, reached: Column) -> Column:
+        apart = F.transform(found, lambda one, i: F.when((i == 0) | (one["start"] >= F.try_element_at(reached, i)), i).otherwise(0))
+        return bound(running(apart, lambda a, b: F.greatest(a, b), F.lit(0)), lambda first: bound(found, lambda found: kept(found, first)))
+
+    def kept(found: Column, first: Column) -> Column:
+        last = F.zip_with(first, F.slice(first, F.lit(2), F.size(first)), lambda a, b: F.coalesce(b != a, F.lit(True)))
+        ends = F.reverse(running(F.reverse(F.transform(last, lambda end, i: F.when(end, i))), lambda a, b: F.coalesce(b, a), F.lit(None).cast("int")))
+        group = F.zip_with(first, ends, lambda a, b: F.struct(a.alias("first"), b.alias("last")))
+        pairs = F.zip_with(found, group, lambda one, g: F.struct(one.alias("one"), g.alias("g")))
+        near = lambda g: F.slice(found, g["first"] + 1, g["last"] - g["first"] + 1)
+        outer = F.filter(pairs, lambda p: (p["g"]["first"] == p["g"]["last"]) | ~F.exists(near(p["g"]), lambda other: covers(other, p["one"])))
+        return F.transform(outer, lambda p: p["one"])
+
+    ends = lambda found: running(F.transform(found, lambda one: one["end"]), lambda a, b: F.greatest(a, b), F.lit(0))
+    return bound(found, lambda found: F.when(F.size(found) > 1, bound(ends(found), lambda reached: marked(found, reached))).otherwise(found))
 
 
 def scan_licences(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -151,11 +196,12 @@ def scan_licences(docs: DataFrame, text: str = "text") -> DataFrame:
 
     A null or empty text has none. Other columns stay; one called ``licences`` is replaced.
     """
+    lower, likely = tables.unused(docs, "lower", "likely")
     some = F.lit(False)
     for word in sorted({r["words"][0] for r in signature_rules()}):  # without any rule's first word, no rule can match
-        some = some | F.contains("_lower", F.lit(word))
-    staged = docs.withColumn("_lower", F.lower(text)).withColumn("_some", some).drop("_lower")
-    staged = staged.withColumn("licences", F.when(F.col("_some"), detections(F.col(text)))).drop("_some")
+        some = some | F.contains(lower, F.lit(word))
+    staged = docs.withColumn(lower, F.lower(text)).withColumn(likely, some).drop(lower)
+    staged = staged.withColumn("licences", F.when(F.col(likely), detections(F.col(text)))).drop(likely)
     return staged.withColumn("licences", F.coalesce(outermost(F.col("licences")), F.array().cast(staged.schema["licences"].dataType)))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldcast.llm import tables
-from fieldcast.llm.spans import matches
+from fieldcast.llm.spans import bound, chunks, matches, part, running
 
 NEAR, ENOUGH = 60, 0.5  # code points on each side of a span that count as near; the least score of a span
 
@@ -122,12 +122,11 @@ def confirmed(kind: Kind, found: Column) -> Column:
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string,score:double>>"
 
 
-def spans_of(kind: Kind, rank: int, text: Column) -> Column:
-    """The confirmed spans of one kind."""
+def spans_of(kind: Kind, rank: int, text: Column, pieces: Column) -> Column:
+    """The confirmed spans of one kind; ``pieces`` are the text's chunks."""
 
     def span(m: Column) -> Column:
-        first = F.greatest(m["start"] - NEAR, F.lit(0))
-        before, after = F.substr(text, first + 1, m["start"] - first), F.substr(text, m["end"] + 1, F.lit(NEAR))
+        before, after = part(pieces, F.greatest(m["start"] - NEAR, F.lit(0)), m["start"]), part(pieces, m["end"], m["end"] + NEAR)
         helped = F.lower(F.concat_ws("\n", before, after)).rlike(kind.helps)
         harmed = F.lower(F.right(m["before"], F.lit(NEAR))).rlike(kind.harms)
         score = kind.score + F.when(helped, 0.3).otherwise(0.0) - F.when(harmed, 0.3).otherwise(0.0)
@@ -150,21 +149,32 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     always stay; other kinds need a score of 0.5. A null text has no spans. Other columns stay; ``spans`` is replaced.
     """
     empty = F.lit([]).cast(SPANS)
-    every = [F.coalesce(spans_of(kind, i, F.col(text)), empty) for i, kind in enumerate(KINDS)]
-    return docs.withColumn("spans", F.array_sort(F.concat(*every)))
+    every = lambda pieces: F.concat(*[F.coalesce(spans_of(kind, i, F.col(text), pieces), empty) for i, kind in enumerate(KINDS)])
+    return docs.withColumn("spans", F.array_sort(F.coalesce(bound(chunks(F.col(text)), every), empty)))
 
 
 def hide_spans(text: Column, spans: Column) -> Column:
-    """``text`` with each span replaced by its kind in brackets; overlapping spans become one."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    """``text`` with each span replaced by its kind in brackets; overlapping spans become one, named after the first.
 
-    def add(done: Column, s: Column) -> Column:
-        between = F.substr(text, done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0)))
-        name = F.when(s["start"] >= done["at"], F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise("")
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.concat(done["out"], between, name).alias("out"))
+    ``spans`` are in the order of their starts.
+    """
+
+    def written(pieces: Column) -> Column:
+        ends = running(F.transform(spans, lambda s: s["end"]), lambda a, b: F.greatest(a, b), F.lit(0))
+        reached = F.concat(F.array(F.lit(0)), ends)  # where the text before each span is done, and before the rest
+
+        def name(s: Column, end: Column) -> Column:
+            free = s["start"] >= end
+            return F.when(free, F.concat(part(pieces, end, s["start"]), F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise("")
+
+        def joined(reached: Column) -> Column:
+            hidden = F.zip_with(spans, F.slice(reached, F.lit(1), F.size(spans)), name)
+            rest = part(pieces, F.element_at(reached, -1), F.length(text))
+            return F.concat(F.array_join(hidden, ""), rest)
+
+        return bound(reached, joined)
 
-    hidden = F.aggregate(spans, start, add, lambda done: F.concat(done["out"], F.substr(text, done["at"] + 1)))
-    return F.when(F.size(spans) > 0, hidden).otherwise(text)
+    return F.when(F.size(spans) > 0, bound(chunks(text), written)).otherwise(text)
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,3 +32,10 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     spark, folder = df.sparkSession, fresh_folder(df.sparkSession, purpose)
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+def unused(df: DataFrame, *stems: str) -> list[str]:
+    """Names like ``stems`` that no column of ``df`` has, for helper columns that mustn't replace one."""
+    taken = {c.lower() for c in df.columns}
+    longer = lambda name: longer(f"{name}_") if name.lower() in taken else name
+    return [longer(stem) for stem in stems]

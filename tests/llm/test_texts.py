@@ -92,12 +92,53 @@ def test_licence_phrases(spark, folder):
     ("It may not be copied without written permission", ["proprietary"]),
     ("GNU Library General Public License", ["lgpl"]),
     ("Expat License", ["mit"]),
+    ("GNU Affero General Public License version 3", ["agpl-3.0"]),
+    ("GNU Lesser General Public License v3", ["lgpl-3.0"]),
+    ("GNU Library General Public License version 2", ["lgpl-2.0"]),
+    ("Creative Commons Attribution-NonCommercial-ShareAlike 4.0", ["cc-by-nc-sa"]),
+    ("Creative Commons Attribution-NoDerivatives 4.0", ["cc-by-nd"]),
+    ("BSD 3-Clause License", ["bsd-3-clause"]),
+    ("GPLv3", ["gpl-3.0"]),
+    ("GNU GPL version 2", ["gpl-2.0"]),
+    ("under the GNU General Public License", ["gpl"]),
+    ("You may not use this file except in compliance with the License.", ["apache-2.0"]),
+    ("The Software shall be used for Good, not Evil.", ["json"]),
 ])
 def test_outer_detection_wins(spark, text, labels):
     row = license_scan.scan_licences(spark.createDataFrame([(text,)], "text string")).first()
     assert [d.label for d in row.licences] == labels
 
 
+def test_outer_detections_equal_all_pairs(spark):
+    rng = random.Random(9)
+    rows = []
+    for _ in range(120):
+        found = [(at := rng.randrange(60), at + rng.randint(1, 12), rng.randrange(5), "x", 1.0) for _ in range(rng.randrange(25))]
+        rows.append((sorted(set(found)),))
+    table = spark.createDataFrame(rows, "found array<struct<start:int,end:int,place:int,label:string,certainty:double>>")
+    inside = lambda a, b: b[0] <= a[0] and b[1] >= a[1] and (b[2] < a[2] or b[2] == a[2] and b[1] - b[0] > a[1] - a[0])
+    for (found,), kept in zip(rows, table.select(license_scan.outermost(table.found).alias("kept")).collect()):
+        assert [tuple(k) for k in kept.kept] == [a for a in found if not any(inside(a, b) for b in found)]
+
+
+def test_texts_with_very_many_matches(spark):
+    # Made-up texts; each must take seconds, not hours.
+    many = 30_000
+    docs = spark.createDataFrame([(" ".join(f"é{i}@b.co" for i in range(many)),)], "text string")
+    found = pii.find_personal_data(docs)
+    row = found.select(pii.F.size("spans").alias("n"), pii.hide_spans(found.text, found.spans).alias("t")).first()
+    assert row.n == many and row.t.count("[EMAIL]") == many and "@" not in row.t
+    docs = spark.createDataFrame([("MIT License, " * many,)], "text string")
+    assert license_scan.scan_licences(docs).select(pii.F.size("licences")).first()[0] == many
+
+
+@pytest.mark.parametrize("columns", [["lower", "likely", "_lower"]])
+def test_scan_keeps_columns_of_any_name(spark, columns):
+    docs = spark.createDataFrame([("MIT License", 1, 2, 3)], ["text", *columns])
+    row = license_scan.scan_licences(docs).first()
+    assert [row[c] for c in columns] == [1, 2, 3] and row.licences[0].label == "mit"
+
+
 def personal(text: str) -> str:
     digits = lambda s: re.sub("[^0-9]", "", s)
     double = lambda i, c: int(c) * (1 + i % 2) - 9 * (int(c) * (1 + i % 2) > 9)
