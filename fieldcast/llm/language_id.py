@@ -67,13 +67,14 @@ def summed_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def learn_profiles(docs: DataFrame, sample: int = SAMPLE) -> dict[str, np.ndarray]:
     """The most frequent n-grams of each language, the first first, from ``text`` and ``lang``.
 
-    Of a language with more than ``sample`` documents, a share chosen by a hash of the text is read, about so
-    many. Null languages and texts are left out.
+    ``docs`` has ``doc_id``, ``text`` and ``lang``. Of a language with more than ``sample`` documents, about so many are
+    read, chosen by a hash of id and text, so that copies of one text don't decide together; one at least always is.
+    Texts are read where they lie: only one row for each language moves. Null languages and texts are left out.
     """
-    known = docs.where("lang is not null and text is not null")
-    shares = known.groupBy("lang").agg((F.lit(sample) / F.count("*")).alias("share"))
-    chance = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    chosen = known.join(shares, "lang").where(chance < F.col("share")).select("lang", "text")
+    chance = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40))
+    known = docs.where("lang is not null and text is not null").select("lang", "text", chance.alias("chance"))
+    limits = known.groupBy("lang").agg(F.greatest(F.lit(sample) / F.count("*") * (1 << 40), F.min("chance") + 1).alias("limit"))
+    chosen = known.join(tables.stored(limits, "language_limits"), "lang").where("chance < limit").select("lang", "text")
     sums = chosen.mapInArrow(summed_ngrams, "lang string, gram int, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     best = sums.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= LISTED)

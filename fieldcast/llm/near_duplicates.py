@@ -257,10 +257,11 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
 def one_of_each_class(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of every near-duplicate class, the one with the smallest id. All columns stay."""
-    first = near_duplicate_classes(docs).where("first").select(F.col("digest").alias("own"), F.col("doc_id").alias("id")).distinct()
-    marked = docs.withColumn("_digest", text_digest())
-    kept = marked.join(first, (F.col("_digest") == F.col("own")) & F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
-    return kept.dropDuplicates(["_digest"]).select(docs.columns)
+    own, id_of_own, digest = tables.unused(docs, "own", "id_of_own", "digest")
+    first = near_duplicate_classes(docs).where("first").select(F.col("digest").alias(own), F.col("doc_id").alias(id_of_own)).distinct()
+    marked = docs.withColumn(digest, text_digest())
+    kept = marked.join(first, (F.col(digest) == F.col(own)) & F.col("doc_id").eqNullSafe(F.col(id_of_own)), "left_semi")
+    return kept.dropDuplicates([digest]).drop(digest)
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -66,33 +66,36 @@ def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     trimmed = F.btrim(body, F.lit(SPACES))
     lines = F.filter(F.split(body, "\n", -1), lambda line: line.rlike(f"[^{SPACES}]"))
     rate = lambda a, b: F.when(b > 0, a / b).otherwise(0.0)
+    words, own_lines, capitals, n_lines, distinct, hashes, windows = tables.unused(
+        docs, "words", "lines", "capitals_", "n_lines", "distinct", "hashes", "windows"
+    )
     staged = docs.withColumns({
-        "_words": F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, f"[{SPACES}]+", -1)),
-        "_lines": lines,
+        words: F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, f"[{SPACES}]+", -1)),
+        own_lines: lines,
         "n_symbols": F.length(F.regexp_replace(body, f"[^{SYMBOLS}]+", "")).cast("long"),
-        "_capitals": F.length(F.regexp_replace(body, r"\P{Lu}+", "")).cast("long"),
+        capitals: F.length(F.regexp_replace(body, r"\P{Lu}+", "")).cast("long"),
     })
     staged = staged.withColumns({
-        "n_words": F.size("_words").cast("long"),
-        "word_chars": F.length(F.array_join("_words", "")).cast("long"),
-        "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-        "_n_lines": F.size("_lines").cast("long"),
-        "_distinct": F.size(F.array_distinct("_words")).cast("long"),
-        "_hashes": F.transform("_words", lambda w: F.xxhash64(w)),
-    }).drop("_words", "_lines")
-    staged = staged.withColumn("_windows", window_hashes(F.col("_hashes"))).drop("_hashes")
-    some = F.size(F.array_distinct("_windows")) < F.size("_windows")
-    staged = staged.withColumn("_windows", F.when(some, numbered(F.col("_windows"))))
-    staged = staged.withColumn("n_repeat_words", F.coalesce(covered_words(F.col("_windows")), F.lit(0)).cast("long"))
+        "n_words": F.size(words).cast("long"),
+        "word_chars": F.length(F.array_join(words, "")).cast("long"),
+        "n_dup_lines": (F.size(own_lines) - F.size(F.array_distinct(own_lines))).cast("long"),
+        n_lines: F.size(own_lines).cast("long"),
+        distinct: F.size(F.array_distinct(words)).cast("long"),
+        hashes: F.transform(words, lambda w: F.xxhash64(w)),
+    }).drop(words, own_lines)
+    staged = staged.withColumn(windows, window_hashes(F.col(hashes))).drop(hashes)
+    some = F.size(F.array_distinct(windows)) < F.size(windows)
+    staged = staged.withColumn(windows, F.when(some, numbered(F.col(windows))))
+    staged = staged.withColumn("n_repeat_words", F.coalesce(covered_words(F.col(windows)), F.lit(0)).cast("long"))
     return staged.withColumns({
         "word_length": rate(F.col("word_chars"), F.col("n_words")),
         "symbol_rate": rate(F.col("n_symbols"), F.col("word_chars")),
-        "duplicate_lines": rate(F.col("n_dup_lines"), F.col("_n_lines")),
+        "duplicate_lines": rate(F.col("n_dup_lines"), F.col(n_lines)),
         "repeated_words": rate(F.col("n_repeat_words"), F.col("n_words")),
-        "distinct_words": rate(F.col("_distinct"), F.sqrt("n_words")),
-        "capitals": rate(F.col("_capitals"), F.col("word_chars")),
-        "line_words": rate(F.col("n_words"), F.col("_n_lines")),
-    }).drop("_windows", "_n_lines", "_distinct", "_capitals")
+        "distinct_words": rate(F.col(distinct), F.sqrt("n_words")),
+        "capitals": rate(F.col(capitals), F.col("word_chars")),
+        "line_words": rate(F.col("n_words"), F.col(n_lines)),
+    }).drop(windows, n_lines, distinct, capitals)
 
 
 class Threshold(NamedTuple):

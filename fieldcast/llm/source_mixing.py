@@ -99,10 +99,13 @@ def plan_mix(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: floa
     return tables.stored(plan, "mix_plan")  # its known size lets Spark join it without moving any text
 
 
-def with_times(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Adds the plan's columns and ``times``, how often the mix takes the row. ``docs`` has ``source`` and ``place``."""
-    times = F.col("rounds") + (F.col("place") < F.col("below")).cast("long")
-    return docs.withColumn("key", F.struct("source")).join(plan, "key").withColumn("times", times.cast("int"))
+def taken(docs: DataFrame, plan: DataFrame, place: Column, mix: str) -> DataFrame:
+    """Adds ``mix``: the plan's ``source_size`` and ``target``, and ``times``, how often the row is taken. ``docs`` has ``source``."""
+    (key,) = tables.unused(docs, "key")
+    found = plan.select(F.col("key").alias(key), F.struct("source_size", "target", "rounds", "below").alias(mix))
+    times = (F.col(f"{mix}.rounds") + (place < F.col(f"{mix}.below")).cast("long")).cast("int")
+    joined = docs.withColumn(key, F.struct("source")).join(found, key).drop(key)
+    return joined.withColumn(mix, F.struct(f"{mix}.source_size", f"{mix}.target", times.alias("times")))
 
 
 def sizes(docs: DataFrame) -> DataFrame:
@@ -111,14 +114,14 @@ def sizes(docs: DataFrame) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame) -> DataFrame:
-    """``docs`` as the mix takes them: rows left out, once, or repeated. Texts stay whole, reruns agree, columns stay."""
-    names = docs.columns
-    taken = with_times(docs.withColumn("place", hash_place()), plan_mix(sizes(docs))).where("times > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("times")))).select(names)
+    """``docs`` as the mix takes them: rows left out, once, or repeated. Texts stay whole, reruns agree, all columns stay."""
+    mix, copy = tables.unused(docs, "mix", "copy")
+    chosen = taken(docs, plan_mix(sizes(docs)), hash_place(), mix).where(F.col(f"{mix}.times") > 0)
+    return chosen.withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(f"{mix}.times")))).drop(mix, copy)
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The mix of all documents: size, its source's size and target, and the words taken from each document."""
     sized = sizes(tables.documents(spark, folder))
-    mix = with_times(sized, plan_mix(sized))
-    return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"))
+    found = taken(sized, plan_mix(sized), F.col("place"), "mix")
+    return found.select("doc_id", "size", "mix.source_size", "mix.target", (F.col("size") * F.col("mix.times")).alias("taken"))

@@ -10,7 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from fieldcast.llm import language_id, near_duplicates, quality_classifier, source_mixing, toxicity
+import corpus_pipeline
+from fieldcast.llm import language_id, near_duplicates, quality_classifier, quality_rules, source_mixing, toxicity
 from fieldcast.llm.components import connected_components
 from fieldcast.llm.top_k_search import top_k, whole_vector
 from fieldcast.llm.words import U64, mix
@@ -232,3 +233,89 @@ def test_links_that_no_hub_shows(spark):
     found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
     assert 5 < len(set(top)) < 200
     assert found == dict(enumerate(top))
+
+
+def plain_ngrams(text: str) -> Counter:
+    """N-grams as the module names them: their length and 24 bits of a hash."""
+    signs = [ord(c) if c >= "\x80" or "a" <= c <= "z" else 0 for c in text.lower()]
+    found = Counter()
+    for n in (1, 2, 3):
+        for i in range(len(signs) - n + 1):
+            part = signs[i : i + n]
+            if {1: part[0], 2: max(part), 3: part[n // 2]}[n]:
+                run = np.array([sum(c << 21 * k for k, c in enumerate(part))], U64)
+                found[int(mix(run)[0] >> U64(40)) | n << 24] += 1
+    return found
+
+
+def test_languages_equal_a_plain_version(spark, corpus):
+    texts = [(i, t, lang) for i, t, lang, *_ in corpus[0][:120]]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    found = {r.doc_id: r for r in language_id.identify_languages(docs, language_id.learn_profiles(docs)).collect()}
+    ranked = lambda counts: {g: rank for rank, (_, g) in enumerate(sorted((-n, g) for g, n in counts.items())[:300])}
+    profiles = {lang: ranked(sum((plain_ngrams(t) for _, t, own in texts if own == lang), Counter())) for lang in ("aa", "bb")}
+    for i, text, _ in texts:
+        own = ranked(plain_ngrams(text))
+        away = {lang: sum(min(abs(p.get(g, 10**6) - rank), 300) for g, rank in own.items()) / (300 * len(own)) for lang, p in profiles.items()}
+        nearest = sorted(away.values())
+        assert found[i].lang_pred == min(away, key=away.get) and found[i].score == pytest.approx(1 - nearest[0] / nearest[1])
+
+
+def test_copies_of_one_text_keep_their_language(spark):
+    # Made-up rows: one language has a single text, over and over; once even with a single id.
+    rows = [(i, "das ist ein satz", "de") for i in range(6000)] + [(7, "un seul texte", "fr")] * 5000 + [(1, "one text", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(language_id.learn_profiles(docs, 100)) == ["de", "en", "fr"]
+
+
+def test_toxicity_follows_the_category_before_it(spark, folder):
+    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    chain = toxicity.fit_toxicity(docs, labels)
+    assert chain.names == ("low_quality", "toxic", "severe")
+    unlinked = chain.weights[1].copy()
+    link, unlinked[-2] = unlinked[-2], 0.0  # the weight of the first category's probability
+    cut = chain._replace(weights=[chain.weights[0], unlinked, chain.weights[2]])
+    with_link, without = ({r.doc_id: r.toxic for r in toxicity.predict_toxicity(docs, c).collect()} for c in (chain, cut))
+    assert link < 0  # junk isn't toxic here
+    assert all(without[i] > with_link[i] for i in range(0, 400, 5))
+
+
+def test_columns_of_any_name_stay(spark):
+    names = ["target", "place", "key", "times", "source_size", "rounds", "below", "mix", "copy", "digest", "own", "words", "windows", "_words", "class_id"]
+    docs = spark.createDataFrame([(i, f"text number {i}", "s", *range(len(names))) for i in range(4)], ["doc_id", "text", "source", *names])
+    for result in (source_mixing.mix_sources(docs), near_duplicates.one_of_each_class(docs), quality_rules.with_statistics(docs)):
+        rows = result.collect()
+        assert rows and all([r[n] for n in names] == list(range(len(names))) for r in rows)
+
+
+def test_mixed_rows_are_whole(spark, folder, corpus):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    times = Counter(r.doc_id for r in source_mixing.mix_sources(docs).collect())
+    taken = {r.doc_id: r.taken // r.size for r in source_mixing.mixed_documents(spark, folder).collect() if r.size}
+    again = Counter(i for i, *_ in corpus[0])
+    assert all(times[i] == n * again[i] for i, n in taken.items())
+
+
+# ---- the pipeline -------------------------------------------------------------------------
+
+
+def test_pipeline_keeps_clean_documents(spark, folder, corpus):
+    rows = {r.doc_id: r for r in corpus_pipeline.run(spark, folder).collect()}
+    assert all(r.intact and r.n_tokens == len(r.ids) // 4 for r in rows.values())
+    junk = [i for i in range(400) if i % 5 == 0]
+    assert sum(i in rows for i in junk) < 0.1 * len(junk)
+    classes = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(spark, folder).collect()}
+    assert len({classes[i] for i in rows}) == len(rows)  # one of each group
+
+
+def test_pipeline_takes_odd_and_empty_tables(spark, tmp_path, empty):
+    # Made-up rows: no text, no source, copies, and an address to hide.
+    text = "write to someone at a.b@c.org about the words of this text and the others after it"
+    rows = [(1, text, "en", "s", 80), (1, text, "en", "s", 80), (2, None, None, None, None), (3, "", "en", None, 0), (4, "another text altogether " * 9, None, "s", None)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
+    for result in (corpus_pipeline.run(spark, str(tmp_path)), corpus_pipeline.run(spark, empty)):
+        assert result.columns == ["doc_id", "lang", "source", "n_tokens", "ids", "intact"]
+    assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} <= {1, 2, 3, 4}
+    hidden = corpus_pipeline.hide_personal_data(spark, spark.read.parquet(f"{tmp_path}/documents.parquet"), str(tmp_path)).collect()
+    assert {r.text for r in hidden if r.doc_id == 1} == {text.replace("a.b@c.org", "[EMAIL]")}
