@@ -24,7 +24,7 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 
 SINCE = r",?\s*(?:\(?version\s+|ver\.?\s*|v\.?\s*)?"  # between a name and its version
 GNU = r"(?:gnu\s+)?"
-GPL = rf"(?<!(?:affero|lesser|library)\s{{1,9}})(?:{GNU}general\s+public\s+licen[sc]e(?:\s*\(gpl\))?|gnu\s+gpl|gpl)"
+GPL = rf"(?<!(?:affero|lesser|library)\s{{1,9}}){GNU}general\s+public\s+licen[sc]e(?:\s*\(gpl\))?"
 CC = r"(?:cc|creative\s+commons)[\s-]+"
 ATTRIBUTION = r"creative\s+commons[\s-]+attribution"
 CC_VERSION = r"(?:\s+[1-4]\.[05])?"
@@ -44,9 +44,12 @@ LICENCES = [
     ("lgpl-3.0", "lesser", rf"{GNU}lesser\s+general\s+public\s+licen[sc]e{SINCE}3(?:\.0)?", "gnu.org/licenses/lgpl-3.0"),
     ("lgpl-2.0", "library", rf"{GNU}library\s+general\s+public\s+licen[sc]e{SINCE}2(?:\.0)?", "gnu.org/licenses/old-licenses/lgpl-2.0"),
     ("lgpl", "general public", rf"{GNU}(?:lesser|library)\s+general\s+public\s+licen[sc]e", "gnu.org/licenses/lgpl"),
-    ("gpl-2.0", "2", rf"{GPL}{SINCE}2(?:\.0)?", "gnu.org/licenses/gpl-2.0"),
-    ("gpl-3.0", "3", rf"{GPL}{SINCE}3(?:\.0)?", "gnu.org/licenses/gpl-3.0"),
-    ("gpl", "gnu", r"(?<!(?:affero|lesser|library)\s{1,9})gnu\s+(?:general\s+public\s+licen[sc]e|gpl)", "gnu.org/licenses/gpl"),
+    ("gpl-2.0", "general public 2", rf"{GPL}{SINCE}2(?:\.0)?", "gnu.org/licenses/gpl-2.0"),
+    ("gpl-3.0", "general public 3", rf"{GPL}{SINCE}3(?:\.0)?", "gnu.org/licenses/gpl-3.0"),
+    ("gpl", "general public gnu", r"gnu\s+general\s+public\s+licen[sc]e", "gnu.org/licenses/gpl"),
+    ("gpl-2.0", "gpl 2", rf"{GNU}gpl{SINCE}2(?:\.0)?", ""),
+    ("gpl-3.0", "gpl 3", rf"{GNU}gpl{SINCE}3(?:\.0)?", ""),
+    ("gpl", "gpl gnu", r"gnu\s+gpl", ""),
     ("gfdl", "free documentation", r"(?:gnu\s+)?free\s+documentation\s+licen[sc]e", "gnu.org/licenses/fdl"),
     ("mpl-2.0", "mozilla", rf"mozilla\s+public\s+licen[sc]e{SINCE}2(?:\.0)?", "mozilla.org/mpl/2.0"),
     ("mpl-1.1", "mozilla", rf"mozilla\s+public\s+licen[sc]e{SINCE}1\.1", "mozilla.org/mpl/1.1"),
@@ -132,7 +135,7 @@ def signature_rules() -> list[dict]:
             if "{address}" in way and not address:
                 continue
             pattern = way.format(label=quoted(label), name=name, address=quoted(address))
-            words = f"licen {words}" if "licen[sc]e" in name and "gpl" not in name else words
+            words = f"licen {words}" if "licen[sc]e" in name else words
             held_words = held.format(label=label, words=words, address=address).split()
             rules.append({"label": label, "words": held_words, "pattern": pattern, "certainty": certainty})
     return [r | {"place": i, "pattern": f"(?is)(?<![{LETTER}]){r['pattern']}(?![{LETTER}])"} for i, r in enumerate(rules)]

@@ -61,14 +61,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, sample: int) -> DataFram
     )
 
 
-def telling_slots(doc: np.ndarray, slot: np.ndarray, label: np.ndarray) -> np.ndarray:
+def telling_slots(doc: np.ndarray, slot: np.ndarray, label: np.ndarray, most: int = FEATURES) -> np.ndarray:
     """The slots that speak most clearly for documents labelled 1, by how much more often they occur there than in those labelled 0."""
     among = np.bincount(slot[label[doc] == 1], minlength=SLOTS)
     others = np.bincount(slot[label[doc] == 0], minlength=SLOTS)
     n, m = max((label == 1).sum(), 1), max((label == 0).sum(), 1)
     clear = np.log((among + 0.5) / n) - np.log((others + 0.5) / m)
     score = np.where((among >= FEWEST) & (clear > 1.5), among * clear, 0.0)
-    best = np.argsort(-score, kind="stable")[:FEATURES]
+    best = np.argsort(-score, kind="stable")[:most]
     return np.sort(best[score[best] > 0])
 
 
@@ -101,7 +101,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Ch
     doc = np.repeat(np.arange(len(toxic)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
     low = 1 - rows.column("quality").cast(pa.float64()).to_numpy(zero_copy_only=False)  # NaN where unknown
     of_toxic = telling_slots(doc, slot, toxic)
-    telling = np.union1d(of_toxic, telling_slots(doc, slot, low))
+    telling = np.union1d(of_toxic, telling_slots(doc, slot, low, FEATURES // 4))
     at = np.searchsorted(telling, slot)
     known = np.append(telling, -1)[at] == slot
     x = np.zeros((len(toxic), len(telling)))
