@@ -28,6 +28,7 @@ from fieldcast.plans import isolation as forest_plans
 from fieldcast.plans import outcomes as outcome_plans
 from fieldcast.plans import reports as report_plans
 from fieldcast.plans import scoring as score_plans
+from fieldcast.plans import season_review as review_plans
 from fieldcast.plans import visit_plan as plan_plans
 from fieldcast.plans.batch import batch_refresh as run_batch
 from fieldcast.plans.batch import load_run, newest_run, run_summary
@@ -662,6 +663,17 @@ def regional_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def stockouts_caught(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stockout of the season: whether an alert warned of it the week before, and the sales missed."""
+    return review_plans.stockouts_caught(features(spark, folder), sales_velocity(spark, folder))
+
+
+def visit_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product, how much more often sales rise after a visit recommended it than in unvisited tehsils."""
+    src = sources(spark, folder)
+    return review_plans.visit_effect(features(spark, folder), src.visits, src.catalogue)
+
+
 BATCH_RUNS = "weekly_batch"  # under the storage folder
 
 
@@ -682,6 +694,25 @@ def batch_refresh(spark: SparkSession, folder: str) -> DataFrame:
 # ---- late arrivals -------------------------------------------------------------------------
 
 
+def alert_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Which alerts are new, gone, changed or the same once late stock, sales and visits count, and whom to notify.
+
+    Both runs store their alerts; the later ones are the current ones.
+    """
+    src, before = sources(spark, folder), all_alerts(spark, folder)
+    with_late = lambda known, late: known.unionByName(late.drop("received_at"))
+    inventory = with_late(src.inventory, src.late_stock)
+    built = build_features(
+        inventory, with_late(src.pos, src.late_sales), src.retailers, src.reps, with_late(src.visits, src.late_visits), src.growers
+    )
+    out = fresh_folder(spark, "alerts")
+    stored, places = store_features(built, dimension(spark, folder), out)
+    now, places = read_features(spark, stored), read_dimension(spark, places)
+    alerts = alert_plans.all_alerts(alert_plans.demand_alerts(now, places), alert_plans.stockout_alerts(now, places))
+    alert_plans.store_alerts(alerts, f"{out}/alerts")
+    return alert_plans.alert_changes(before, alert_plans.read_alerts(spark, f"{out}/alerts"))
+
+
 def refresh_feature_weeks_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Merges late stock, sales and visits into a stored feature table, and lists the weeks that each batch changed."""
     src = sources(spark, folder)

@@ -134,22 +134,19 @@ def latest_week(features: DataFrame):
     return features.agg(F.max("week_end_date")).first()[0]
 
 
+def at_stock_risk(settings: Settings = DEFAULTS):
+    """Whether a row is about to run out: 0 < weeks of stock < 2 with positive velocity (empty shelves are not at risk)."""
+    cover = F.col("weeks_of_stock")
+    return (cover > 0) & (cover < settings.low_stock_weeks) & (F.col("velocity_4w") > 0) & F.col("district").isNotNull()
+
+
 def stockout_alerts(
     features: DataFrame, dimension: DataFrame, settings: Settings = DEFAULTS, week=None
 ) -> DataFrame:
-    """Districts where at least two retailers are about to run out of a SKU in the latest week.
-
-    At risk: 0 < weeks of stock < 2 with positive velocity (empty shelves are not at risk).
-    """
+    """Districts where at least two retailers are about to run out of a SKU in the latest week."""
     week = latest_week(features) if week is None else week
     at_risk = (
-        features.where(
-            (F.col("week_end_date") == F.lit(week))
-            & (F.col("weeks_of_stock") > 0)
-            & (F.col("weeks_of_stock") < settings.low_stock_weeks)
-            & (F.col("velocity_4w") > 0)
-            & F.col("district").isNotNull()
-        )
+        features.where((F.col("week_end_date") == F.lit(week)) & at_stock_risk(settings))
         .select(*GROUP, "retailer_id")
         .distinct()
     )
@@ -226,6 +223,25 @@ def all_alerts(demand: DataFrame, stockout: DataFrame) -> DataFrame:
     )
 
 
+ALERT_KEY = ["week_end_date", *GROUP, "kind"]
+
+
+def alert_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What became of each alert between two runs: new, gone, changed or the same, and which reps have yet to hear of it."""
+    facts = ["severity", "current_value", "baseline_value", "affected_retailers", "affected_reps"]
+    side = lambda alerts, name: alerts.select(*ALERT_KEY, F.struct(*facts).alias(name))
+    old, new = F.col("old"), F.col("new")
+    moved = lambda c: F.coalesce(F.abs(old[c] - new[c]) > 1e-9 * F.greatest(F.abs(old[c]), F.lit(1.0)), old[c].isNull() != new[c].isNull())
+    differs = moved(facts[0]) | moved(facts[1]) | moved(facts[2]) | (old[facts[3]] != new[facts[3]]) | (old[facts[4]] != new[facts[4]])
+    change = F.when(old.isNull(), "new").when(new.isNull(), "gone").when(differs, "changed").otherwise("same")
+    none = F.array().cast("array<string>")
+    unheard = F.array_except(F.coalesce(new["affected_reps"], none), F.coalesce(old["affected_reps"], none))
+    return side(before, "old").join(side(after, "new"), ALERT_KEY, "full_outer").select(
+        *ALERT_KEY, change.alias("change"), old["severity"].alias("severity_before"), new["severity"].alias("severity_after"),
+        old["current_value"].alias("value_before"), new["current_value"].alias("value_after"), F.array_sort(unheard).alias("notify_reps"),
+    )
+
+
 def store_alerts(alerts: DataFrame, path: str) -> None:
     """Write alerts as JSON lines, in feed order, replacing the previous file."""
     alerts.select(*[f.name for f in ALERTS.fields]).orderBy(*feed_order()).write.json(path)

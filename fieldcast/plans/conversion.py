@@ -106,6 +106,12 @@ def month_of_season(week: str, settings: Settings = DEFAULTS, bounded: bool = Tr
     return F.least(F.greatest(months, F.lit(0)), F.lit(settings.season_months)) if bounded else months
 
 
+def lifted(settings: Settings = DEFAULTS):
+    """Whether the two weeks after sold something, and 10% more than the two weeks before or after weeks that sold nothing."""
+    after, before = F.col("next_2w"), F.col("prior_2w")
+    return (after > 0) & ((after > before * settings.lift_ratio) | (before == 0))
+
+
 def training_set(features: DataFrame, visits: DataFrame, catalogue: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One labelled row per usable visit; repeat visits stay separate rows.
 
@@ -116,13 +122,7 @@ def training_set(features: DataFrame, visits: DataFrame, catalogue: DataFrame, s
         F.col("prior_2w").isNotNull() & F.col("next_2w").isNotNull()
     )
     resolved = resolve_products(visits, catalogue).withColumnRenamed("visit_tehsil", "tehsil")
-    labelled = resolved.join(windows, ["tehsil", "sku_id", "week_end_date"]).withColumn(
-        "label",
-        (
-            (F.col("next_2w") > 0)
-            & ((F.col("next_2w") > F.col("prior_2w") * settings.lift_ratio) | (F.col("prior_2w") == 0))
-        ).cast("int"),
-    )
+    labelled = resolved.join(windows, ["tehsil", "sku_id", "week_end_date"]).withColumn("label", lifted(settings).cast("int"))
     joined = labelled.join(tehsil_features(features), ["tehsil", "week_end_date"], "left")
     return joined.select(
         "rep_id", "visit_date", F.col("tehsil").alias("visit_tehsil"), "sku_id", "week_end_date", "prior_2w",
