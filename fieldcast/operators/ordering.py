@@ -8,6 +8,39 @@ from pyspark.sql import functions as F
 from fieldcast.sources.tables import stable
 
 
+BINS = 4096
+
+
+def exact_quantile(df: DataFrame, column: str, share: float) -> float | None:
+    """The exact quantile of a column of doubles, interpolated like ``percentile``, without holding all values anywhere.
+
+    Values are counted in equal bins between the smallest and largest; then only the bin that holds the wanted place is
+    counted again, between its own bounds, until one value is left. Each pass returns at most ``BINS`` rows. Null without values.
+    """
+    known = df.select(F.col(column).alias("x")).where("x is not null")
+    n, least, most = known.agg(F.count("x"), F.min("x"), F.max("x")).first()
+    if not n:
+        return None
+
+    def at(place: int) -> float:
+        before, low, high = 0, least, most
+        while low < high:
+            width = (high / BINS - low / BINS) or high - low
+            bin_of = F.least(F.floor((F.col("x") - low) / width), F.lit(BINS - 1)).alias("bin")
+            counted = known.where(F.col("x").between(low, high)).groupBy(bin_of).agg(F.count("x").alias("n"), F.min("x").alias("low"), F.max("x").alias("high"))
+            for found in sorted(counted.collect()):
+                if before + found.n > place:
+                    break
+                before += found.n
+            low, high = found.low, found.high
+        return low
+
+    place = (n - 1) * share
+    below, above = int(place), min(int(place) + 1, n - 1)
+    first = at(below)
+    return first if place == below else (above - place) * first + (place - below) * at(above)
+
+
 def with_positions(df: DataFrame, order: list[Column], name: str = "position", first: int = 1) -> DataFrame:
     """Adds ``name``: the row's 1-based place (plus ``first - 1``) in the total order ``order``.
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from fieldcast.config import DEFAULTS, Settings
+from fieldcast.operators.ordering import exact_quantile
 from fieldcast.sources.tables import stable
 
 PROFILE_FEATURES = [
@@ -189,7 +190,7 @@ def fit_isolation_forest(
     nodes = ranked.groupBy("tree").applyInPandas(grow, NODE_SCHEMA).toPandas()
     model = IsolationForestModel(nodes, sample_size, None, list(features), seed)
     model.fitted = stable(model.raw_scores(profiles).select(*KEY, "anomaly_score"))
-    cutoff = model.fitted.agg(F.percentile("anomaly_score", 1.0 - settings.contamination)).first()[0]
+    cutoff = exact_quantile(model.fitted, "anomaly_score", 1.0 - settings.contamination)
     model.cutoff = float(cutoff) if cutoff is not None else 1.0
     return model
 

@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldcast.sources.csv_exports import read_texts, typed
 from fieldcast.sources.schemas import SOURCES
 
 
@@ -17,7 +18,7 @@ class Sources:
     """The field-sales tables of one folder, read lazily with their declared schemas.
 
     ``fmt`` is ``parquet`` (one ``<name>.parquet`` per table) or ``csv`` (one headered
-    ``<name>.csv`` per table, JSON cells quoted with ``"``).
+    ``<name>.csv`` per table, JSON cells quoted with ``"``). CSV cells that don't fit their type are null.
     """
 
     spark: SparkSession
@@ -30,12 +31,11 @@ class Sources:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            reader = self.spark.read.schema(SOURCES[name])
+            schema = SOURCES[name]
             if self.fmt == "csv":
-                df = reader.option("header", True).option("escape", '"').option("multiLine", True).csv(self.path(name))
+                self._cache[name] = typed(read_texts(self.spark, self.path(name), schema), schema)
             else:
-                df = reader.parquet(self.path(name))
-            self._cache[name] = df
+                self._cache[name] = self.spark.read.schema(schema).parquet(self.path(name))
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:

@@ -10,7 +10,7 @@ Events arrive as files in a landing folder, read with a declared schema in arriv
 * The belief stream keeps one running sum per retailer in Spark's checkpointed state store
   (update mode, no watermark: the state is bounded by the number of retailers) and writes each
   micro-batch's changed retailers to its own ``epoch=<id>`` folder; a replayed epoch adds the same
-  rows again, which readers collapse. The current beliefs are the latest epoch's row of each retailer.
+  rows again. The current beliefs are read from the state store itself, however many epochs were written.
 """
 
 from __future__ import annotations
@@ -53,7 +53,7 @@ def start_belief_updates(events: DataFrame, beliefs_folder: str, checkpoint: str
     sums = belief_sums(accepted)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # A replayed epoch appends the same rows again; readers keep one row per retailer.
+        # A replayed epoch appends the same rows again; readers of the updates keep one row per retailer and epoch.
         belief_columns(batch).withColumn("epoch", F.lit(batch_id).cast("long")).write.mode("append").parquet(
             f"{beliefs_folder}/epoch={batch_id}"
         )
@@ -67,21 +67,11 @@ def start_belief_updates(events: DataFrame, beliefs_folder: str, checkpoint: str
     )
 
 
-def current_beliefs(spark: SparkSession, beliefs_folder: str) -> DataFrame:
-    """The latest belief of every retailer written by the belief stream.
-
-    A retailer may be updated in every epoch, so the newest row is picked by an aggregation that
-    combines map-side rather than by ranking all of a retailer's epochs in one task.
-    """
-    updates = spark.read.schema(
-        "retailer_id string, alpha double, beta double, posterior_mean double, samples long, epoch long"
-    ).parquet(beliefs_folder)
-    belief = F.struct("alpha", "beta", "posterior_mean", "samples")
-    return (
-        updates.groupBy("retailer_id")
-        .agg(F.max_by(belief, F.col("epoch")).alias("_b"))
-        .select("retailer_id", "_b.alpha", "_b.beta", "_b.posterior_mean", "_b.samples")
-    )
+def current_beliefs(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The belief of every retailer after the last finished micro-batch of the belief stream, from its checkpoint folder."""
+    state = spark.read.format("statestore").load(checkpoint)
+    sums = F.col("value").cast("struct<alpha_h: bigint, beta_h: bigint>")  # in the order in which belief_sums adds them up
+    return belief_columns(state.select(F.col("key.retailer_id"), sums.alias("sums")).select("retailer_id", "sums.*"))
 
 
 def drain(query: StreamingQuery) -> None:
