@@ -333,12 +333,12 @@ def _plan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def visit_plan(spark: SparkSession, folder: str) -> DataFrame:
-    """Plans for every request, stored by request date with reasons and actions, read back.
+    """Plans for every request, stored by request date with reasons, actions and the weights used, read back.
 
     Requests that get no plan are stored beside them with the reason.
     """
     where = fresh_folder(spark, "visit_plans")
-    plan = _plan(spark, folder)
+    plan = _plan(spark, folder).withColumn("weights_used", plan_plans.weights_used())
     plan_plans.store_plan(plan, f"{where}/plans")
     plan_status(spark, folder).where(F.col("status").isNotNull()).write.parquet(f"{where}/skipped")
     return spark.read.schema(plan.schema).parquet(f"{where}/plans").select(*plan_plans.PLAN_COLUMNS)
@@ -455,24 +455,12 @@ def beliefs_in_score(spark: SparkSession, folder: str) -> DataFrame:
 
     Retailers without logged outcomes keep 0.5, so their score is unchanged.
     """
-    beliefs = outcome_plans.retailer_beliefs(_log(spark, folder))
-    base = score_plans.with_score(signals(spark, folder))
-    blended = score_plans.with_score(
-        score_plans.retailer_week_signals(
-            features(spark, folder),
-            sources(spark, folder).catalogue,
-            probabilities=features(spark, folder)
-            .select("retailer_id", "week_end_date")
-            .distinct()
-            .join(beliefs.select("retailer_id", F.col("posterior_mean").alias("probability")), "retailer_id"),
-        )
+    beliefs = outcome_plans.retailer_beliefs(_log(spark, folder)).select("retailer_id", "posterior_mean")
+    scored = score_plans.with_score(signals(spark, folder)).join(beliefs, "retailer_id", "left")
+    blended = scored.withColumn("conversion_probability", F.coalesce("posterior_mean", "conversion_probability"))
+    return blended.select(
+        "retailer_id", "week_end_date", "score", score_plans.score_column().alias("score_with_belief"), F.col("conversion_probability").alias("belief")
     )
-    return base.select("retailer_id", "week_end_date", "score").join(
-        blended.select(
-            "retailer_id", "week_end_date", F.col("score").alias("score_with_belief"), "conversion_probability"
-        ),
-        ["retailer_id", "week_end_date"],
-    ).withColumnRenamed("conversion_probability", "belief")
 
 
 # ---- conversion model ----------------------------------------------------------------------

@@ -17,6 +17,7 @@ from fieldcast.operators.lookup import lookup_join
 from fieldcast.operators.territory import RETAILER_DIMENSION_SQL
 from fieldcast.plans.features import FEATURE_TABLE_SQL
 from fieldcast.sources.schemas import ALERTS
+from fieldcast.sources.tables import stable
 
 GROUP = ["district", "sku_id", "sku_name"]
 ALERT_COLUMNS = [
@@ -103,6 +104,7 @@ def demand_alerts(features: DataFrame, dimension: DataFrame, settings: Settings
             ).otherwise(F.lit(0.0)),
         )
     )
+    flagged = stable(flagged)  # few rows out of a long plan, which three steps below start from
     # Top sellers: only the alerted groups, at most five retailers each.
     sellers = (
         features.where((F.col("units_sold") > 0) & F.col("district").isNotNull())

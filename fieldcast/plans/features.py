@@ -85,13 +85,15 @@ def visit_signals(visits: DataFrame, tehsils: DataFrame, weeks: list, settings:
 
 
 def write_weeks(features: DataFrame, path: str, *parts: str) -> None:
-    """Write feature rows (as ``build_features`` gives them) partitioned by week and ``parts``, with their copies restored.
+    """Write feature rows partitioned by week and ``parts``. Rows from ``build_features`` get their copies back.
 
     Rows are rebalanced by partition: adaptive execution splits large ones over several tasks and merges small
     ones, so the number of files follows the size of the data, not tasks x weeks. Copies are made after that, so
     they never move. The few rows with more copies than one task should write are counted on the way; the rest
     of their copies is then written by many tasks.
     """
+    if "copies" not in features.columns:
+        features = features.withColumn("copies", F.lit(1).cast("long"))
     by, many = ["week_end_date", *parts], F.col("copies") > MOST_COPIES
     rows = features.select(*[c for c in FEATURE_COLUMNS if c not in by], *by, "copies")
     seen = Observation()

@@ -96,29 +96,42 @@ def rejected(validated: DataFrame) -> DataFrame:
 
 
 class OutcomeLog:
-    """An append-only outcome log in a folder, safe to replay.
+    """An append-only outcome log in a folder, safe to replay. One writer at a time.
 
-    Each attempt at a batch writes its rows to a new ``batch=<id>/attempt=<name>`` folder and is
-    then committed by a marker row naming the attempt; readers see committed attempts only.
-    Replaying a committed batch appends nothing; an attempt that stopped before its marker is
-    never read, and the retry writes a new attempt beside it. Nothing is ever rewritten.
+    Each attempt at a batch writes its rows to a new ``attempt=<name>`` folder and is then committed by a marker row
+    naming the attempt; readers open the folders of committed attempts only. Replaying a committed batch appends
+    nothing; an attempt that stopped before its marker is never read, and the retry writes a new attempt beside it.
+
+    ``compact`` merges all committed folders into one and starts a new generation of markers that points there, so
+    readers open one folder for all old batches. Nothing is ever rewritten: until the new generation is opened,
+    readers follow the one before.
     """
 
     COMMITS = "batch_id long, attempt string, last_id long, rows long"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder.rstrip("/")
-        self.data, self.commits = f"{self.folder}/data", f"{self.folder}/_commits"
-        self.quarantine = f"{self.folder}/quarantine"
+        self.data, self.quarantine = f"{self.folder}/data", f"{self.folder}/quarantine"
 
-    def _committed(self) -> DataFrame | None:
+    def _generation(self) -> int | None:
+        """The newest generation of markers that was opened."""
         try:
-            return self.spark.read.schema(self.COMMITS).parquet(self.commits)
+            return self.spark.read.text(f"{self.folder}/_commits/*/_OPEN").agg(F.max(F.col("value").cast("int"))).first()[0]
         except AnalysisException as err:
             if err.getCondition() == "PATH_NOT_FOUND":  # nothing committed yet
                 return None
             raise
 
+    def _markers(self, generation: int) -> str:
+        return f"{self.folder}/_commits/gen={generation}"
+
+    def _open(self, generation: int) -> None:
+        self.spark.createDataFrame([(str(generation),)], "value string").coalesce(1).write.text(f"{self._markers(generation)}/_OPEN")
+
+    def _committed(self) -> DataFrame | None:
+        generation = self._generation()
+        return None if generation is None else self.spark.read.schema(self.COMMITS).parquet(self._markers(generation))
+
     def next_id(self, batch_id: int) -> tuple[int, bool]:
         """The first id of the next batch, and whether ``batch_id`` is already committed."""
         commits = self._committed()
@@ -134,26 +147,39 @@ class OutcomeLog:
             return 0
         attempt = unique_name()
         validated = validate_outcomes(upgrade_outcomes(events)).persist()
-        rejected(validated).write.parquet(f"{self.quarantine}/batch={batch_id}/attempt={attempt}")
+        rejected(validated).write.parquet(f"{self.quarantine}/attempt={attempt}")
         records = log_records(validated, first_id).persist()
-        records.write.parquet(f"{self.data}/batch={batch_id}/attempt={attempt}")
+        records.write.parquet(f"{self.data}/attempt={attempt}")
         stats = records.agg(F.count(F.lit(1)), F.max("id")).first()
         rows, last_id = stats[0], (stats[1] if stats[1] is not None else first_id - 1)
+        generation = self._generation()
+        if generation is None:
+            generation = 0
+            self._open(generation)
         marker = self.spark.createDataFrame([(batch_id, attempt, last_id, rows)], self.COMMITS)
-        marker.coalesce(1).write.mode("append").parquet(self.commits)
+        marker.coalesce(1).write.mode("append").parquet(self._markers(generation))
         validated.unpersist()
         records.unpersist()
         return rows
 
+    def compact(self) -> None:
+        """Merge the folders of all committed batches into one. Ids, rows and committed batches stay as they are."""
+        generation = self._generation()
+        if generation is None:
+            return
+        attempt = unique_name()
+        self.read().hint("rebalance").write.parquet(f"{self.data}/attempt={attempt}")
+        self.read_quarantine().hint("rebalance").write.parquet(f"{self.quarantine}/attempt={attempt}")
+        markers = self._committed().withColumn("attempt", F.lit(attempt))
+        markers.coalesce(1).write.mode("append").parquet(self._markers(generation + 1))
+        self._open(generation + 1)
+
     def _attempts(self, folder: str, schema: StructType) -> DataFrame:
         commits = self._committed()
-        if commits is None:
+        attempts = [] if commits is None else [r.attempt for r in commits.select("attempt").distinct().collect()]  # batches since compaction
+        if not attempts:
             return self.spark.createDataFrame([], schema)
-        full = StructType([*schema.fields, StructField("batch", LongType()), StructField("attempt", StringType())])
-        data = self.spark.read.schema(full).parquet(folder)
-        # One marker row per committed batch: small, so Spark broadcasts it on its own.
-        committed = commits.select(F.col("batch_id").alias("batch"), "attempt")
-        return data.join(committed, ["batch", "attempt"], "left_semi").select(*schema.fieldNames())
+        return self.spark.read.schema(schema).parquet(*[f"{folder}/attempt={a}" for a in sorted(attempts)])
 
     def read(self) -> DataFrame:
         """Committed log rows."""

@@ -330,6 +330,12 @@ def test_outcome_log_replay_appends_once(spark, tmp_path):
     assert log.append(later, batch_id=1) == 1
     ids = [r["id"] for r in log.read().orderBy("id").collect()]
     assert ids == [1, 2, 3, 4]  # the event sent twice is logged twice
+    before, rejects = sorted(log.read().collect()), log.read_quarantine().count()
+    log.compact()
+    assert sorted(log.read().collect()) == before and log.read_quarantine().count() == rejects
+    assert len({f.rsplit("/", 2)[1] for f in log.read().inputFiles()}) == 1
+    assert log.append(later, batch_id=1) == 0 and log.append(later, batch_id=2) == 1
+    assert max(r["id"] for r in log.read().collect()) == 5
 
 
 def test_positions_match_a_full_sort(spark):
