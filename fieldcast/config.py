@@ -22,6 +22,17 @@ DEFAULT_WEIGHTS: Mapping[str, float] = MappingProxyType(
     }
 )
 
+# The names that stored plans give the components; weights may use either name.
+WEIGHT_NAMES: Mapping[str, str] = MappingProxyType(
+    {
+        "inventory_urgency": "inventory_urgency",
+        "stage_urgency": "crop_stage_urgency",
+        "trend_signal": "velocity_trend",
+        "recency_signal": "visit_recency",
+        "conversion_probability": "conversion_probability",
+    }
+)
+
 # Urgency of each crop stage for a product visit; any other stage text weighs 0.3.
 STAGE_URGENCY: Mapping[str, float] = MappingProxyType(
     {
@@ -122,6 +133,8 @@ def checked_weights(weights: Mapping[str, float] | None) -> dict[str, float]:
     """Full weight map for the score: unknown names and sums other than 1 are refused."""
     if weights is None:
         return dict(DEFAULT_WEIGHTS)
+    component = {stored: name for name, stored in WEIGHT_NAMES.items()}
+    weights = {component.get(name, name): weight for name, weight in weights.items()}
     unknown = set(weights) - set(DEFAULT_WEIGHTS)
     if unknown:
         raise ValueError(f"unknown score components: {sorted(unknown)}")

@@ -23,9 +23,11 @@ from fieldcast.operators.lookup import snapshot_weeks
 from fieldcast.operators.sales import with_copies
 from fieldcast.plans import alerts as alert_plans
 from fieldcast.plans import conversion as model_plans
+from fieldcast.plans import explanations as explain_plans
 from fieldcast.plans import field_results as result_plans
 from fieldcast.plans import isolation as forest_plans
 from fieldcast.plans import outcomes as outcome_plans
+from fieldcast.plans import recalibration as weight_plans
 from fieldcast.plans import reports as report_plans
 from fieldcast.plans import scoring as score_plans
 from fieldcast.plans import season_review as review_plans
@@ -463,6 +465,15 @@ def beliefs_in_score(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def recalibrate_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Score weights learned from logged orders in each snapshot week, stored for later plans and read back."""
+    components = score_plans.score_components(signals(spark, folder))
+    learned = weight_plans.recalibrate_weights(_log(spark, folder), components, weeks(spark, folder))
+    path = f"{fresh_folder(spark, 'score_weights')}/weights"
+    learned.write.parquet(path)
+    return spark.read.schema(learned.schema).parquet(path)
+
+
 # ---- conversion model ----------------------------------------------------------------------
 
 
@@ -576,6 +587,11 @@ def predict_conversion(spark: SparkSession, folder: str) -> DataFrame:
     return model_plans.predict_conversion(features(spark, folder), skus(spark, folder), _model(spark, folder))
 
 
+def explain_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Each retailer and week's conversion probability with every feature's share in it, from the stored model."""
+    return explain_plans.explain_conversion(features(spark, folder), skus(spark, folder), _trained(spark, folder)[1])
+
+
 def model_store(spark: SparkSession, folder: str) -> DataFrame:
     """The saved model's description, after checking that the reloaded model scores identically."""
     model, where = _trained(spark, folder)
