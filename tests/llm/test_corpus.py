@@ -200,6 +200,26 @@ def test_search_equals_all_scores(spark):
     assert set(map(tuple, found)) == expected
 
 
+def test_search_finds_every_row_of_a_repeated_id(spark):
+    rows = [(0, [1, 0]), (1, [9, 0]), (1, [9, 0]), (1, [7, 0]), (2, [8, 0]), (3, [5, 0]), (4, [1, 0])]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    found = sorted(map(tuple, top_k(table.where("vec_id = 0"), table).collect()))
+    assert found == [(0, 1, 1, 9), (0, 2, 1, 9), (0, 3, 2, 8), (0, 4, 1, 7), (0, 5, 3, 5)]
+
+
+def test_search_scores_large_vectors_exactly(spark):
+    rng = np.random.default_rng(5)
+    vectors = rng.integers(-(2**28), 2**28, (400, 16))
+    vectors[100:200] = vectors[50] + rng.integers(-1, 2, (100, 16))  # scores that differ by less than a double can tell
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, vector array<long>")
+    found = top_k(table.where("vec_id % 50 = 0"), table).collect()
+    expected = set()
+    for q in range(0, 400, 50):
+        best = sorted((-int(vectors[q] @ v), i) for i, v in enumerate(vectors) if i != q)[:5]
+        expected |= {(q, rank, i, -score) for rank, (score, i) in enumerate(best, 1)}
+    assert set(map(tuple, found)) == expected
+
+
 @pytest.mark.parametrize("query", [
     near_duplicates.near_duplicates, toxicity.toxic_documents, language_id.document_languages,
     quality_classifier.document_quality, source_mixing.mixed_documents,
