@@ -53,6 +53,11 @@ def test_model_does_not_depend_on_how_rows_arrive(spark):
     assert found[0] == pytest.approx(found[1], abs=1e-9)
 
 
+def test_training_tasks_grow_slower_than_rows():
+    assert [conversion.training_tasks(n) for n in (0, 1, 9000, 2**21)] == [1, 1, 3, 32]
+    assert conversion.training_tasks(16 * 10**6) < 100
+
+
 def test_auc_counts_ties_as_half(spark):
     scored = spark.createDataFrame(
         [(1, 0.8), (0, 0.8), (1, 0.6), (0, 0.2), (0, 0.6)], "label int, probability double"
