@@ -73,6 +73,14 @@ def test_a_model_without_splits_explains_nothing():
     assert explainer([[1.0, 2.0]]).tolist() == [[0.0, 0.0]]
 
 
+def test_leaves_that_test_the_same_cuts_share_one_lookup():
+    edges = [-math.inf, *range(1, 8), math.inf]
+    group = [explanations.Leaf(float(i), {0: (low, high, 1 / 8)}) for i, (low, high) in enumerate(zip(edges, edges[1:]))]
+    explainer = explanations.Explainer(group, 1)
+    assert len(explainer.tables) == 1
+    assert (explainer.base_value + explainer([[i + 0.5] for i in range(8)])[:, 0]).tolist() == pytest.approx(list(range(8)))
+
+
 WEEKS = [dt.date(2026, 1, 4) + dt.timedelta(weeks=i) for i in range(4)]
 COMPONENTS = list(DEFAULT_WEIGHTS)
 
