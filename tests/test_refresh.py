@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from dataclasses import replace
 
 import pytest
@@ -129,3 +130,16 @@ def test_results_follow_changed_tables(spark, tmp_path):
     stored, dimension = jobs.stored_features(spark, folder)
     assert stored.rsplit("/", 1)[0] == dimension.rsplit("/", 1)[0]
     assert jobs.retailer_dimension(spark, folder).inputFiles()[0].rsplit("/", 1)[0].endswith(dimension)
+
+
+def shuffles(df) -> list[list[str]]:
+    """The columns by which each shuffle in a plan deals rows out."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [re.findall(r"(\w+)#", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)]
+
+
+def test_snapshots_and_sales_move_once_by_retailer(spark):
+    src = Sources(spark, data_dir("sf0.001"))
+    built = build_features(src.inventory, src.pos, src.retailers, src.reps, src.visits, src.growers)
+    by = shuffles(built)
+    assert by.count(["retailer_id"]) == 2 and ["retailer_id", "sku_id"] not in by
