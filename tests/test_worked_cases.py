@@ -12,6 +12,7 @@ from fieldcast.config import checked_weights
 from fieldcast.functions.crops import decode_calendar, stage_on
 from fieldcast.functions.dates import week_ending
 from fieldcast.operators.growers import crop_stage_mix
+from fieldcast.operators import ordering
 from fieldcast.operators.ordering import with_positions
 from fieldcast.operators.sales import sales_velocity, stock_panel, weekly_sales, with_copies
 from fieldcast.operators.territory import tehsil_list
@@ -348,6 +349,13 @@ def test_positions_match_a_full_sort(spark):
     assert keys == sorted(keys)
 
 
+def test_positions_use_as_many_ranges_as_the_rows_need(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 100)
+    numbered = with_positions(spark.range(250), [F.col("id")], "pos")
+    assert numbered.select(F.spark_partition_id()).distinct().count() == 3  # not the session's 8
+    assert numbered.where(F.col("pos") == F.col("id") + 1).count() == 250
+
+
 def test_candidate_cut_before_visited_removal(spark):
     # 60 retailers of one rep; the top 3 were already visited on the request date.
     rows = [
