@@ -18,7 +18,7 @@ from fieldcast.operators.sales import sales_velocity, stock_panel, weekly_sales,
 from fieldcast.operators.territory import tehsil_list
 from fieldcast.operators.visits import days_since_visit
 from fieldcast.plans import alerts, conversion, outcomes, scoring, visit_plan
-from fieldcast.sources.schemas import CATALOGUE, INVENTORY, OUTCOME_EVENTS, POS, VISITS
+from fieldcast.sources.schemas import CATALOGUE, FEATURES, INVENTORY, OUTCOME_EVENTS, POS, VISITS
 
 D = dt.date
 SUNDAYS = [D(2026, 1, 4) + dt.timedelta(weeks=i) for i in range(10)]
@@ -356,6 +356,14 @@ def test_positions_use_as_many_ranges_as_the_rows_need(spark, monkeypatch):
     assert numbered.where(F.col("pos") == F.col("id") + 1).count() == 250
 
 
+def test_training_series_stay_in_place_for_their_visits(spark):
+    features = spark.createDataFrame([], FEATURES)
+    plan = conversion.training_set(features, spark.createDataFrame([], VISITS), spark.createDataFrame([], CATALOGUE))
+    text = plan._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in text.splitlines() if "Join Inner" in line and "tehsil" in line]
+    assert joins and not any("week_end_date" in line for line in joins)
+
+
 def test_candidate_cut_before_visited_removal(spark):
     # 60 retailers of one rep; the top 3 were already visited on the request date.
     rows = [
