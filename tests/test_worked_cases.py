@@ -18,7 +18,8 @@ from fieldcast.operators.sales import sales_velocity, stock_panel, weekly_sales,
 from fieldcast.operators.territory import tehsil_list
 from fieldcast.operators.visits import days_since_visit
 from fieldcast.plans import alerts, conversion, outcomes, scoring, visit_plan
-from fieldcast.sources.schemas import CATALOGUE, FEATURES, INVENTORY, OUTCOME_EVENTS, POS, VISITS
+from fieldcast.plans.features import build_features
+from fieldcast.sources.schemas import CATALOGUE, FEATURES, INVENTORY, OUTCOME_EVENTS, POS, SOURCES, VISITS
 
 D = dt.date
 SUNDAYS = [D(2026, 1, 4) + dt.timedelta(weeks=i) for i in range(10)]
@@ -364,6 +365,16 @@ def test_training_series_stay_in_place_for_their_visits(spark):
     assert joins and not any("week_end_date" in line for line in joins)
 
 
+def test_tehsil_lookups_of_features_are_not_broadcast(spark):
+    inventory, pos, retailers, reps, visits, growers = [
+        spark.createDataFrame([], SOURCES[name]) for name in ("inventory", "pos", "retailers", "reps", "visits", "growers")
+    ]
+    built = build_features(inventory, pos, retailers, reps, visits, growers, weeks=SUNDAYS)
+    plan = built._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join [" in line and "tehsil" in line]
+    assert len(joins) == 2 and all("SortMergeJoin" in line for line in joins)
+
+
 def test_candidate_cut_before_visited_removal(spark):
     # 60 retailers of one rep; the top 3 were already visited on the request date.
     rows = [
