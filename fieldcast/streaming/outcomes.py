@@ -8,7 +8,8 @@ Events arrive as files in a landing folder, read with a declared schema in arriv
   truly sent twice is two rows and is logged twice. Late events are accepted like any other
   and keep both their queued and sync times.
 * The belief stream keeps one running sum per retailer in Spark's checkpointed state store
-  (update mode, no watermark: the state is bounded by the number of retailers) and writes each
+  (update mode, no watermark: the state is bounded by the number of retailers), in about as many parts as the
+  cluster has cores, since every micro-batch opens and saves each of them, and writes each
   micro-batch's changed retailers to its own ``epoch=<id>`` folder; a replayed epoch adds the same
   rows again. The current beliefs are read from the state store itself, however many epochs were written.
 """
@@ -47,10 +48,20 @@ def start_outcome_log(events: DataFrame, log_folder: str, checkpoint: str) -> St
     )
 
 
+LEAST_STATE_PARTS = 8
+
+
+def state_parts(spark: SparkSession) -> int:
+    """Parts of a new stream's state: one for each core, but no more than the session's shuffle partitions."""
+    cores = max(LEAST_STATE_PARTS, spark.sparkContext.defaultParallelism)
+    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), cores)
+
+
 def start_belief_updates(events: DataFrame, beliefs_folder: str, checkpoint: str) -> StreamingQuery:
     """Keep per-retailer belief sums as streaming state and write each batch's updates."""
     accepted = validate_outcomes(upgrade_outcomes(events)).where(F.col("accepted"))
     sums = belief_sums(accepted)
+    spark = events.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # A replayed epoch appends the same rows again; readers of the updates keep one row per retailer and epoch.
@@ -58,13 +69,19 @@ def start_belief_updates(events: DataFrame, beliefs_folder: str, checkpoint: str
             f"{beliefs_folder}/epoch={batch_id}"
         )
 
-    return (
+    updates = (
         sums.writeStream.outputMode("update")
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
+    # A stream keeps the settings that the session has when it starts; after a restart, its checkpoint gives the number.
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", state_parts(spark))
+    try:
+        return updates.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 def current_beliefs(spark: SparkSession, checkpoint: str) -> DataFrame:
